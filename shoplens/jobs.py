@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from shoplens.operators.aggregates import count_by
 from shoplens.operators.filters import of_type
 from shoplens.operators.ranking import top_k
-from shoplens.plans import reports
+from shoplens.plans import monthly, reports
 from shoplens.schema import PURCHASE
-from shoplens.sources.tables import load_events
+from shoplens.sources.lines import parse_event_lines, rejected_lines
+from shoplens.sources.tables import load_event_lines, load_events
+from shoplens.sources.workspace import new_work_dir
 
 
 # Standard reports over the typed event log.
@@ -108,3 +110,106 @@ def user_journey(spark: SparkSession, data_dir: str, user_id: int | None = None)
     if user_id is None:
         user_id = top_customer(ev)
     return reports.user_journey(ev, user_id if user_id is not None else -1)
+
+
+# Delivered event files: loading, quarantine and the monthly reports from raw lines.
+
+
+def ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid delivered lines as typed events, with their source position."""
+    return parse_event_lines(load_event_lines(spark, data_dir), mode="strict")
+
+
+def parse_event_lines_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line, with fields that do not read as their type set to NULL."""
+    return parse_event_lines(load_event_lines(spark, data_dir), mode="permissive")
+
+
+def reject_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data lines the strict load drops, as delivered, with their source position."""
+    return rejected_lines(load_event_lines(spark, data_dir))
+
+
+def _monthly(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = monthly.report_events(load_event_lines(spark, data_dir))
+    folder = new_work_dir(spark, f"{name}_report")
+    return monthly.run_report(spark, ev, monthly.REPORTS_BY_NAME[name], folder)
+
+
+def user_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly("user_activity", spark, data_dir)
+
+
+def conversion_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly("conversion_rates", spark, data_dir)
+
+
+def avg_purchases_per_customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly("avg_purchases_per_customer", spark, data_dir)
+
+
+def purchases_by_date_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly("purchases_by_date", spark, data_dir)
+
+
+def purchases_by_weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly("purchases_by_weekday", spark, data_dir)
+
+
+def views_by_weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly("views_by_weekday", spark, data_dir)
+
+
+def most_viewed_categories_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly("most_viewed_categories", spark, data_dir)
+
+
+def top_carted_categories_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly("top_carted_categories", spark, data_dir)
+
+
+def least_grossing_categories_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly("least_grossing_categories", spark, data_dir)
+
+
+def top_purchased_brands_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly("top_purchased_brands", spark, data_dir)
+
+
+def top_purchased_products_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly("top_purchased_products", spark, data_dir)
+
+
+def top_customers_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly("top_customers", spark, data_dir)
+
+
+def smartphone_brand_purchases_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly("smartphone_brand_purchases", spark, data_dir)
+
+
+def smartphone_brand_views_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _monthly("smartphone_brand_views", spark, data_dir)
+
+
+def purchase_path_report(spark: SparkSession, data_dir: str, session: str | None = None) -> DataFrame:
+    """One session's events from leniently read lines; by default the busiest buying session."""
+    lines = load_event_lines(spark, data_dir)
+    if session is None:
+        session = busiest_purchase_session(parse_event_lines(lines, mode="permissive", keep=()))
+    folder = new_work_dir(spark, "purchase_path_report")
+    return monthly.purchase_path_report(spark, lines, session if session is not None else "", folder)
+
+
+def user_journey_report(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """One user's events from delivered lines; by default the user with the most purchases."""
+    lines = load_event_lines(spark, data_dir)
+    if user_id is None:
+        user_id = top_customer(monthly.report_events(lines))
+    return monthly.user_journey_report(lines, user_id if user_id is not None else -1)
+
+
+def monthly_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the month's delivered lines once and write all fourteen grouped reports."""
+    folder = new_work_dir(spark, "monthly_reports")
+    return monthly.monthly_report_suite(spark, load_event_lines(spark, data_dir), folder)
