@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from shoplens.operators.aggregates import count_by
 from shoplens.operators.filters import of_type
 from shoplens.operators.ranking import top_k
-from shoplens.plans import monthly, reports
+from shoplens.plans import approximate, breakdowns, journeys, monthly, quality, reports
 from shoplens.schema import PURCHASE
 from shoplens.sources.lines import parse_event_lines, rejected_lines
-from shoplens.sources.tables import load_event_lines, load_events
+from shoplens.sources.tables import load_category_tree, load_event_lines, load_events
 from shoplens.sources.workspace import new_work_dir
 
 
@@ -112,6 +112,118 @@ def user_journey(spark: SparkSession, data_dir: str, user_id: int | None = None)
     return reports.user_journey(ev, user_id if user_id is not None else -1)
 
 
+
+# Breakdowns, journeys, data quality and approximate counts over the typed event log.
+
+
+def top_grossing_categories(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return breakdowns.top_grossing_categories(load_events(spark, data_dir), n)
+
+
+def brand_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.brand_revenue(load_events(spark, data_dir))
+
+
+def top_spending_customers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return breakdowns.top_spending_customers(load_events(spark, data_dir), n)
+
+
+def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.daily_revenue(load_events(spark, data_dir))
+
+
+def daily_activity_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.daily_activity_by_type(load_events(spark, data_dir))
+
+
+def category_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.category_conversion_rates(load_events(spark, data_dir))
+
+
+def brand_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.brand_conversion_rates(load_events(spark, data_dir))
+
+
+def product_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.product_funnel_counts(load_events(spark, data_dir))
+
+
+def brand_purchases_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.brand_purchases_by_category(load_events(spark, data_dir))
+
+
+def brand_views_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.brand_views_by_category(load_events(spark, data_dir))
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return breakdowns.top_products_per_category(load_events(spark, data_dir), n)
+
+
+def busiest_sessions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return breakdowns.busiest_sessions(load_events(spark, data_dir), n)
+
+
+def least_active_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return breakdowns.least_active_products(load_events(spark, data_dir), n)
+
+
+def brand_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.brand_event_counts(load_events(spark, data_dir))
+
+
+def session_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.session_summaries(load_events(spark, data_dir))
+
+
+def user_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.user_summaries(load_events(spark, data_dir))
+
+
+def purchasing_session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.purchasing_session_paths(load_events(spark, data_dir))
+
+
+def session_purchase_view_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.session_purchase_view_pct(load_events(spark, data_dir))
+
+
+def user_events_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.user_events_per_session(load_events(spark, data_dir))
+
+
+def distinct_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.distinct_entity_counts(load_events(spark, data_dir))
+
+
+def repeated_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_event_rows(load_events(spark, data_dir))
+
+
+def category_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.category_code_mismatches(load_events(spark, data_dir), load_category_tree(spark, data_dir))
+
+
+def events_outside_month(spark: SparkSession, data_dir: str, month: str = "2025-09") -> DataFrame:
+    return quality.events_outside_month(load_events(spark, data_dir), month)
+
+
+def approx_avg_purchases_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_avg_purchases_per_customer(load_events(spark, data_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_daily_active_users(load_events(spark, data_dir))
+
+
+def approx_distinct_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_entity_counts(load_events(spark, data_dir))
+
+
+def approx_top_purchased_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return approximate.approx_top_purchased_products(load_events(spark, data_dir), n)
+
+
 # Delivered event files: loading, quarantine and the monthly reports from raw lines.
 
 
