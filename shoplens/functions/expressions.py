@@ -69,3 +69,25 @@ def rounded_ratio(a: ColumnOrName, b: ColumnOrName) -> Column:
 def revenue(price: ColumnOrName) -> Column:
     """Exact sum of non-NULL prices, as double; NULL when the group has none."""
     return F.sum(_col(price)).cast("double")
+
+
+def utc_instant(time: ColumnOrName) -> Column:
+    """A UTC wall-clock timestamp without zone as the instant it names (``TIMESTAMP``).
+
+    Built from its parts with the zone given explicitly, so the session time zone has
+    no effect; event-time watermarks need this type.
+    """
+    c = _col(time)
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.date_part(F.lit("SECOND"), c), F.lit("UTC")
+    )
+
+
+def utc_wall_clock(instant: ColumnOrName) -> Column:
+    """An instant (``TIMESTAMP``) as its UTC wall-clock time without zone.
+
+    The epoch plus the instant's microseconds; no session time zone is involved.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = (F.unix_micros(_col(instant)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)

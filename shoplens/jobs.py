@@ -18,7 +18,11 @@ from shoplens.plans import approximate, breakdowns, journeys, monthly, quality,
 from shoplens.schema import PURCHASE
 from shoplens.sources.lines import parse_event_lines, rejected_lines
 from shoplens.sources.tables import load_category_tree, load_event_lines, load_events
+from shoplens.sources.tables import table_path
+from shoplens.sources.views import register_events
 from shoplens.sources.workspace import new_work_dir
+from shoplens.streaming import ingest as stream_ingest
+from shoplens.streaming import reports as stream_reports
 
 
 # Standard reports over the typed event log.
@@ -325,3 +329,68 @@ def monthly_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the month's delivered lines once and write all fourteen grouped reports."""
     folder = new_work_dir(spark, "monthly_reports")
     return monthly.monthly_report_suite(spark, load_event_lines(spark, data_dir), folder)
+
+
+def event_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the parsed delivered lines and the event log for SQL, and run a report over both.
+
+    The views are ``delivered_events`` (strictly parsed lines) and ``shop_events``; the
+    report compares, per source and event type, event counts and distinct products.
+    """
+    register_events(load_events(spark, data_dir), "shop_events")
+    register_events(ingest_event_lines(spark, data_dir), "delivered_events")
+    return spark.sql(EVENT_SQL_VIEW_REPORT)
+
+
+# A SQL report over the two named views: events and distinct products per source and type.
+EVENT_SQL_VIEW_REPORT = """
+SELECT source, event_type, count(*) AS events, count(DISTINCT product_id) AS products
+FROM (SELECT 'shop_events' AS source, event_type, product_id FROM shop_events
+      UNION ALL
+      SELECT 'delivered_events' AS source, event_type, product_id FROM delivered_events)
+GROUP BY source, event_type
+"""
+
+
+# Streaming: each job runs its query over everything that has arrived and returns the
+# current result; state and output go to a new folder under the shared folder.
+
+
+def _stream(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_work_dir(spark, f"streaming_{name}")
+    return stream_reports.run_report(spark, name, table_path(data_dir, "shop_events"), state)
+
+
+def streaming_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream("user_activity", spark, data_dir)
+
+
+def streaming_purchases_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream("purchases_by_date", spark, data_dir)
+
+
+def streaming_category_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream("category_views", spark, data_dir)
+
+
+def streaming_top_purchased_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream("top_purchased_products", spark, data_dir)
+
+
+def streaming_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream("conversion_rates", spark, data_dir)
+
+
+def streaming_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_work_dir(spark, "streaming_hourly_activity")
+    return stream_reports.run_hourly_activity(spark, table_path(data_dir, "shop_events"), state)
+
+
+def watermarked_hourly_purchases(spark: SparkSession, data_dir: str, lateness: str = "2 hours") -> DataFrame:
+    state = new_work_dir(spark, "watermarked_hourly_purchases")
+    return stream_reports.run_watermarked_hourly_purchases(spark, table_path(data_dir, "shop_events"), state, lateness)
+
+
+def incremental_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = new_work_dir(spark, "incremental_event_ingest")
+    return stream_ingest.run_ingest(spark, table_path(data_dir, "event_lines"), state)
