@@ -11,6 +11,7 @@ forces a re-parse) and lets every report read only the columns it needs.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,7 +101,7 @@ def user_journey_report(lines: DataFrame, user_id: int) -> DataFrame:
     return path_report(report_events(lines), F.col("user_id") == F.lit(int(user_id)))
 
 
-def monthly_report_suite(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+def monthly_report_suite(spark: SparkSession, lines: DataFrame, folder: str, parallel_reports: int = 4) -> DataFrame:
     """Parse the month once, write every grouped report, and list what was produced.
 
     The parsed events are written as Parquet to ``<folder>/events`` and read back, so
@@ -112,9 +113,14 @@ def monthly_report_suite(spark: SparkSession, lines: DataFrame, folder: str) ->
     parsed_path = f"{folder}/events"
     report_events(lines).write.mode("errorifexists").parquet(parsed_path)
     ev = spark.read.parquet(parsed_path)
-    listing = []
-    for report in MONTHLY_REPORTS:
+
+    def produce(report: Report) -> tuple[str, str | None, int]:
         result = run_report(spark, ev, report, folder)
         path = f"{folder}/{report.name}" if report.written else None
-        listing.append((report.name, path, result.count()))
+        return report.name, path, result.count()
+
+    # The reports are independent, small jobs over the same table: submitting them
+    # together keeps the executors busy instead of waiting on each report's last task.
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        listing = list(pool.map(produce, MONTHLY_REPORTS))
     return spark.createDataFrame(listing, "report string, path string, rows bigint")

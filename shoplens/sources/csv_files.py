@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options shared by writer and reader so that a report reads back exactly.
@@ -48,6 +49,18 @@ def write_report(
     return path
 
 
+# Stands in for a quoted empty field while reading, so that an empty text reads back
+# as "" and only an unquoted empty field as NULL.
+_EMPTY_TEXT = "\u0000"
+
+
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by ``write_report`` with its original schema."""
-    return spark.read.schema(schema).options(mode="FAILFAST", **CSV_OPTIONS).csv(path)
+    raw = spark.read.schema(schema).options(mode="FAILFAST", emptyValue=_EMPTY_TEXT, **CSV_OPTIONS).csv(path)
+    columns = [
+        F.when(F.col(f.name) == F.lit(_EMPTY_TEXT), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*columns)

@@ -21,6 +21,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        .config("spark.sql.maxMetadataStringLength", "1000")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
