@@ -44,9 +44,19 @@ def hour_start(time: ColumnOrName) -> Column:
     return F.window(_col(time), "1 hour").start
 
 
+# A price as written: optional sign, digits with an optional fraction (or a bare
+# fraction), nothing else; no spaces, exponents or thousands separators.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
 def price_to_number(text: ColumnOrName) -> Column:
-    """Price text to ``decimal(18,2)``; NULL when the text is not a number that fits."""
-    return _col(text).try_cast("decimal(18,2)")
+    """Price text to ``decimal(18,2)``, extra places rounded half up.
+
+    NULL when the text is not a plain decimal number (``free``, ``N/A``, ``1,299.00``,
+    blanks) or does not fit.
+    """
+    c = _col(text)
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("decimal(18,2)"))
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:

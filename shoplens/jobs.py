@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from shoplens.operators.aggregates import count_by
 from shoplens.operators.filters import of_type
 from shoplens.operators.ranking import top_k
-from shoplens.plans import approximate, breakdowns, journeys, monthly, quality, reports
+from shoplens.plans import approximate, basics, breakdowns, journeys, monthly, quality, reports
 from shoplens.schema import PURCHASE
 from shoplens.sources.lines import parse_event_lines, rejected_lines
 from shoplens.sources.tables import load_category_tree, load_event_lines, load_events
+from shoplens.sources.csv_files import read_report, write_report
 from shoplens.sources.tables import table_path
 from shoplens.sources.views import register_events
 from shoplens.sources.workspace import new_work_dir
@@ -394,3 +395,96 @@ def watermarked_hourly_purchases(spark: SparkSession, data_dir: str, lateness: s
 def incremental_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     state = new_work_dir(spark, "incremental_event_ingest")
     return stream_ingest.run_ingest(spark, table_path(data_dir, "event_lines"), state)
+
+
+# Building blocks on their own, over the shop's tables.
+
+
+def user_product_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.user_product_activity(load_events(spark, data_dir))
+
+
+def cart_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.cart_additions(load_events(spark, data_dir))
+
+
+def category_cart_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.category_cart_additions(load_events(spark, data_dir))
+
+
+def branded_events_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.branded_events_by_category(load_events(spark, data_dir))
+
+
+def purchase_revenue_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.purchase_revenue_by_brand(load_events(spark, data_dir))
+
+
+def distinct_users_sessions_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.distinct_users_sessions_brands(load_events(spark, data_dir))
+
+
+def event_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.event_type_totals(load_events(spark, data_dir))
+
+
+def brands_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.brands_by_events(load_events(spark, data_dir))
+
+
+def largest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.largest_sessions(load_events(spark, data_dir))
+
+
+def quietest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.quietest_products(load_events(spark, data_dir))
+
+
+def event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.event_dates(load_events(spark, data_dir))
+
+
+def event_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.event_weekdays(load_events(spark, data_dir))
+
+
+def delivered_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.delivered_prices(load_event_lines(spark, data_dir))
+
+
+def session_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.session_purchase_rate(load_events(spark, data_dir))
+
+
+def events_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.events_per_session(load_events(spark, data_dir))
+
+
+def carted_products_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.carted_products_sql(spark, load_events(spark, data_dir))
+
+
+def catalogue_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.catalogue_events(load_events(spark, data_dir))
+
+
+def events_by_category_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per category written as one headerless CSV file, read back from it."""
+    ev = load_events(spark, data_dir)
+    report = count_by(ev, "category_code", counted="event_type", alias="n")
+    path = write_report(report, new_work_dir(spark, "events_by_category"), single_file=True)
+    return read_report(spark, path, report.schema)
+
+
+EVENTS_BY_CATEGORY_SQL = "SELECT category_code, count(event_type) AS n FROM shop_events GROUP BY 1"
+
+
+def purchase_rows_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session, product and brand of every purchase, written as CSV by every task in
+    parallel and read back."""
+    rows = of_type(load_events(spark, data_dir), PURCHASE).select("user_session", "product_id", "brand")
+    path = write_report(rows, new_work_dir(spark, "purchase_rows"), single_file=False)
+    return read_report(spark, path, rows.schema)
+
+
+PURCHASE_ROWS_SQL = "SELECT user_session, product_id, brand FROM shop_events WHERE event_type = 'purchase'"

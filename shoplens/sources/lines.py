@@ -35,6 +35,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.expressions import DECIMAL_PATTERN, price_to_number
 from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA, HEADER_LINE
 
 MALFORMED = "_malformed"
@@ -55,11 +56,9 @@ _CSV_OPTIONS = {
     "sep": ",",
 }
 
-# Accepted spellings: a time to the second followed by ' UTC', a signed whole number,
-# and a signed decimal number with optional fraction.
+# Accepted spellings: a time to the second followed by ' UTC', and a signed whole number.
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 MODES = ("strict", "report", "permissive")
 
@@ -85,7 +84,7 @@ def _integer(text: Column) -> Column:
 
 
 def _price(text: Column) -> Column:
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(EVENT_SCHEMA["price"].dataType))
+    return price_to_number(text)
 
 
 def _typed(field: str) -> Column:

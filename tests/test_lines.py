@@ -105,3 +105,16 @@ def test_read_events_from_files(spark):
     assert strict.select("brand").count() == 11
     assert lenient.count() == 16
     assert lenient.select("user_id").count() == 16
+
+
+def test_delivered_prices(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    got_prices = sorted(((r.price_text, r.price) for r in jobs.delivered_prices(spark, data_dir).collect()), key=repr)
+    want = []
+    for r in pq.read_table(f"{data_dir}/event_lines.parquet").to_pylist():
+        if bf.is_content(r["line"]):
+            fields = bf.fields_of(r["line"])
+            if len(fields) == 9:
+                value = bf.read_price(fields[6])
+                want.append((fields[6], None if value is None else float(value)))
+    assert got_prices == sorted(want, key=repr)

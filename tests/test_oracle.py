@@ -5,7 +5,7 @@ import os
 import pytest
 
 from shoplens import jobs
-from shoplens.plans import breakdowns, journeys, quality, reports
+from shoplens.plans import basics, breakdowns, journeys, quality, reports
 from shoplens.streaming import reports as running
 from tests.oracle import connect, rows, sql_rows
 
@@ -56,6 +56,24 @@ CASES = {
     "streaming_top_purchased_products": (jobs.streaming_top_purchased_products, running.RUNNING_TOP_PURCHASED_PRODUCTS_SQL, False),
     "streaming_conversion_rates": (jobs.streaming_conversion_rates, running.RUNNING_CONVERSION_RATES_SQL, False),
     "streaming_hourly_activity": (jobs.streaming_hourly_activity, running.RUNNING_HOURLY_ACTIVITY_SQL, False),
+    "events_by_category_file": (jobs.events_by_category_file, jobs.EVENTS_BY_CATEGORY_SQL, False),
+    "purchase_rows_files": (jobs.purchase_rows_files, jobs.PURCHASE_ROWS_SQL, False),
+    "carted_products_sql": (jobs.carted_products_sql, basics.CARTED_PRODUCTS_SQL.format(view="shop_events"), False),
+    "catalogue_events": (jobs.catalogue_events, basics.CATALOGUE_EVENTS_SQL, False),
+    "user_product_activity": (jobs.user_product_activity, basics.USER_PRODUCT_ACTIVITY_SQL, False),
+    "cart_additions": (jobs.cart_additions, basics.CART_ADDITIONS_SQL, False),
+    "category_cart_additions": (jobs.category_cart_additions, basics.CATEGORY_CART_ADDITIONS_SQL, False),
+    "branded_events_by_category": (jobs.branded_events_by_category, basics.BRANDED_EVENTS_BY_CATEGORY_SQL, False),
+    "purchase_revenue_by_brand": (jobs.purchase_revenue_by_brand, basics.PURCHASE_REVENUE_BY_BRAND_SQL, False),
+    "distinct_users_sessions_brands": (jobs.distinct_users_sessions_brands, basics.DISTINCT_USERS_SESSIONS_BRANDS_SQL, False),
+    "event_type_totals": (jobs.event_type_totals, basics.EVENT_TYPE_TOTALS_SQL, False),
+    "brands_by_events": (jobs.brands_by_events, basics.BRANDS_BY_EVENTS_SQL, True),
+    "largest_sessions": (jobs.largest_sessions, basics.LARGEST_SESSIONS_SQL, True),
+    "quietest_products": (jobs.quietest_products, basics.QUIETEST_PRODUCTS_SQL, True),
+    "event_dates": (jobs.event_dates, basics.EVENT_DATES_SQL, False),
+    "event_weekdays": (jobs.event_weekdays, basics.EVENT_WEEKDAYS_SQL, False),
+    "session_purchase_rate": (jobs.session_purchase_rate, basics.SESSION_PURCHASE_RATE_SQL, False),
+    "events_per_session": (jobs.events_per_session, basics.EVENTS_PER_SESSION_SQL, False),
 }
 
 # The odd copy has NULLs, repeated rows and repeated keys; sf0.01 is the regular scale.
