@@ -201,6 +201,18 @@ def distinct_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.distinct_entity_counts(load_events(spark, data_dir))
 
 
+def hourly_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.hourly_conversion_rates(load_events(spark, data_dir))
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.session_funnel(load_events(spark, data_dir))
+
+
+def category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.category_activity(load_events(spark, data_dir), load_category_tree(spark, data_dir))
+
+
 def repeated_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_event_rows(load_events(spark, data_dir))
 
@@ -382,6 +394,10 @@ def streaming_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stream("conversion_rates", spark, data_dir)
 
 
+def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stream("daily_revenue", spark, data_dir)
+
+
 def streaming_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     state = new_work_dir(spark, "streaming_hourly_activity")
     return stream_reports.run_hourly_activity(spark, table_path(data_dir, "shop_events"), state)

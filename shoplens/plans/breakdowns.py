@@ -224,3 +224,25 @@ def brand_event_counts(ev: DataFrame) -> DataFrame:
 BRAND_EVENT_COUNTS_SQL = """
 SELECT brand, count(*) AS events FROM shop_events GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST
 """
+
+
+def hourly_conversion_rates(ev: DataFrame) -> DataFrame:
+    """View, cart and purchase counts and percentages per UTC hour of the day (0-23),
+    over all days: when in the day shoppers look, add to cart and buy."""
+    hours = ev.select(F.hour("event_time").alias("hour_of_day"), "event_type")
+    totals = hours.groupBy("hour_of_day").agg(*type_counts(views=VIEW, carts=CART, purchases=PURCHASE))
+    return with_conversion_rates(totals).orderBy("hour_of_day")
+
+
+HOURLY_CONVERSION_RATES_SQL = """
+SELECT hour_of_day, v AS views, c AS carts, p AS purchases,
+       p / nullif(v, 0) * 100 AS view_to_purchase_pct,
+       c / nullif(v, 0) * 100 AS view_to_cart_pct,
+       p / nullif(c, 0) * 100 AS cart_to_purchase_pct
+FROM (SELECT CAST(hour(event_time) AS INTEGER) AS hour_of_day,
+             count(*) FILTER (WHERE event_type = 'view') AS v,
+             count(*) FILTER (WHERE event_type = 'cart') AS c,
+             count(*) FILTER (WHERE event_type = 'purchase') AS p
+      FROM shop_events GROUP BY 1)
+ORDER BY 1
+"""

@@ -144,3 +144,39 @@ SELECT count(DISTINCT user_id) AS users, count(DISTINCT user_session) AS session
        count(DISTINCT category_code) AS categories
 FROM shop_events
 """
+
+
+def session_funnel(ev: DataFrame) -> DataFrame:
+    """How far sessions get: sessions with a view, with a cart event, with a purchase,
+    and with all three, as counts and as percentages of all sessions.
+
+    Unlike the conversion rates, which divide event totals, this counts each session
+    once, so the stages are comparable. One shuffle by session, then one row.
+    """
+    flags = ev.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(
+        *[(F.count_if(F.col("event_type") == F.lit(t)) > 0).alias(t) for t in (VIEW, CART, PURCHASE)]
+    )
+    counts = flags.agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col(VIEW)).alias("viewing_sessions"),
+        F.count_if(F.col(CART)).alias("carting_sessions"),
+        F.count_if(F.col(PURCHASE)).alias("buying_sessions"),
+        F.count_if(F.col(VIEW) & F.col(CART) & F.col(PURCHASE)).alias("full_funnel_sessions"),
+    )
+    return counts.select(
+        "*",
+        percentage("carting_sessions", "sessions").alias("carting_pct"),
+        percentage("buying_sessions", "sessions").alias("buying_pct"),
+    )
+
+
+SESSION_FUNNEL_SQL = """
+SELECT count(*) AS sessions, count(*) FILTER (WHERE v) AS viewing_sessions,
+       count(*) FILTER (WHERE c) AS carting_sessions, count(*) FILTER (WHERE p) AS buying_sessions,
+       count(*) FILTER (WHERE v AND c AND p) AS full_funnel_sessions,
+       count(*) FILTER (WHERE c) / nullif(count(*), 0) * 100 AS carting_pct,
+       count(*) FILTER (WHERE p) / nullif(count(*), 0) * 100 AS buying_pct
+FROM (SELECT user_session, bool_or(event_type = 'view') AS v, bool_or(event_type = 'cart') AS c,
+             bool_or(event_type = 'purchase') AS p
+      FROM shop_events WHERE user_session IS NOT NULL GROUP BY 1)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import event_date
 from shoplens.operators.aggregates import type_counts
-from shoplens.schema import EVENT_COLUMNS, PURCHASE
+from shoplens.schema import CART, EVENT_COLUMNS, PURCHASE, VIEW
 
 # The category lookup is a fixed-size dimension; above this many rows it is joined by
 # shuffle instead of being broadcast.
@@ -91,3 +91,32 @@ FROM shop_events
 WHERE event_time < TIMESTAMP '2025-09-01' OR event_time >= TIMESTAMP '2025-10-01'
 GROUP BY 1 ORDER BY 1
 """
+
+
+def category_activity(ev: DataFrame, tree: DataFrame) -> DataFrame:
+    """Every category of the lookup with its events, views, carts and purchases, zero
+    when it has none: which catalogue categories the month never touched.
+
+    Events are first reduced to one row per category id; only that aggregate meets the
+    lookup, which stays a fixed-size dimension.
+    """
+    per_id = ev.groupBy("category_id").agg(
+        F.count(F.lit(1)).alias("events"), *type_counts(views=VIEW, carts=CART, purchases=PURCHASE)
+    )
+    joined = tree.join(per_id, "category_id", "left")
+    measures = ["events", "views", "carts", "purchases"]
+    return joined.select(
+        "category_id", "category_code", *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in measures]
+    )
+
+
+CATEGORY_ACTIVITY_SQL = """
+SELECT t.category_id, t.category_code, coalesce(e.events, 0) AS events, coalesce(e.v, 0) AS views,
+       coalesce(e.c, 0) AS carts, coalesce(e.p, 0) AS purchases
+FROM category_tree t LEFT JOIN (
+  SELECT category_id, count(*) AS events,
+         count(*) FILTER (WHERE event_type = 'view') AS v,
+         count(*) FILTER (WHERE event_type = 'cart') AS c,
+         count(*) FILTER (WHERE event_type = 'purchase') AS p
+  FROM shop_events GROUP BY 1) e ON t.category_id = e.category_id
+"""

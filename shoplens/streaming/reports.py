@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.expressions import event_date, hour_start, percentage, utc_instant, utc_wall_clock
+from shoplens.functions.expressions import event_date, hour_start, percentage, revenue, utc_instant, utc_wall_clock
 from shoplens.operators.aggregates import type_counts
 from shoplens.operators.filters import of_type
 from shoplens.operators.ranking import ranking_order
@@ -52,6 +52,12 @@ def running_top_purchased_products(events: DataFrame, n: int = 10) -> DataFrame:
     return counts.orderBy(*ranking_order("purchase_count", "product_id")).limit(n)
 
 
+def running_daily_revenue(events: DataFrame) -> DataFrame:
+    """Purchases and their summed price per UTC date; late purchases count for their date."""
+    dated = of_type(events, PURCHASE).select(event_date("event_time").alias("event_date"), "price")
+    return dated.groupBy("event_date").agg(F.count(F.lit(1)).alias("purchases"), revenue("price").alias("revenue"))
+
+
 def running_conversion_rates(events: DataFrame) -> DataFrame:
     """View, cart and purchase totals and their conversion percentages."""
     totals = events.agg(*type_counts(views=VIEW, carts=CART, purchases=PURCHASE))
@@ -101,6 +107,7 @@ RUNNING_REPORTS = {
         StreamingReport("category_views", running_category_views),
         StreamingReport("top_purchased_products", running_top_purchased_products),
         StreamingReport("conversion_rates", running_conversion_rates),
+        StreamingReport("daily_revenue", running_daily_revenue),
         StreamingReport("hourly_events", running_hourly_events),
         StreamingReport("hourly_users", running_hourly_users),
     )
@@ -244,3 +251,9 @@ SELECT date_trunc('hour', event_time) AS window_start,
        event_type, count(*) AS events, count(DISTINCT user_id) AS users
 FROM shop_events GROUP BY 1, 2, 3
 """
+
+RUNNING_DAILY_REVENUE_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date, count(*) AS purchases,
+       CAST(sum(price) AS DOUBLE) AS revenue
+FROM shop_events WHERE event_type = 'purchase' GROUP BY 1
+"""

@@ -74,6 +74,10 @@ CASES = {
     "event_weekdays": (jobs.event_weekdays, basics.EVENT_WEEKDAYS_SQL, False),
     "session_purchase_rate": (jobs.session_purchase_rate, basics.SESSION_PURCHASE_RATE_SQL, False),
     "events_per_session": (jobs.events_per_session, basics.EVENTS_PER_SESSION_SQL, False),
+    "hourly_conversion_rates": (jobs.hourly_conversion_rates, breakdowns.HOURLY_CONVERSION_RATES_SQL, True),
+    "session_funnel": (jobs.session_funnel, journeys.SESSION_FUNNEL_SQL, False),
+    "category_activity": (jobs.category_activity, quality.CATEGORY_ACTIVITY_SQL, False),
+    "streaming_daily_revenue": (jobs.streaming_daily_revenue, running.RUNNING_DAILY_REVENUE_SQL, False),
 }
 
 # The odd copy has NULLs, repeated rows and repeated keys; sf0.01 is the regular scale.
