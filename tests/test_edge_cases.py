@@ -1,4 +1,8 @@
-"""The reports on a small hand-written file with duplicates, NULLs and bad lines."""
+"""The reports on a small hand-written file with duplicates, NULLs and bad lines.
+
+``edge_events.csv`` holds made-up events for the test: a header, eleven valid rows and
+five malformed ones (a bad id, a bad price, a bad time, too few and too many fields).
+"""
 
 import datetime as dt
 import os

@@ -11,6 +11,7 @@ from shoplens.sources.views import register_events, working_set
 from shoplens.operators.ranking import ranking_order
 from shoplens.plans import monthly
 
+# Made-up report rows for the test: spaces, commas, an empty text, a NULL.
 SCHEMA = "brand string, n bigint, share double"
 ROWS = [("acme ", 3, 0.5), (" Acme", 2, None), (None, 1, 1e-7), ("a,b", 4, 2.0), ("", 5, 3.25)]
 
