@@ -2,19 +2,23 @@
 
 A streaming aggregation in complete mode hands every micro-batch its whole current
 result. ``SnapshotSink`` writes that result to ``<path>/batch=<id>/run=<id>``; the
-newest batch is the current answer, and ``read_latest`` returns it. Results of such
-aggregations are small (one row per event type, date, category or product), so
-rewriting them per batch is cheap, while the state that produces them lives in the
-query's checkpoint and survives restarts. Nothing is ever deleted: a batch replayed
-after a failure is written again under a new run id.
+newest completely written batch is the current answer, and ``read_latest`` returns it.
+Results of such aggregations are small (one row per event type, date, category or
+product), so rewriting them per batch is cheap, while the state that produces them
+lives in the query's checkpoint and survives restarts.
+
+Nothing is ever deleted. A batch replayed after a failure is written again under a
+newer run id (run ids start with the time they were made), and only folders whose
+write finished (Spark's ``_SUCCESS`` marker) are read, so a half-written attempt is
+never taken for the answer.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -23,25 +27,26 @@ class SnapshotSink:
 
     def __init__(self, path: str) -> None:
         self.path = path.rstrip("/")
-        self.run = uuid.uuid4().hex
+        self.run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         target = f"{self.path}/batch={batch_id:020d}/run={self.run}"
         batch.write.mode("errorifexists").parquet(target)
 
 
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders under ``path`` whose snapshot was written completely, oldest first."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    markers = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch=*/run=*/_SUCCESS"))
+    folders = [m.getPath().getParent().toString() for m in (markers or [])]
+    return sorted(folders, key=lambda f: f.rsplit("batch=", 1)[1])
+
+
 def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The newest complete result written by ``SnapshotSink`` (empty before the first)."""
-    root = path.rstrip("/")
-    listing_schema = T.StructType(schema.fields + [T.StructField("batch", T.StringType()), T.StructField("run", T.StringType())])
-    try:
-        versions = spark.read.schema(listing_schema).parquet(root).select("batch", "run")
-        newest = versions.agg(F.max(F.struct("batch", "run")).alias("v")).first()
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        newest = None
-    if newest is None or newest["v"] is None:
+    versions = complete_versions(spark, path)
+    if not versions:
         return spark.createDataFrame([], schema)
-    batch, run = newest["v"]["batch"], newest["v"]["run"]
-    return spark.read.schema(schema).parquet(f"{root}/batch={batch}/run={run}")
+    return spark.read.schema(schema).parquet(versions[-1])

@@ -93,3 +93,24 @@ def test_incremental_ingest_loads_each_line_once(spark, data_root):
     assert final.count() == expected.count()
     assert final.select("file_name", "line_no").distinct().count() == expected.count()
     assert rows(final.collect()) == rows(expected.collect())
+
+
+def test_snapshots_read_the_newest_complete_version(spark):
+    from shoplens.streaming.snapshots import SnapshotSink, read_latest
+
+    root = tempfile.mkdtemp(prefix="shoplens-snap-")
+    schema = "k string, n bigint"
+    assert read_latest(spark, f"{root}/out", spark.createDataFrame([], schema).schema).count() == 0
+    first = SnapshotSink(f"{root}/out")
+    first(spark.createDataFrame([("a", 1)], schema), 0)
+    first(spark.createDataFrame([("a", 2)], schema), 1)
+    # A replay of batch 1 whose write never finished: files but no success marker.
+    broken = f"{root}/out/batch={1:020d}/run=99999999999999999999-broken"
+    spark.createDataFrame([("a", -1)], schema).write.parquet(broken)
+    os.remove(f"{broken}/_SUCCESS")
+    latest = read_latest(spark, f"{root}/out", spark.createDataFrame([], schema).schema)
+    assert [tuple(r) for r in latest.collect()] == [("a", 2)]
+    again = SnapshotSink(f"{root}/out")
+    again(spark.createDataFrame([("a", 3)], schema), 1)
+    latest = read_latest(spark, f"{root}/out", spark.createDataFrame([], schema).schema)
+    assert [tuple(r) for r in latest.collect()] == [("a", 3)]
