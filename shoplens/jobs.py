@@ -209,6 +209,14 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.session_funnel(load_events(spark, data_dir))
 
 
+def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.cart_abandonment(load_events(spark, data_dir))
+
+
+def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.repeat_buyers(load_events(spark, data_dir))
+
+
 def category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.category_activity(load_events(spark, data_dir), load_category_tree(spark, data_dir))
 

@@ -8,10 +8,10 @@ the events of a group together, as the result itself requires.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import percentage, revenue, rounded_ratio
+from shoplens.functions.expressions import percentage, revenue, rounded_ratio, utc_instant
 from shoplens.operators.aggregates import distinct_counts, type_counts
 from shoplens.schema import CART, PURCHASE, VIEW
 
@@ -180,3 +180,84 @@ FROM (SELECT user_session, bool_or(event_type = 'view') AS v, bool_or(event_type
              bool_or(event_type = 'purchase') AS p
       FROM shop_events WHERE user_session IS NOT NULL GROUP BY 1)
 """
+
+
+def cart_abandonment(ev: DataFrame) -> DataFrame:
+    """Cart events left in sessions that never bought anything, per category.
+
+    For every category code of carted products (NULL included): carts, the cart events
+    in sessions without any purchase (abandoned_carts), their summed price as double
+    (abandoned_value), the sessions that left such a cart, and the share of carts
+    abandoned. Cart events without a session count as carts but are never abandoned,
+    since their outcome is unknown.
+
+    The distinct buying sessions are joined to the cart rows (a few percent of the log)
+    as a flag, and one aggregation per category does the rest.
+    """
+    carts = ev.where(F.col("event_type") == F.lit(CART)).select("category_code", "price", "user_session")
+    buying = ev.where((F.col("event_type") == F.lit(PURCHASE)) & F.col("user_session").isNotNull())
+    buying = buying.select("user_session").distinct().withColumn("bought", F.lit(True))
+    flagged = carts.join(buying, "user_session", "left")
+    left = F.col("user_session").isNotNull() & F.col("bought").isNull()
+    counts = flagged.groupBy("category_code").agg(
+        F.count(F.lit(1)).alias("carts"),
+        F.count_if(left).alias("abandoned_carts"),
+        revenue(F.when(left, F.col("price"))).alias("abandoned_value"),
+        F.count_distinct(F.when(left, F.col("user_session"))).alias("abandoning_sessions"),
+    )
+    return counts.select("*", percentage("abandoned_carts", "carts").alias("abandoned_pct"))
+
+
+CART_ABANDONMENT_SQL = """
+WITH buying AS (SELECT DISTINCT user_session FROM shop_events
+                WHERE event_type = 'purchase' AND user_session IS NOT NULL),
+     carts AS (SELECT * FROM shop_events WHERE event_type = 'cart'),
+     left_carts AS (SELECT * FROM carts WHERE user_session IS NOT NULL
+                    AND user_session NOT IN (SELECT user_session FROM buying)),
+     a AS (SELECT category_code, count(*) AS n, CAST(sum(price) AS DOUBLE) AS v,
+                  count(DISTINCT user_session) AS s FROM left_carts GROUP BY 1),
+     c AS (SELECT category_code, count(*) AS carts FROM carts GROUP BY 1)
+SELECT c.category_code, c.carts, coalesce(a.n, 0) AS abandoned_carts, a.v AS abandoned_value,
+       coalesce(a.s, 0) AS abandoning_sessions,
+       coalesce(a.n, 0) / nullif(c.carts, 0) * 100 AS abandoned_pct
+FROM c LEFT JOIN a ON c.category_code IS NOT DISTINCT FROM a.category_code
+"""
+
+
+def repeat_buyers(ev: DataFrame) -> DataFrame:
+    """Known users who bought in more than one session, with the gap between the first
+    purchase of their first and second buying sessions.
+
+    Per user: buying_sessions, first_purchase, second_session_purchase and days_between
+    (whole days, as a double with fractions). Purchases are first reduced to one row per
+    (user, session); a per-user ``row_number`` limited to 2 keeps the two earliest, with a
+    partial limit before the shuffle.
+    """
+    bought = ev.where(
+        (F.col("event_type") == F.lit(PURCHASE)) & F.col("user_id").isNotNull() & F.col("user_session").isNotNull()
+    )
+    per_session = bought.groupBy("user_id", "user_session").agg(F.min("event_time").alias("first_at"))
+    order = Window.partitionBy("user_id").orderBy(F.asc("first_at"), F.asc("user_session"))
+    ranked = per_session.withColumn("k", F.row_number().over(order)).where(F.col("k") <= F.lit(2))
+    counts = per_session.groupBy("user_id").agg(F.count(F.lit(1)).alias("buying_sessions"))
+    firsts = ranked.groupBy("user_id").agg(
+        F.min(F.when(F.col("k") == 1, F.col("first_at"))).alias("first_purchase"),
+        F.min(F.when(F.col("k") == 2, F.col("first_at"))).alias("second_session_purchase"),
+    )
+    joined = counts.where(F.col("buying_sessions") > F.lit(1)).join(firsts, "user_id")
+    gap = F.unix_micros(utc_instant("second_session_purchase")) - F.unix_micros(utc_instant("first_purchase"))
+    return joined.select("*", (gap / F.lit(86_400_000_000.0)).alias("days_between"))
+
+
+REPEAT_BUYERS_SQL = """
+WITH s AS (SELECT user_id, user_session, min(event_time) AS first_at FROM shop_events
+           WHERE event_type = 'purchase' AND user_id IS NOT NULL AND user_session IS NOT NULL
+           GROUP BY 1, 2),
+     r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY first_at, user_session) AS k FROM s)
+SELECT user_id, count(*) AS buying_sessions,
+       min(first_at) FILTER (WHERE k = 1) AS first_purchase,
+       min(first_at) FILTER (WHERE k = 2) AS second_session_purchase,
+       (epoch_us(min(first_at) FILTER (WHERE k = 2)) - epoch_us(min(first_at) FILTER (WHERE k = 1)))
+         / 86400000000.0 AS days_between
+FROM r GROUP BY 1 HAVING count(*) > 1
+"""

@@ -77,6 +77,8 @@ CASES = {
     "hourly_conversion_rates": (jobs.hourly_conversion_rates, breakdowns.HOURLY_CONVERSION_RATES_SQL, True),
     "session_funnel": (jobs.session_funnel, journeys.SESSION_FUNNEL_SQL, False),
     "category_activity": (jobs.category_activity, quality.CATEGORY_ACTIVITY_SQL, False),
+    "cart_abandonment": (jobs.cart_abandonment, journeys.CART_ABANDONMENT_SQL, False),
+    "repeat_buyers": (jobs.repeat_buyers, journeys.REPEAT_BUYERS_SQL, False),
     "streaming_daily_revenue": (jobs.streaming_daily_revenue, running.RUNNING_DAILY_REVENUE_SQL, False),
 }
 
