@@ -22,6 +22,7 @@ from shoplens.plans import reports
 from shoplens.schema import PATH_COLUMNS
 from shoplens.sources.csv_files import read_report, write_report
 from shoplens.sources.lines import parse_event_lines
+from shoplens.sources.tables import EVENT_TABLE_OPTIONS
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,7 @@ def monthly_report_suite(spark: SparkSession, lines: DataFrame, folder: str, par
     number of rows.
     """
     parsed_path = f"{folder}/events"
-    report_events(lines).write.mode("errorifexists").parquet(parsed_path)
+    report_events(lines).write.mode("errorifexists").options(**EVENT_TABLE_OPTIONS).parquet(parsed_path)
     ev = spark.read.parquet(parsed_path)
 
     def produce(report: Report) -> tuple[str, str | None, int]:

@@ -24,6 +24,15 @@ CATEGORY_TREE_SCHEMA = T.StructType(
 )
 
 
+# Parquet options for event tables this library writes: bloom filters on the session
+# and user ids let a lookup of one session or user (a path or journey report) skip the
+# row groups that cannot hold it, which min/max statistics cannot do for random ids.
+EVENT_TABLE_OPTIONS = {
+    "parquet.bloom.filter.enabled#user_session": "true",
+    "parquet.bloom.filter.enabled#user_id": "true",
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in ``data_dir``: ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
