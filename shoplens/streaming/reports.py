@@ -180,9 +180,11 @@ def run_hourly_activity(spark: SparkSession, source: str, state_dir: str, max_fi
 def watermarked_hourly_purchases(events: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Final purchase counts per UTC hour, emitted once the watermark passes the hour.
 
-    The watermark trails the latest event time seen by ``lateness``; rows older than
-    the watermark when they arrive are dropped, and an hour's row is written once and
-    never changed.
+    The watermark trails the latest event time seen by ``lateness``. An hour's row is
+    written once, in the first micro-batch whose watermark has passed the hour's end,
+    and never changed; a row is dropped as too late when it is older than the watermark
+    of the micro-batch before the one that reads it (Spark lags the late-row threshold
+    by one batch so that chained stateful operators agree).
     """
     stamped = of_type(events, PURCHASE).withColumn("at", utc_instant("event_time")).withWatermark("at", lateness)
     hourly = stamped.groupBy(F.window("at", "1 hour")).agg(F.count(F.lit(1)).alias("purchases"))

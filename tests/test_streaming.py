@@ -114,3 +114,36 @@ def test_snapshots_read_the_newest_complete_version(spark):
     again(spark.createDataFrame([("a", 3)], schema), 1)
     latest = read_latest(spark, f"{root}/out", spark.createDataFrame([], schema).schema)
     assert [tuple(r) for r in latest.collect()] == [("a", 3)]
+
+
+def test_watermark_closes_hours_and_drops_late_rows(spark):
+    import datetime as dt
+
+    from shoplens.schema import EVENT_SCHEMA
+
+    root = tempfile.mkdtemp(prefix="shoplens-wm-")
+
+    def purchase(hour, minute):
+        # Made-up purchase events for the test.
+        return (dt.datetime(2025, 9, 2, hour, minute), "purchase", 1, 2, None, None, None, 7, "s")
+
+    deliveries = [
+        [purchase(10, 5), purchase(10, 30)],
+        [purchase(14, 10)],
+        [purchase(13, 20)],
+        [purchase(9, 15)],
+    ]
+    os.makedirs(f"{root}/landing")
+    for i, rows_ in enumerate(deliveries):
+        spark.createDataFrame(rows_, EVENT_SCHEMA).coalesce(1).write.parquet(f"{root}/tmp{i}")
+        (part,) = [f for f in os.listdir(f"{root}/tmp{i}") if f.endswith(".parquet")]
+        os.link(f"{root}/tmp{i}/{part}", f"{root}/landing/{i:03d}.parquet")
+        # The stream source takes files in order of modification time: one minute apart.
+        stamp = 1_750_000_000 + 60 * i
+        os.utime(f"{root}/landing/{i:03d}.parquet", (stamp, stamp))
+    closed = running.run_watermarked_hourly_purchases(spark, f"{root}/landing", f"{root}/state", "2 hours", 1)
+    got = sorted((r.window_start, r.window_end, r.purchases) for r in closed.collect())
+    # The watermark reaches 12:10 after the second file, so 10:00-11:00 closes with the
+    # third. Spark judges a row late against the watermark of the batch before, so the
+    # 09:15 row of the fourth file is dropped; 13:00 and 14:00 stay open.
+    assert got == [(dt.datetime(2025, 9, 2, 10), dt.datetime(2025, 9, 2, 11), 2)]
