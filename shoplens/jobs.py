@@ -1,9 +1,11 @@
 """Runnable jobs: each takes a ``SparkSession`` and the folder holding the shop's tables.
 
 A job loads the tables it needs from ``<data_dir>/<table>.parquet``, runs one analysis
-over all of their rows and returns the result as a lazy ``DataFrame``. Jobs that write
-reports or keep stream state put their files in a fresh folder under the session's
-``spark.checkpoint.dir``.
+over all of their rows and returns the result as a ``DataFrame``. Most jobs are lazy.
+Jobs that write reports, copy files or run a stream do that work when called, in a
+fresh folder under the session's ``spark.checkpoint.dir``, and return a ``DataFrame``
+over what they wrote; the path jobs run one small query first to pick their default
+session or user.
 """
 
 from __future__ import annotations
@@ -16,10 +18,9 @@ from shoplens.operators.filters import of_type
 from shoplens.operators.ranking import top_k
 from shoplens.plans import approximate, basics, breakdowns, journeys, monthly, quality, reports
 from shoplens.schema import PURCHASE
-from shoplens.sources.lines import parse_event_lines, rejected_lines
-from shoplens.sources.tables import load_category_tree, load_event_lines, load_events
 from shoplens.sources.csv_files import read_report, write_report
-from shoplens.sources.tables import table_path
+from shoplens.sources.lines import parse_event_lines, rejected_lines
+from shoplens.sources.tables import load_category_tree, load_event_lines, load_events, table_path
 from shoplens.sources.views import register_events
 from shoplens.sources.workspace import new_work_dir
 from shoplens.streaming import ingest as stream_ingest
