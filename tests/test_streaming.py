@@ -147,3 +147,23 @@ def test_watermark_closes_hours_and_drops_late_rows(spark):
     # third. Spark judges a row late against the watermark of the batch before, so the
     # 09:15 row of the fourth file is dropped; 13:00 and 14:00 stay open.
     assert got == [(dt.datetime(2025, 9, 2, 10), dt.datetime(2025, 9, 2, 11), 2)]
+
+
+def test_ingest_survives_a_stop_in_the_middle(spark, data_root):
+    import time
+
+    root = tempfile.mkdtemp(prefix="shoplens-stop-")
+    split_into_files(f"{data_root}/sf0.01/event_lines.parquet", f"{root}/landing", 6)
+    state = f"{root}/state"
+    query = ingest.start_ingest(
+        spark, f"{root}/landing", f"{state}/table", f"{state}/checkpoint",
+        trigger={"processingTime": "0 seconds"}, max_files_per_trigger=1,
+    )
+    deadline = time.time() + 60
+    while query.lastProgress is None and time.time() < deadline:
+        time.sleep(0.05)
+    query.stop()
+    final = ingest.run_ingest(spark, f"{root}/landing", state)
+    expected = parse_event_lines(spark.read.parquet(f"{data_root}/sf0.01/event_lines.parquet"))
+    assert final.count() == expected.count()
+    assert rows(final.collect()) == rows(expected.collect())
