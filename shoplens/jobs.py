@@ -275,58 +275,72 @@ def _monthly(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered lines: events with a known user per event type, written as a CSV report."""
     return _monthly("user_activity", spark, data_dir)
 
 
 def conversion_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered lines: view-to-purchase, view-to-cart and cart-to-purchase percentages."""
     return _monthly("conversion_rates", spark, data_dir)
 
 
 def avg_purchases_per_customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered lines: distinct purchase sessions per distinct buyer, to two places."""
     return _monthly("avg_purchases_per_customer", spark, data_dir)
 
 
 def purchases_by_date_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered lines: purchases with a known user per UTC date, written as a CSV report."""
     return _monthly("purchases_by_date", spark, data_dir)
 
 
 def purchases_by_weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered lines: purchases per weekday name, written as a CSV report."""
     return _monthly("purchases_by_weekday", spark, data_dir)
 
 
 def views_by_weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered lines: views per weekday name, written as a CSV report."""
     return _monthly("views_by_weekday", spark, data_dir)
 
 
 def most_viewed_categories_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered lines: every category by its views, written as a CSV report."""
     return _monthly("most_viewed_categories", spark, data_dir)
 
 
 def top_carted_categories_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered lines: the ten categories with the most cart events, as a CSV report."""
     return _monthly("top_carted_categories", spark, data_dir)
 
 
 def least_grossing_categories_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered lines: the ten categories with the lowest purchase revenue, as a CSV report."""
     return _monthly("least_grossing_categories", spark, data_dir)
 
 
 def top_purchased_brands_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered lines: the ten most purchased brands, written as a CSV report."""
     return _monthly("top_purchased_brands", spark, data_dir)
 
 
 def top_purchased_products_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered lines: the ten most purchased products, written as a CSV report."""
     return _monthly("top_purchased_products", spark, data_dir)
 
 
 def top_customers_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered lines: the ten users with the most purchases, written as a CSV report."""
     return _monthly("top_customers", spark, data_dir)
 
 
 def smartphone_brand_purchases_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered lines: smartphone purchases per brand, written as a CSV report."""
     return _monthly("smartphone_brand_purchases", spark, data_dir)
 
 
 def smartphone_brand_views_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From delivered lines: smartphone views per brand, written as a CSV report."""
     return _monthly("smartphone_brand_views", spark, data_dir)
 
 
@@ -384,40 +398,49 @@ def _stream(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running events with a known user per event type, kept current as events stream in."""
     return _stream("user_activity", spark, data_dir)
 
 
 def streaming_purchases_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running purchases with a known user per UTC date, late events counted for their date."""
     return _stream("purchases_by_date", spark, data_dir)
 
 
 def streaming_category_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running views per category as events stream in."""
     return _stream("category_views", spark, data_dir)
 
 
 def streaming_top_purchased_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most purchased products so far, as events stream in."""
     return _stream("top_purchased_products", spark, data_dir)
 
 
 def streaming_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running view, cart and purchase totals and their conversion percentages."""
     return _stream("conversion_rates", spark, data_dir)
 
 
 def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running purchases and revenue per UTC date as events stream in."""
     return _stream("daily_revenue", spark, data_dir)
 
 
 def streaming_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running events and distinct users per UTC hour and event type; no hour is closed."""
     state = new_work_dir(spark, "streaming_hourly_activity")
     return stream_reports.run_hourly_activity(spark, table_path(data_dir, "shop_events"), state)
 
 
 def watermarked_hourly_purchases(spark: SparkSession, data_dir: str, lateness: str = "2 hours") -> DataFrame:
+    """Final purchase counts per UTC hour, emitted once the watermark closes the hour."""
     state = new_work_dir(spark, "watermarked_hourly_purchases")
     return stream_reports.run_watermarked_hourly_purchases(spark, table_path(data_dir, "shop_events"), state, lateness)
 
 
 def incremental_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load arriving delivered lines into the typed event table exactly once, resumably."""
     state = new_work_dir(spark, "incremental_event_ingest")
     return stream_ingest.run_ingest(spark, table_path(data_dir, "event_lines"), state)
 
