@@ -167,3 +167,30 @@ def test_ingest_survives_a_stop_in_the_middle(spark, data_root):
     expected = parse_event_lines(spark.read.parquet(f"{data_root}/sf0.01/event_lines.parquet"))
     assert final.count() == expected.count()
     assert rows(final.collect()) == rows(expected.collect())
+
+
+def test_running_report_stays_current_while_files_arrive(spark, data_root):
+    import time
+
+    root = tempfile.mkdtemp(prefix="shoplens-live-")
+    split_into_files(f"{data_root}/sf0.01/shop_events.parquet", f"{root}/all", 3)
+    os.makedirs(f"{root}/landing")
+    names = sorted(os.listdir(f"{root}/all"))
+    report = running.RUNNING_REPORTS["user_activity"]
+    query, result = running.start_report(
+        spark, report, f"{root}/landing", f"{root}/checkpoint", f"{root}/output", trigger={"processingTime": "1 second"}
+    )
+    try:
+        for i, name in enumerate(names):
+            os.link(f"{root}/all/{name}", f"{root}/landing/{name}")
+            expected = rows(reports.user_activity(spark.read.parquet(*[f"{root}/all/{n}" for n in names[: i + 1]])).collect())
+            deadline = time.time() + 90
+            current = None
+            while time.time() < deadline:
+                current = rows(running.read_latest(spark, f"{root}/output", result.schema).collect())
+                if current == expected:
+                    break
+                time.sleep(0.5)
+            assert current == expected
+    finally:
+        query.stop()
