@@ -218,6 +218,14 @@ def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.repeat_buyers(load_events(spark, data_dir))
 
 
+def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.price_bands(load_events(spark, data_dir))
+
+
+def brand_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.brand_loyalty(load_events(spark, data_dir))
+
+
 def category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.category_activity(load_events(spark, data_dir), load_category_tree(spark, data_dir))
 

@@ -246,3 +246,34 @@ FROM (SELECT CAST(hour(event_time) AS INTEGER) AS hour_of_day,
       FROM shop_events GROUP BY 1)
 ORDER BY 1
 """
+
+
+# Price bands of the purchase price report: upper bounds (exclusive) and their labels.
+PRICE_BANDS = ((10, "under 10"), (100, "10 to 100"), (1000, "100 to 1000"))
+TOP_PRICE_BAND = "1000 and over"
+
+
+def price_band(price: str = "price") -> F.Column:
+    """The band of a price: under 10, 10 to 100, 100 to 1000, 1000 and over; NULL for NULL."""
+    band = None
+    for bound, label in PRICE_BANDS:
+        condition = F.col(price) < F.lit(bound)
+        band = F.when(condition, F.lit(label)) if band is None else band.when(condition, F.lit(label))
+    return band.when(F.col(price).isNotNull(), F.lit(TOP_PRICE_BAND))
+
+
+def price_bands(ev: DataFrame) -> DataFrame:
+    """Purchases and their summed price per (category, price band), NULL a value of either."""
+    bought = of_type(ev, PURCHASE).select("category_code", price_band().alias("price_band"), "price")
+    return bought.groupBy("category_code", "price_band").agg(
+        F.count(F.lit(1)).alias("purchases"), revenue("price").alias("revenue")
+    )
+
+
+PRICE_BANDS_SQL = """
+SELECT category_code,
+       CASE WHEN price < 10 THEN 'under 10' WHEN price < 100 THEN '10 to 100'
+            WHEN price < 1000 THEN '100 to 1000' WHEN price IS NOT NULL THEN '1000 and over' END AS price_band,
+       count(*) AS purchases, CAST(sum(price) AS DOUBLE) AS revenue
+FROM shop_events WHERE event_type = 'purchase' GROUP BY 1, 2
+"""

@@ -261,3 +261,30 @@ SELECT user_id, count(*) AS buying_sessions,
          / 86400000000.0 AS days_between
 FROM r GROUP BY 1 HAVING count(*) > 1
 """
+
+
+def brand_loyalty(ev: DataFrame) -> DataFrame:
+    """Per brand, its known buyers, those who bought it in more than one session, and
+    their share of the buyers.
+
+    Purchases with a brand and a user are reduced to one row per (brand, user) with its
+    number of distinct sessions, then counted per brand: two aggregations, each reduced
+    on the map side, so a hot brand costs one row per (brand, user) and task.
+    """
+    bought = ev.where(
+        (F.col("event_type") == F.lit(PURCHASE)) & F.col("brand").isNotNull() & F.col("user_id").isNotNull()
+    )
+    per_user = bought.groupBy("brand", "user_id").agg(F.count_distinct("user_session").alias("sessions"))
+    counts = per_user.groupBy("brand").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("sessions") > F.lit(1)).alias("repeat_buyers")
+    )
+    return counts.select("*", percentage("repeat_buyers", "buyers").alias("repeat_pct"))
+
+
+BRAND_LOYALTY_SQL = """
+SELECT brand, count(*) AS buyers, count(*) FILTER (WHERE s > 1) AS repeat_buyers,
+       count(*) FILTER (WHERE s > 1) / nullif(count(*), 0) * 100 AS repeat_pct
+FROM (SELECT brand, user_id, count(DISTINCT user_session) AS s FROM shop_events
+      WHERE event_type = 'purchase' AND brand IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2)
+GROUP BY 1
+"""

@@ -79,6 +79,8 @@ CASES = {
     "category_activity": (jobs.category_activity, quality.CATEGORY_ACTIVITY_SQL, False),
     "cart_abandonment": (jobs.cart_abandonment, journeys.CART_ABANDONMENT_SQL, False),
     "repeat_buyers": (jobs.repeat_buyers, journeys.REPEAT_BUYERS_SQL, False),
+    "price_bands": (jobs.price_bands, breakdowns.PRICE_BANDS_SQL, False),
+    "brand_loyalty": (jobs.brand_loyalty, journeys.BRAND_LOYALTY_SQL, False),
     "streaming_daily_revenue": (jobs.streaming_daily_revenue, running.RUNNING_DAILY_REVENUE_SQL, False),
 }
 
