@@ -20,7 +20,14 @@ from shoplens.plans import approximate, basics, breakdowns, journeys, monthly, q
 from shoplens.schema import PURCHASE
 from shoplens.sources.csv_files import read_report, write_report
 from shoplens.sources.lines import parse_event_lines, rejected_lines
-from shoplens.sources.tables import load_category_tree, load_event_lines, load_events, table_path
+from shoplens.sources.tables import (
+    append_events,
+    load_category_tree,
+    load_event_lines,
+    load_events,
+    quarantine_lines,
+    table_path,
+)
 from shoplens.sources.views import register_events
 from shoplens.sources.workspace import new_work_dir
 from shoplens.streaming import ingest as stream_ingest
@@ -262,8 +269,11 @@ def approx_top_purchased_products(spark: SparkSession, data_dir: str, n: int = 1
 
 
 def ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid delivered lines as typed events, with their source position."""
-    return parse_event_lines(load_event_lines(spark, data_dir), mode="strict")
+    """Valid delivered lines as typed events with their source position, appended to a
+    typed event table (a new one under the shared folder) and read back from it."""
+    events = parse_event_lines(load_event_lines(spark, data_dir), mode="strict")
+    table = append_events(events, new_work_dir(spark, "event_table"))
+    return spark.read.schema(events.schema).parquet(table)
 
 
 def parse_event_lines_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,8 +282,11 @@ def parse_event_lines_permissive(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def reject_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data lines the strict load drops, as delivered, with their source position."""
-    return rejected_lines(load_event_lines(spark, data_dir))
+    """The data lines the strict load drops, as delivered, with their source position,
+    written to a quarantine table (a new one under the shared folder) and read back."""
+    rejected = rejected_lines(load_event_lines(spark, data_dir))
+    table = quarantine_lines(rejected, new_work_dir(spark, "quarantine"))
+    return spark.read.schema(rejected.schema).parquet(table)
 
 
 def _monthly(name: str, spark: SparkSession, data_dir: str) -> DataFrame:

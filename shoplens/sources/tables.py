@@ -56,3 +56,19 @@ def load_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category lookup ``category_tree``."""
     return conform(spark.read.parquet(table_path(data_dir, "category_tree")), CATEGORY_TREE_SCHEMA)
+
+
+def append_events(events: DataFrame, table: str) -> str:
+    """Append typed events to the Parquet event table at ``table`` (made on first use).
+
+    Appending adds files and never touches existing ones; the table gets bloom filters
+    on session and user ids for later lookups.
+    """
+    events.write.mode("append").options(**EVENT_TABLE_OPTIONS).parquet(table)
+    return table
+
+
+def quarantine_lines(rejected: DataFrame, table: str) -> str:
+    """Append rejected delivered lines (with their source position) to ``table``."""
+    rejected.write.mode("append").parquet(table)
+    return table

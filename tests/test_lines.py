@@ -118,3 +118,20 @@ def test_delivered_prices(spark, data_root):
                 value = bf.read_price(fields[6])
                 want.append((fields[6], None if value is None else float(value)))
     assert got_prices == sorted(want, key=repr)
+
+
+def test_event_and_quarantine_tables_append(spark, data_root):
+    from shoplens.sources.tables import append_events, quarantine_lines
+
+    data_dir = f"{data_root}/sf0.001"
+    lines = spark.read.parquet(f"{data_dir}/event_lines.parquet")
+    table = os.path.join(tempfile.mkdtemp(prefix="shoplens-append-"), "events")
+    events = parse_event_lines(lines)
+    append_events(events, table)
+    append_events(events, table)
+    assert spark.read.parquet(table).count() == 2 * events.count()
+    quarantine = os.path.join(tempfile.mkdtemp(prefix="shoplens-quarantine-"), "lines")
+    quarantine_lines(rejected_lines(lines), quarantine)
+    assert sorted(map(tuple, spark.read.parquet(quarantine).collect())) == sorted(
+        map(tuple, jobs.reject_malformed_lines(spark, data_dir).collect())
+    )
