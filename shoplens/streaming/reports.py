@@ -93,7 +93,7 @@ def running_hourly_users(events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StreamingReport:
-    """A running report: its aggregation and its output folder name."""
+    """A running report: its name and the streaming aggregation that computes it."""
 
     name: str
     build: Callable[[DataFrame], DataFrame]
@@ -163,7 +163,9 @@ def run_hourly_activity(spark: SparkSession, source: str, state_dir: str, max_fi
     """Events and distinct known users per (UTC hour, event type), brought up to date.
 
     Two running aggregations share the source: event counts and de-duplicated users.
-    Their current results are joined on (hour, type); both are small.
+    Their current results are joined on (hour, type); both are small. Each query
+    catches up with the files present when it runs, so files landing between the two
+    runs are counted by the second only until the next run brings the first level.
     """
     events = run_report(spark, "hourly_events", source, f"{state_dir}/events", max_files_per_trigger)
     users = run_report(spark, "hourly_users", source, f"{state_dir}/users", max_files_per_trigger)
