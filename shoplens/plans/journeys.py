@@ -239,7 +239,9 @@ def repeat_buyers(ev: DataFrame) -> DataFrame:
     per_session = bought.groupBy("user_id", "user_session").agg(F.min("event_time").alias("first_at"))
     order = Window.partitionBy("user_id").orderBy(F.asc("first_at"), F.asc("user_session"))
     ranked = per_session.withColumn("k", F.row_number().over(order)).where(F.col("k") <= F.lit(2))
-    counts = per_session.groupBy("user_id").agg(F.count(F.lit(1)).alias("buying_sessions"))
+    # Counting first_at (never NULL) keeps both branches on the same per-session
+    # aggregate, so Spark computes and shuffles it once and reuses the exchange.
+    counts = per_session.groupBy("user_id").agg(F.count("first_at").alias("buying_sessions"))
     firsts = ranked.groupBy("user_id").agg(
         F.min(F.when(F.col("k") == 1, F.col("first_at"))).alias("first_purchase"),
         F.min(F.when(F.col("k") == 2, F.col("first_at"))).alias("second_session_purchase"),
