@@ -69,15 +69,16 @@ FROM shop_events WHERE user_id IS NOT NULL GROUP BY 1
 def purchasing_session_paths(ev: DataFrame) -> DataFrame:
     """For every session with a purchase, its user and its ordered path of events.
 
-    The purchasing sessions are found first and the events semi-joined to them; the
-    join and the aggregation share one hash partitioning on ``user_session``, so the
-    events are shuffled once and paths are built only for sessions that bought.
+    One scan and one shuffle by ``user_session``: a window over each session flags
+    whether it holds a purchase, and the aggregation that builds the paths reuses the
+    window's partitioning, so only sessions that bought get a path and no join or second
+    scan of the log is needed.
     """
     sessions = ev.where(F.col("user_session").isNotNull())
-    buying = sessions.where(F.col("event_type") == F.lit(PURCHASE)).select("user_session").distinct()
-    rows = sessions.join(buying, "user_session", "left_semi")
+    is_purchase = (F.col("event_type") == F.lit(PURCHASE)).cast("int")
+    flagged = sessions.withColumn("bought", F.max(is_purchase).over(Window.partitionBy("user_session")))
     step = F.struct("event_time", "event_type", "product_id")
-    return rows.groupBy("user_session").agg(
+    return flagged.where(F.col("bought") == F.lit(1)).groupBy("user_session").agg(
         F.min("user_id").alias("user_id"),
         F.array_sort(F.collect_list(step)).alias("path"),
     )

@@ -47,5 +47,6 @@ def test_lookup_is_broadcast_after_size_check(spark, data_dir):
 
 
 def test_session_paths_shuffle_events_once(spark, data_dir):
-    plan = plan_of(jobs.purchasing_session_paths(spark, data_dir))
-    assert "SortAggregate" in plan or "ObjectHashAggregate" in plan
+    plan = plan_of(jobs.purchasing_session_paths(spark, data_dir)).split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("FileScan parquet") == 1
