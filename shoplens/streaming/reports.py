@@ -163,12 +163,20 @@ def run_hourly_activity(spark: SparkSession, source: str, state_dir: str, max_fi
     """Events and distinct known users per (UTC hour, event type), brought up to date.
 
     Two running aggregations share the source: event counts and de-duplicated users.
-    Their current results are joined on (hour, type); both are small. Each query
-    catches up with the files present when it runs, so files landing between the two
-    runs are counted by the second only until the next run brings the first level.
+    Both queries are started together, so each fixes the same set of arrived files as
+    its end point, and run side by side; their current results, both small, are then
+    joined on (hour, type).
     """
-    events = run_report(spark, "hourly_events", source, f"{state_dir}/events", max_files_per_trigger)
-    users = run_report(spark, "hourly_users", source, f"{state_dir}/users", max_files_per_trigger)
+    started = []
+    for name, folder in (("hourly_events", "events"), ("hourly_users", "users")):
+        query, result = start_report(
+            spark, RUNNING_REPORTS[name], source, f"{state_dir}/{folder}/checkpoint", f"{state_dir}/{folder}/output",
+            max_files_per_trigger=max_files_per_trigger,
+        )
+        started.append((query, result, f"{state_dir}/{folder}/output"))
+    for query, _, _ in started:
+        query.awaitTermination()
+    events, users = (read_latest(spark, output, result.schema) for _, result, output in started)
     joined = events.join(users, ["window_start", "event_type"], "left")
     return joined.select(
         "window_start",
