@@ -233,6 +233,10 @@ def brand_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.brand_loyalty(load_events(spark, data_dir))
 
 
+def automated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.automated_sessions(load_events(spark, data_dir))
+
+
 def category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.category_activity(load_events(spark, data_dir), load_category_tree(spark, data_dir))
 

@@ -291,3 +291,40 @@ FROM (SELECT brand, user_id, count(DISTINCT user_session) AS s FROM shop_events
       WHERE event_type = 'purchase' AND brand IS NOT NULL AND user_id IS NOT NULL GROUP BY 1, 2)
 GROUP BY 1
 """
+
+
+def automated_sessions(ev: DataFrame, min_events: int = 100, min_events_per_minute: float = 20.0, min_events_for_rate: int = 10) -> DataFrame:
+    """Sessions whose volume or pace marks them as automated rather than a shopper.
+
+    Per non-NULL session: its smallest user id, events, first and last event, and events
+    per minute over its span (a span under a minute counts as one minute). A session is
+    kept when it has at least ``min_events`` events (by_volume), or at least
+    ``min_events_for_rate`` events at ``min_events_per_minute`` or more (by_rate). One
+    aggregation keyed by session; reports can leave these sessions out with an anti-join.
+    """
+    per_session = ev.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(
+        F.min("user_id").alias("user_id"),
+        F.count(F.lit(1)).alias("events"),
+        F.min("event_time").alias("first_event"),
+        F.max("event_time").alias("last_event"),
+    )
+    span = (F.unix_micros(utc_instant("last_event")) - F.unix_micros(utc_instant("first_event"))) / F.lit(1_000_000.0)
+    rate = F.col("events") * F.lit(60.0) / F.greatest(span, F.lit(60.0))
+    flagged = per_session.select("*", rate.alias("events_per_minute")).select(
+        "*",
+        (F.col("events") >= F.lit(min_events)).alias("by_volume"),
+        ((F.col("events") >= F.lit(min_events_for_rate)) & (F.col("events_per_minute") >= F.lit(min_events_per_minute))).alias("by_rate"),
+    )
+    return flagged.where(F.col("by_volume") | F.col("by_rate"))
+
+
+AUTOMATED_SESSIONS_SQL = """
+SELECT * FROM (
+  SELECT *, events >= 100 AS by_volume, events >= 10 AND events_per_minute >= 20.0 AS by_rate
+  FROM (SELECT *, events * 60.0 / greatest((epoch_us(last_event) - epoch_us(first_event)) / 1000000.0, 60.0)
+                  AS events_per_minute
+        FROM (SELECT user_session, min(user_id) AS user_id, count(*) AS events,
+                     min(event_time) AS first_event, max(event_time) AS last_event
+              FROM shop_events WHERE user_session IS NOT NULL GROUP BY 1)))
+WHERE by_volume OR by_rate
+"""
