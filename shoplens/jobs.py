@@ -237,6 +237,10 @@ def automated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.automated_sessions(load_events(spark, data_dir))
 
 
+def shopper_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.shopper_conversion_rates(load_events(spark, data_dir))
+
+
 def category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.category_activity(load_events(spark, data_dir), load_category_tree(spark, data_dir))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import percentage, revenue, rounded_ratio, utc_instant
 from shoplens.operators.aggregates import distinct_counts, type_counts
+from shoplens.plans.reports import conversion_rates
 from shoplens.schema import CART, PURCHASE, VIEW
 
 
@@ -328,3 +329,30 @@ SELECT * FROM (
               FROM shop_events WHERE user_session IS NOT NULL GROUP BY 1)))
 WHERE by_volume OR by_rate
 """
+
+
+def without_automated_sessions(ev: DataFrame, **thresholds: float) -> DataFrame:
+    """The events minus those of automated sessions; events without a session stay.
+
+    An anti-join on the session id, whose right side is one row per automated session.
+    """
+    automated = automated_sessions(ev, **thresholds).select("user_session")
+    return ev.join(automated, "user_session", "left_anti")
+
+
+def shopper_conversion_rates(ev: DataFrame, **thresholds: float) -> DataFrame:
+    """The three conversion percentages of event totals, automated sessions left out."""
+    return conversion_rates(without_automated_sessions(ev, **thresholds))
+
+
+SHOPPER_CONVERSION_RATES_SQL = f"""
+WITH automated AS (SELECT user_session FROM ({AUTOMATED_SESSIONS_SQL})),
+     shoppers AS (SELECT * FROM shop_events
+                  WHERE user_session IS NULL OR user_session NOT IN (SELECT user_session FROM automated))
+SELECT p / nullif(v, 0) * 100 AS view_to_purchase_pct,
+       c / nullif(v, 0) * 100 AS view_to_cart_pct,
+       p / nullif(c, 0) * 100 AS cart_to_purchase_pct
+FROM (SELECT count(*) FILTER (WHERE event_type = 'view') AS v,
+             count(*) FILTER (WHERE event_type = 'cart') AS c,
+             count(*) FILTER (WHERE event_type = 'purchase') AS p FROM shoppers)
+"""

@@ -82,6 +82,7 @@ CASES = {
     "price_bands": (jobs.price_bands, breakdowns.PRICE_BANDS_SQL, False),
     "brand_loyalty": (jobs.brand_loyalty, journeys.BRAND_LOYALTY_SQL, False),
     "automated_sessions": (jobs.automated_sessions, journeys.AUTOMATED_SESSIONS_SQL, False),
+    "shopper_conversion_rates": (jobs.shopper_conversion_rates, journeys.SHOPPER_CONVERSION_RATES_SQL, False),
     "streaming_daily_revenue": (jobs.streaming_daily_revenue, running.RUNNING_DAILY_REVENUE_SQL, False),
 }
 
