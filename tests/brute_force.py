@@ -62,11 +62,9 @@ def parse(line: str, mode: str):
         reader = READERS.get(name)
         value = reader(text) if reader else text
         if mode != "permissive" and text is not None and value is None:
-            if name == "category_id" and mode == "report":
-                pass
-            elif name == "price" and mode == "report" and DEC_RE.fullmatch(text):
-                pass
-            else:
+            # The report rule ignores the category id and takes any decimal as a price.
+            tolerated = mode == "report" and (name == "category_id" or (name == "price" and DEC_RE.fullmatch(text)))
+            if not tolerated:
                 return None
         if name == "event_time" and value is None and mode != "permissive":
             return None
