@@ -241,6 +241,10 @@ def shopper_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.shopper_conversion_rates(load_events(spark, data_dir))
 
 
+def shopper_top_purchased_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return journeys.shopper_top_purchased_products(load_events(spark, data_dir), n)
+
+
 def category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.category_activity(load_events(spark, data_dir), load_category_tree(spark, data_dir))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import percentage, revenue, rounded_ratio, utc_instant
 from shoplens.operators.aggregates import distinct_counts, type_counts
-from shoplens.plans.reports import conversion_rates
+from shoplens.plans.reports import conversion_rates, top_purchased_products
 from shoplens.schema import CART, PURCHASE, VIEW
 
 
@@ -356,3 +356,18 @@ FROM (SELECT count(*) FILTER (WHERE event_type = 'view') AS v,
              count(*) FILTER (WHERE event_type = 'cart') AS c,
              count(*) FILTER (WHERE event_type = 'purchase') AS p FROM shoppers)
 """
+
+
+def shopper_top_purchased_products(ev: DataFrame, n: int = 10, **thresholds: float) -> DataFrame:
+    """The n most purchased products, automated sessions left out."""
+    return top_purchased_products(without_automated_sessions(ev, **thresholds), n)
+
+
+SHOPPER_TOP_PURCHASED_PRODUCTS_SQL = f"""
+WITH automated AS (SELECT user_session FROM ({AUTOMATED_SESSIONS_SQL}))
+SELECT product_id, count(product_id) AS purchase_count
+FROM shop_events
+WHERE event_type = 'purchase'
+  AND (user_session IS NULL OR user_session NOT IN (SELECT user_session FROM automated))
+GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 10
+"""

@@ -83,6 +83,9 @@ CASES = {
     "brand_loyalty": (jobs.brand_loyalty, journeys.BRAND_LOYALTY_SQL, False),
     "automated_sessions": (jobs.automated_sessions, journeys.AUTOMATED_SESSIONS_SQL, False),
     "shopper_conversion_rates": (jobs.shopper_conversion_rates, journeys.SHOPPER_CONVERSION_RATES_SQL, False),
+    "shopper_top_purchased_products": (
+        jobs.shopper_top_purchased_products, journeys.SHOPPER_TOP_PURCHASED_PRODUCTS_SQL, True
+    ),
     "streaming_daily_revenue": (jobs.streaming_daily_revenue, running.RUNNING_DAILY_REVENUE_SQL, False),
 }
 
