@@ -70,3 +70,13 @@ def test_session_summaries_cover_all_session_rows(ev):
 def test_user_journey_holds_every_row_of_the_user(ev):
     user = reports.top_customers(ev, 1).first().user_id
     assert reports.user_journey(ev, user).count() == ev.where(F.col("user_id") == user).count()
+
+
+def test_automated_session_thresholds(ev):
+    sessions = ev.where(F.col("user_session").isNotNull()).select("user_session").distinct().count()
+    assert journeys.automated_sessions(ev, min_events=1).count() == sessions
+    flagged = journeys.automated_sessions(ev)
+    assert flagged.where(~(F.col("by_volume") | F.col("by_rate"))).count() == 0
+    kept = journeys.without_automated_sessions(ev)
+    removed = ev.join(flagged.select("user_session"), "user_session", "left_semi").count()
+    assert kept.count() + removed == ev.count()

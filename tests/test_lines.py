@@ -105,6 +105,7 @@ def test_read_events_from_files(spark):
     assert strict.select("brand").count() == 11
     assert lenient.count() == 16
     assert lenient.select("user_id").count() == 16
+    assert read_events(spark, folder, mode="report").count() == 11
 
 
 def test_delivered_prices(spark, data_root):
