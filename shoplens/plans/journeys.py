@@ -336,8 +336,8 @@ def without_automated_sessions(ev: DataFrame, **thresholds: float) -> DataFrame:
 
     An anti-join on the session id, whose right side is one row per automated session.
     """
-    automated = automated_sessions(ev, **thresholds).select("user_session")
-    return ev.join(automated, "user_session", "left_anti")
+    automated = automated_sessions(ev, **thresholds).select(F.col("user_session").alias("automated_session"))
+    return ev.join(automated, ev["user_session"] == automated["automated_session"], "left_anti")
 
 
 def shopper_conversion_rates(ev: DataFrame, **thresholds: float) -> DataFrame:
