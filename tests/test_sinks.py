@@ -67,3 +67,16 @@ def test_monthly_suite_writes_every_report(spark, data_root):
         else:
             assert row.path is None
     assert listing["conversion_rates"].rows == 1
+    from shoplens import jobs
+    from shoplens.sources.csv_files import read_report
+
+    standalone = {
+        "top_purchased_brands": jobs.top_purchased_brands_report,
+        "purchases_by_date": jobs.purchases_by_date_report,
+        "smartphone_brand_views": jobs.smartphone_brand_views_report,
+    }
+    for name, job in standalone.items():
+        expected = job(spark, f"{data_root}/sf0.001")
+        written = read_report(spark, f"{folder}/{name}", expected.schema)
+        assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+        assert listing[name].rows == expected.count()
