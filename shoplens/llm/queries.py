@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import exact_copies, repeated_passages, token_files, url_filter
+from shoplens.llm import exact_copies, near_copies, repeated_passages, token_files, url_filter
 from shoplens.sources.workspace import new_work_dir
 
 TOKEN_FILE_VOCABULARY = "byte_bpe_50k.json"
@@ -43,3 +43,8 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's address is allowed."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 per cent of their three-word shingles."""
+    return near_copies.near_copies(_table(spark, data_dir, "documents"), width=3, percent=85)

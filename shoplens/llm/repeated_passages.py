@@ -56,10 +56,11 @@ class _Group:
         self.window, self.block, self.buckets = window, window // 2, buckets
         self.words = word_hashes(self.docs["text"])
         self.ids = self.docs["doc_id"].to_numpy(np.int64)
+        self.probes, self.anchors, self._is_anchor, self._place = self._find_probes()
 
-    def probes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct hashes of rolling half-windows in order, whether each is an anchor here,
-        how many anchors here equal it, and the place of every probe among them."""
+    def _find_probes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct hashes of rolling half-windows in order, how many anchors here equal each,
+        whether each half-window is an anchor, and its place among the distinct ones."""
         rolling = [window_hashes(words, self.block) for words in self.words]
         is_anchor = np.concatenate(
             [np.arange(len(probes)) % self.block == 0 for probes in rolling] or [np.empty(0, bool)]
@@ -75,13 +76,13 @@ class _Group:
         return ranked[new], anchors, is_anchor, place
 
     def requests(self, grp: int) -> Iterator[tuple]:
-        hashes, anchors, _, _ = self.probes()
-        short = (hashes >> np.uint64(8)).astype(np.uint32) & ~_ANCHOR | (anchors > 0)
-        for bucket, (a, b) in enumerate(zip(*_by_bucket(hashes, self.buckets), strict=True)):
+        short = (self.probes >> np.uint64(8)).astype(np.uint32) & ~_ANCHOR | (self.anchors > 0)
+        for bucket, (a, b) in enumerate(zip(*_by_bucket(self.probes, self.buckets), strict=True)):
             if b > a:
                 yield grp, bucket, short[a:b].astype("<u4").tobytes(), None
 
-    def _bits(self, replies: pd.DataFrame, hashes: np.ndarray) -> np.ndarray:
+    def answers(self, replies: pd.DataFrame, hashes: np.ndarray) -> np.ndarray:
+        """What the buckets replied to each of the hashes that were sent."""
         found = np.zeros(len(hashes), bool)
         starts, ends = _by_bucket(hashes, self.buckets)
         for bucket, bits in zip(replies["bucket"], replies["bits"], strict=True):
@@ -89,10 +90,9 @@ class _Group:
             found[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
         return found
 
-    def candidates(self, replies: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _candidates(self, foreign: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hashes of the windows around hits, with their documents' rows and first words."""
-        hashes, anchors, is_anchor, place = self.probes()
-        hit = self._bits(replies, hashes)[place] | (anchors[place] > is_anchor)
+        hit = foreign[self._place] | (self.anchors[self._place] > self._is_anchor)
         found, rows, starts = [], [], []
         seen = 0
         for row, words in enumerate(self.words):
@@ -109,10 +109,13 @@ class _Group:
             return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
         return np.concatenate(found), np.concatenate(rows), np.concatenate(starts)
 
-    def windows(self, replies: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    def windows(self, foreign: np.ndarray) -> tuple[np.ndarray, ...]:
         """Distinct candidate hashes in order, the first row of each, and every candidate's
-        row, first word, place among the distinct and whether it comes first here."""
-        values, rows, starts = self.candidates(replies)
+        row, first word, place among the distinct and whether it comes first here.
+
+        ``foreign`` says for each distinct probe whether another group has its anchor.
+        """
+        values, rows, starts = self._candidates(foreign)
         order = np.argsort(values, kind="stable")
         ranked = values[order]
         new = np.ones(len(ranked), bool)
@@ -186,7 +189,7 @@ def remove_repeated_passages(
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    groups = max(4 * partitions, size // GROUP_BYTES)
+    groups = max(2 * partitions, size // GROUP_BYTES)
     buckets = partitions
     doc_id = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
     texts = docs.select(
@@ -201,26 +204,27 @@ def remove_repeated_passages(
 
     def ask_windows(key: tuple, rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         group = _Group(rows, window, buckets)
-        hashes, first_rows, *_ = group.windows(replies)
+        foreign = group.answers(replies, group.probes)
+        hashes, first_rows, *_ = group.windows(foreign)
         firsts = group.ids[first_rows].astype("<i8")
         sent = [
             (int(key[0]), bucket, hashes[a:b].astype("<u8").tobytes(), firsts[a:b].tobytes())
             for bucket, (a, b) in enumerate(zip(*_by_bucket(hashes, buckets), strict=True))
             if b > a
         ]
-        # The replies travel on, so that the last pass finds the same candidates again.
-        kept = [(int(key[0]), -1 - b, bits, None) for b, bits in zip(replies["bucket"], replies["bits"])]
-        return pd.DataFrame(sent + kept, columns=["grp", "bucket", "hashes", "firsts"])
+        # The hits travel on, so that the last pass finds the same candidates again.
+        sent.append((int(key[0]), -1, np.packbits(foreign).tobytes(), None))
+        return pd.DataFrame(sent, columns=["grp", "bucket", "hashes", "firsts"])
 
     def decide_windows(rows: pd.DataFrame) -> list[bytes]:
         return list(rows["hashes"]) if rows["bucket"].iloc[0] < 0 else _earlier_windows(rows)
 
     def remove(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         group = _Group(rows, window, buckets)
-        hits = replies[replies["bucket"] < 0]
-        hits = hits.assign(bucket=-1 - hits["bucket"])
-        hashes, _, doc_rows, starts, place, first = group.windows(hits)
-        earlier = group._bits(replies[replies["bucket"] >= 0], hashes)
+        hits = replies.loc[replies["bucket"] < 0, "bits"].iloc[0]
+        foreign = np.unpackbits(np.frombuffer(hits, np.uint8), count=len(group.probes)).astype(bool)
+        hashes, _, doc_rows, starts, place, first = group.windows(foreign)
+        earlier = group.answers(replies[replies["bucket"] >= 0], hashes)
         repeated = earlier[place] | ~first
         removed: list[np.ndarray | None] = [None] * len(group.docs)
         order = np.argsort(doc_rows[repeated], kind="stable")
