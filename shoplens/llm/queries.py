@@ -4,9 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-
-from shoplens.llm import exact_copies, near_copies, repeated_passages, token_files, url_filter
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoplens.llm import (
+    exact_copies,
+    language,
+    near_copies,
+    repeated_passages,
+    token_files,
+    toxicity,
+    url_filter,
+)
 from shoplens.sources.workspace import new_work_dir
 
 TOKEN_FILE_VOCABULARY = "byte_bpe_50k.json"
@@ -48,3 +57,31 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 per cent of their three-word shingles."""
     return near_copies.near_copies(_table(spark, data_dir, "documents"), width=3, percent=85)
+
+
+def _fold(folds: int) -> Column:
+    """A fixed part of the documents, by their ids, that models can be tested on."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(0)) % folds
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic; a third of the labels is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").where(_fold(3) != 1)
+    model = toxicity.learn_toxicity(docs, labels)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        (_fold(3) == 1).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "passages",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document; a quarter of the documents is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    model = language.learn_languages(docs.where(_fold(4) != 2))
+    return language.identify_languages(docs, model).select(
+        "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score"
+    )

@@ -7,6 +7,7 @@ feed and carriage return. Hashes are the same on every machine and in every run.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -15,8 +16,10 @@ SEPARATOR = re.compile(rb"[ \t-\r]")
 #: Bytes of text hashed at a time; bounds memory however long a text is.
 BLOCK_BYTES = 1 << 20
 
-_IS_SEPARATOR = np.zeros(256, bool)
-_IS_SEPARATOR[[32, *range(9, 14)]] = True
+_SPACES = np.zeros(256, bool)
+_SPACES[[32, *range(9, 14)]] = True
+_PUNCTUATION = _SPACES.copy()
+_PUNCTUATION[list(string.punctuation.encode())] = True
 _BASE = 0x9E3779B97F4A7C13
 
 
@@ -61,11 +64,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def _hash_block(block: bytes, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(block: bytes, fold_case: bool, bare: bool) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of a block, and the byte position at which each begins."""
     raw = np.frombuffer(b" " + block + b" ", np.uint8)
     _POWERS.cover(len(raw) + 1)
-    edges = np.flatnonzero(np.diff(_IS_SEPARATOR[raw])) + 1
+    edges = np.flatnonzero(np.diff((_PUNCTUATION if bare else _SPACES)[raw])) + 1
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTES[fold_case][raw] * _POWERS.up[: len(raw)], out=sums[1:])
@@ -82,10 +85,13 @@ def _pieces(text: bytes) -> Iterator[bytes]:
         start = end
 
 
-def word_hashes(texts: Iterable[str | None], fold_case: bool = False) -> list[np.ndarray]:
+def word_hashes(
+    texts: Iterable[str | None], fold_case: bool = False, bare: bool = False
+) -> list[np.ndarray]:
     """One array of word hashes per text; null and blank texts give empty arrays.
 
-    With ``fold_case``, words that differ only in the case of A-Z hash alike.
+    With ``fold_case``, words that differ only in the case of A-Z hash alike. With ``bare``,
+    ASCII punctuation separates words as white space does.
     """
     found: list[np.ndarray] = []
     waiting: list[bytes] = []
@@ -94,7 +100,7 @@ def word_hashes(texts: Iterable[str | None], fold_case: bool = False) -> list[np
     def flush() -> None:
         nonlocal size
         if waiting:
-            hashes, starts = _hash_block(b" ".join(waiting), fold_case)
+            hashes, starts = _hash_block(b" ".join(waiting), fold_case, bare)
             ends = np.cumsum([len(text) + 1 for text in waiting])
             found.extend(np.split(hashes, np.searchsorted(starts, ends[:-1])))
             waiting.clear()
@@ -105,7 +111,7 @@ def word_hashes(texts: Iterable[str | None], fold_case: bool = False) -> list[np
         if size + len(data) > BLOCK_BYTES:
             flush()
         if len(data) > BLOCK_BYTES:
-            parts = [_hash_block(piece, fold_case)[0] for piece in _pieces(data)]
+            parts = [_hash_block(piece, fold_case, bare)[0] for piece in _pieces(data)]
             found.append(np.concatenate(parts))
         else:
             waiting.append(data)
