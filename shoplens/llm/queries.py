@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
+    byte_pairs,
     exact_copies,
     language,
+    mixing,
     near_copies,
+    neighbours,
     repeated_passages,
     token_files,
     toxicity,
@@ -20,13 +23,19 @@ from shoplens.sources.workspace import new_work_dir
 
 TOKEN_FILE_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_FILE_END_ID = 2
+BYTE_PAIR_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
+
+#: Wanted shares of tokens in documents labelled good (1) and poor (0).
+QUALITY_WEIGHTS = {"1": 0.95, "0": 0.05}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -40,7 +49,7 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as a token file, then say where each document lies in it."""
     path = new_work_dir(spark, "token-file")
     docs = _table(spark, data_dir, "documents")
-    token_files.write_token_file(docs, path, _tokenizer(TOKEN_FILE_VOCABULARY), TOKEN_FILE_END_ID)
+    token_files.write_token_file(docs, path, tokenizer_path(TOKEN_FILE_VOCABULARY), TOKEN_FILE_END_ID)
     return token_files.token_file_documents(spark, path)
 
 
@@ -85,3 +94,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(docs, model).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score"
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's tokens and of the text decoded from them."""
+    ranks = tokenizer_path(BYTE_PAIR_VOCABULARY)
+    encoded = byte_pairs.encode_texts(_table(spark, data_dir, "documents"), ranks)
+    return byte_pairs.decode_texts(encoded, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document to take for a corpus with few tokens of poor quality."""
+    docs = _table(spark, data_dir, "documents")
+    model = mixing.learn_domains(docs, _table(spark, data_dir, "labels"), "quality")
+    rates = mixing.mixing_rates(docs, model, QUALITY_WEIGHTS)
+    return rates.withColumn("copies", mixing.take_copies(rates))

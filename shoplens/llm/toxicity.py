@@ -5,8 +5,9 @@ document than in another, with a Dirichlet prior taken from both together, which
 words near zero. A scan in linear time then finds all maximal-scoring segments of a text.
 
 Segments of such scores follow an extreme-value law: in a harmless text of n words,
-K n exp(-S) segments of score S or more are expected by chance. K is fitted on the harmless
-training documents. A text's significant passages together give its probability of being toxic.
+K n exp(-S) segments of score S or more are expected by chance. The evidence against a text is
+how far its segments exceed that. K, and the probability that belongs to each evidence, are
+fitted on a quarter of the training documents, from which no word scores were learned.
 
 Defined cases: null, empty and unknown texts score as low as the share of toxic labels allows;
 without both kinds of label nothing scores above zero. Documents whose id has several labels
@@ -16,7 +17,8 @@ count as toxic if any says so; repeated documents get equal rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -29,10 +31,10 @@ from shoplens.llm.words import word_hashes
 TRAINING_DOCUMENTS = 50_000
 #: The most words a model holds, those with the clearest log-odds first.
 MODEL_WORDS = 50_000
-#: Standard errors by which a word's log-odds must differ from zero.
-CLEAR = 3.0
 #: Log-odds below which a word says too little about a text to count, however common it is.
-TELLING = 1.5
+TELLING = 3.0
+#: Words that may seem telling by chance alone; more words seen call for clearer log-odds.
+CHANCE_WORDS = 10
 #: The prior counts for this share of the words it was taken from.
 PRIOR_WEIGHT = 0.1
 #: Chance hits expected in a harmless text below which a passage is reported.
@@ -47,7 +49,8 @@ class ToxicityModel:
     scores: np.ndarray = field(default_factory=lambda: np.empty(0))
     gap: float = 0.0
     k: float = 1.0
-    toxic_share: float = 0.0
+    slope: float = 0.0
+    offset: float = -np.inf
 
     def segments(self, words: np.ndarray) -> list[tuple[int, int, float]]:
         """All maximal-scoring segments of a text: first word, last word, score."""
@@ -82,21 +85,23 @@ class ToxicityModel:
             found.append((first, at, left, right))
         return [(first, last, right - left) for first, last, left, right in found]
 
+    def evidence(self, segments: list[tuple[int, int, float]], length: int) -> float:
+        """By how much the segments of a text of ``length`` words exceed what chance explains."""
+        chance = np.log(self.k * max(1, length))
+        above = sorted((score - chance for *_, score in segments), reverse=True)
+        return float(above[0] + sum(x for x in above[1:] if x > 0)) if above else -max(0.0, chance)
+
     def judge(self, words: np.ndarray) -> tuple[float, list[dict]]:
         """Probability that a text is toxic, and its significant passages."""
-        if not self.toxic_share:
-            return 0.0, []
         segments = self.segments(words)
-        chance = np.log(self.k * max(1, len(words)))
-        above = sorted((score - chance for _, _, score in segments), reverse=True)
-        evidence = above[0] + sum(x for x in above[1:] if x > 0) if above else -max(0.0, chance)
-        odds = np.log(self.toxic_share / (1 - self.toxic_share)) + evidence
+        odds = self.offset + self.slope * self.evidence(segments, len(words))
+        needed = np.log(self.k * max(1, len(words)) / SIGNIFICANT)
         passages = [
             {"first_word": first, "last_word": last, "score": score}
             for first, last, score in segments
-            if score - chance >= -np.log(SIGNIFICANT)
+            if score >= needed
         ]
-        return float(1 / (1 + np.exp(-np.clip(odds, -500, 500)))), passages
+        return float(1 / (1 + np.exp(-np.clip(odds, -700, 700)))) if odds > -700 else 0.0, passages
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
@@ -132,13 +137,14 @@ def learn_toxicity(
     marks = marks.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     marks = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    texts = texts.join(F.broadcast(marks), "doc_id").select("text", "toxic")
+    part = F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(4))
+    texts = texts.join(F.broadcast(marks), "doc_id").select("text", "toxic", part.alias("part"))
 
-    counts = _word_counts(texts)
-    totals = F.struct(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    toxic_words, other_words = counts.select(totals.alias("all")).first()["all"]
+    counts = _word_counts(texts.where("part > 0"))
+    toxic_words, other_words, vocabulary = counts.agg(F.sum("toxic"), F.sum("other"), F.count("*")).first()
     if not toxic_words or not other_words:
         return ToxicityModel()
+    surprise = NormalDist().inv_cdf(1 - min(0.01, CHANCE_WORDS / vocabulary))
     words = toxic_words + other_words
     prior = PRIOR_WEIGHT * (F.col("toxic") + F.col("other"))
     prior_words = PRIOR_WEIGHT * words
@@ -149,7 +155,7 @@ def learn_toxicity(
     score = log_odds("toxic", toxic_words) - log_odds("other", other_words)
     error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("other") + prior))
     scored = counts.select("word", score.alias("score"), (score / error).alias("z"), "toxic")
-    clear = scored.where((F.abs("z") >= CLEAR) & (F.abs("score") >= TELLING)).orderBy(F.abs("z").desc(), "word").limit(MODEL_WORDS).collect()
+    clear = scored.where((F.abs("z") >= surprise) & (F.abs("score") >= TELLING)).orderBy(F.abs("z").desc(), "word").limit(MODEL_WORDS).collect()
     hashes = np.array([row.word for row in clear], np.int64).view(np.uint64)
     order = np.argsort(hashes)
     telling = sum(row.toxic for row in clear if row.score > 0) / toxic_words
@@ -158,25 +164,39 @@ def learn_toxicity(
         np.array([row.score for row in clear])[order],
         gap=float(np.log1p(-min(0.5, max(telling, 1e-4)))),
     )
-    return _calibrated(model, texts)
+    return _calibrated(model, texts.where("part = 0"))
 
 
 def _calibrated(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
-    """Fit K on the harmless training texts, whose best segments arose by chance."""
+    """Fit K and the odds of each evidence on texts of which the model knows nothing."""
 
-    def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            chances = []
-            for words in word_hashes(batch["text"], fold_case=True, bare=True):
-                best = max((score for *_, score in model.segments(words)), default=0.0)
-                chances.append(len(words) * np.exp(-best))
-            yield pd.DataFrame({"toxic": batch["toxic"], "chance": chances})
-
-    fits = texts.mapInPandas(expect, "toxic int, chance double").groupBy("toxic")
-    rows = {row.toxic: row for row in fits.agg(F.count("*").alias("texts"), F.sum("chance").alias("chance")).collect()}
-    k = rows[0].texts / max(rows[0].chance, 1.0)
-    share = rows[1].texts / (rows[0].texts + rows[1].texts)
-    return ToxicityModel(model.words, model.scores, model.gap, k, share)
+            words = word_hashes(batch["text"], fold_case=True, bare=True)
+            scores = [[score for *_, score in model.segments(w)] for w in words]
+            yield pd.DataFrame({"toxic": batch["toxic"], "length": [len(w) for w in words], "scores": scores})
+
+    rows = texts.mapInPandas(scan, "toxic int, length int, scores array<double>").collect()
+    harmless = [row for row in rows if not row.toxic]
+    chance = sum(row.length * np.exp(-max(row.scores, default=0.0)) for row in harmless)
+    model = replace(model, k=max(1, len(harmless)) / max(1.0, chance))
+    evidence = np.array([model.evidence([(0, 0, s) for s in row.scores], row.length) for row in rows])
+    toxic = np.array([row.toxic for row in rows], float)
+    slope, offset = _odds(evidence, toxic)
+    return replace(model, slope=slope, offset=offset)
+
+
+def _odds(evidence: np.ndarray, toxic: np.ndarray, penalty: float = 0.01) -> tuple[float, float]:
+    """Slope and offset of the log-odds of being toxic, by Newton's method."""
+    known = np.stack([np.append(evidence, [-3.0, 9.0]), np.ones(len(evidence) + 2)], axis=1)
+    toxic = np.append(toxic, [0.0, 1.0])  # one sure case of each kind, for small samples
+    line = np.zeros(2)
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-np.clip(known @ line, -30, 30)))
+        bend = (known * (chance * (1 - chance))[:, None]).T @ known + penalty * np.eye(2)
+        step = np.linalg.solve(bend, known.T @ (toxic - chance) - penalty * line)
+        line += np.clip(step, -1, 1)
+    return max(0.0, float(line[0])), float(line[1])
 
 
 def score_toxicity(
