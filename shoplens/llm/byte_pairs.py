@@ -18,8 +18,10 @@ import base64
 import heapq
 import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,7 +32,9 @@ from pyspark.sql import functions as F
 BATCH_CHARACTERS = 1 << 20
 STRETCH = 64
 #: Different pieces whose tokens a Python worker remembers.
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 700_000
+#: Bytes up to which a piece is merged by looking through all its pairs.
+SHORT_PIECE = 64
 
 # Classes of characters. WAITING is a space that belongs to the word after it, LAST another
 # white space before a word, BREAK the gap between two texts. SHORT and LONG are apostrophes
@@ -149,6 +153,25 @@ class BytePairs:
         """Join neighbouring parts, those of the lowest rank first, until none is known."""
         if piece in self._ranks:
             return [self._ranks[piece]]
+        return self._merge_short(piece) if len(piece) <= SHORT_PIECE else self._merge_long(piece)
+
+    def _merge_short(self, piece: bytes) -> list[int]:
+        """All pairs looked through for each join, which is fastest where there are few."""
+        rank, never = self._ranks.get, len(self.lengths)
+        parts = [piece[i : i + 1] for i in range(len(piece))]
+        pairs = [rank(a + b, never) for a, b in pairwise(parts)]
+        while pairs and (lowest := min(pairs)) < never:
+            i = pairs.index(lowest)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i:
+                pairs[i - 1] = rank(parts[i - 1] + parts[i], never)
+            if i < len(pairs):
+                pairs[i] = rank(parts[i] + parts[i + 1], never)
+        return [self._ranks[part] for part in parts]
+
+    def _merge_long(self, piece: bytes) -> list[int]:
+        """Pairs kept in a heap, so that time hardly grows faster than the piece."""
         ends = list(range(1, len(piece) + 1))  # where the part that begins here ends; 0: joined away
         before = list(range(-1, len(piece) - 1))
         waiting: list[tuple[int, int, int]] = []
@@ -183,7 +206,7 @@ class BytePairs:
             for place, piece in enumerate(pieces):
                 if found[place] is None:
                     if piece not in known:
-                        known[piece] = np.array(self.merge(piece.encode()), np.int32).tobytes()
+                        known[piece] = array("i", self.merge(piece.encode())).tobytes()
                     found[place] = known[piece]
         return np.frombuffer(b"".join(found), np.int32)
 
