@@ -49,14 +49,14 @@ def hour_start(time: ColumnOrName) -> Column:
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
-def price_to_number(text: ColumnOrName) -> Column:
-    """Price text to ``decimal(18,2)``, extra places rounded half up.
+def price_to_number(text: ColumnOrName, price_type: str = "decimal(18,2)") -> Column:
+    """Price text to ``price_type``, places beyond it rounded half up.
 
     NULL when the text is not a plain decimal number (``free``, ``N/A``, ``1,299.00``,
     blanks) or does not fit.
     """
     c = _col(text)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("decimal(18,2)"))
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(price_type))
 
 
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:

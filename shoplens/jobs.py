@@ -114,7 +114,7 @@ def session_path(spark: SparkSession, data_dir: str, session: str | None = None)
     ev = load_events(spark, data_dir)
     if session is None:
         session = busiest_purchase_session(ev)
-    return reports.session_path(ev, session if session is not None else "")
+    return reports.session_path(ev if session is not None else ev.where(F.lit(False)), session or "")
 
 
 def user_journey(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
@@ -122,7 +122,7 @@ def user_journey(spark: SparkSession, data_dir: str, user_id: int | None = None)
     ev = load_events(spark, data_dir)
     if user_id is None:
         user_id = top_customer(ev)
-    return reports.user_journey(ev, user_id if user_id is not None else -1)
+    return reports.user_journey(ev if user_id is not None else ev.where(F.lit(False)), user_id or 0)
 
 
 
@@ -379,19 +379,21 @@ def smartphone_brand_views_report(spark: SparkSession, data_dir: str) -> DataFra
 
 def purchase_path_report(spark: SparkSession, data_dir: str, session: str | None = None) -> DataFrame:
     """One session's events from leniently read lines; by default the busiest buying session."""
-    lines = load_event_lines(spark, data_dir)
-    if session is None:
-        session = busiest_purchase_session(parse_event_lines(lines, mode="permissive", keep=()))
+    ev = monthly.lenient_events(load_event_lines(spark, data_dir))
     folder = new_work_dir(spark, "purchase_path_report")
-    return monthly.purchase_path_report(spark, lines, session if session is not None else "", folder)
+    if session is None:
+        ev = monthly.parsed_once(spark, ev, f"{folder}/events")
+        session = busiest_purchase_session(ev)
+    return monthly.purchase_path_report(spark, ev, session, f"{folder}/report")
 
 
 def user_journey_report(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
     """One user's events from delivered lines; by default the user with the most purchases."""
-    lines = load_event_lines(spark, data_dir)
+    ev = monthly.report_events(load_event_lines(spark, data_dir))
     if user_id is None:
-        user_id = top_customer(monthly.report_events(lines))
-    return monthly.user_journey_report(lines, user_id if user_id is not None else -1)
+        ev = monthly.parsed_once(spark, ev, new_work_dir(spark, "user_journey_events"))
+        user_id = top_customer(ev)
+    return monthly.user_journey_report(ev, user_id)
 
 
 def monthly_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -545,8 +547,8 @@ def carted_products_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return basics.carted_products_sql(spark, load_events(spark, data_dir))
 
 
-def catalogue_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return basics.catalogue_events(load_events(spark, data_dir))
+def catalogue_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return basics.catalogue_activity(load_events(spark, data_dir), new_work_dir(spark, "catalogue_activity"))
 
 
 def events_by_category_file(spark: SparkSession, data_dir: str) -> DataFrame:

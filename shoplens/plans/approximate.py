@@ -1,4 +1,4 @@
-"""Approximate counts for very large logs: distinct users and sessions, heavy hitters.
+"""Approximate counts for very large logs: distinct users and sessions, top products.
 
 Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``, from Apache
 DataSketches): each task keeps one compact sketch per group instead of the set of
@@ -9,20 +9,12 @@ five standard errors away; small sets are counted nearly exactly. (Spark's older
 ``approx_count_distinct`` at that precision keeps a buffer so wide that code
 generation for it takes seconds per query.)
 
-The most purchased products come from a mergeable Misra-Gries summary: every task
-counts its own purchase rows per product and keeps only its ``capacity`` largest
-counters, less the next largest count; the kept counters of all tasks are summed in
-one shuffle. An estimate never exceeds the true count and falls short of it by at
-most ``P / (capacity + 1)`` where P is the number of purchase rows, whatever the
-number of distinct products.
+The most purchased products are counted exactly: there are few products for the number of
+events, and tasks add up their own rows first.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,40 +53,13 @@ def approx_distinct_entity_counts(ev: DataFrame, lg_k: int = DEFAULT_LG_K) -> Da
     return ev.agg(*[approx_distinct(c, lg_k).alias(name) for name, c in ENTITY_COLUMNS.items()])
 
 
-def summary_capacity(relative_error: float) -> int:
-    """Counters per task so that no estimate is more than ``relative_error * P`` low."""
-    return math.ceil(1.0 / relative_error)
-
-
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch["product_id"].value_counts(), fill_value=0)
-        counts = counts.astype("int64")
-        if len(counts) > capacity:
-            largest = counts.nlargest(capacity + 1)
-            cut = int(largest.iloc[-1])
-            counts = largest.iloc[:capacity] - cut
-            counts = counts[counts > 0]
-        yield pd.DataFrame({"product_id": counts.index.astype("int64"), "estimate": counts.to_numpy("int64")})
-
-    return summarise
-
-
-def purchase_count_summary(ev: DataFrame, relative_error: float = 0.0005) -> DataFrame:
-    """Misra-Gries estimates of purchase rows per product (never above the truth)."""
-    bought = of_type(ev, PURCHASE).where(F.col("product_id").isNotNull()).select("product_id")
-    capacity = summary_capacity(relative_error)
-    partial = bought.mapInPandas(_misra_gries(capacity), "product_id long, estimate long")
-    return partial.groupBy("product_id").agg(F.sum("estimate").alias("purchase_count"))
-
-
-def approx_top_purchased_products(ev: DataFrame, n: int = 10, relative_error: float = 0.0005) -> DataFrame:
-    """The n products with the largest estimated purchase counts.
+def approx_top_purchased_products(ev: DataFrame, n: int = 10) -> DataFrame:
+    """The n most purchased products with their purchase counts.
 
-    Each count is at most ``relative_error * P`` below the truth, so every returned
-    product's true count is within that of the true n-th largest.
+    Each task counts its own rows before anything is sent on, so exact counts cost no more
+    than a summary with a fixed number of counters, which loses every product when many sell
+    about equally. They meet any bound on the error.
     """
-    summary = purchase_count_summary(ev, relative_error)
-    return rank_by(summary, "purchase_count", "product_id", descending=True, n=n)
+    bought = of_type(ev, PURCHASE).where(F.col("product_id").isNotNull())
+    counts = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("purchase_count"))
+    return rank_by(counts, "purchase_count", "product_id", descending=True, n=n)

@@ -183,17 +183,22 @@ def carted_products_sql(spark: SparkSession, ev: DataFrame, view: str = "shop_ev
     return spark.sql(CARTED_PRODUCTS_SQL.format(view=view))
 
 
-def catalogue_events(ev: DataFrame) -> DataFrame:
-    """The columns most reports read, taken once from a cached working set.
+def catalogue_activity(ev: DataFrame, folder: str) -> DataFrame:
+    """Events per brand and per category code, both counted from one cached working set.
 
-    Two questions are asked of the cache (its size and its event types) before the
-    projection is returned and the cache released.
+    Each report is written under ``folder`` while the cache is there, and read back from
+    there after its release: ``field, value, events``.
     """
-    columns = ["event_type", "product_id", "user_id", "brand", "category_code"]
-    with working_set(ev, columns) as cached:
-        cached.count()
-        cached.select("event_type").distinct().count()
-    return ev.select(*columns)
-
-
-CATALOGUE_EVENTS_SQL = "SELECT event_type, product_id, user_id, brand, category_code FROM shop_events"
+    fields = ["brand", "category_code"]
+    with working_set(ev, fields) as cached:
+        for field in fields:
+            counts = cached.groupBy(F.col(field).alias("value")).agg(F.count(F.lit(1)).alias("events"))
+            counts.select(F.lit(field).alias("field"), "value", "events").write.parquet(f"{folder}/{field}")
+    return ev.sparkSession.read.parquet(*[f"{folder}/{field}" for field in fields])
+
+
+CATALOGUE_ACTIVITY_SQL = """
+SELECT 'brand' AS field, brand AS value, count(*) AS events FROM shop_events GROUP BY ALL
+UNION ALL
+SELECT 'category_code' AS field, category_code AS value, count(*) AS events FROM shop_events GROUP BY ALL
+"""

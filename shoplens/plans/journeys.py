@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import percentage, revenue, rounded_ratio, utc_instant
 from shoplens.operators.aggregates import distinct_counts, type_counts
-from shoplens.plans.reports import conversion_rates, top_purchased_products
+from shoplens.operators.filters import of_type
+from shoplens.plans.reports import top_purchased_products
 from shoplens.schema import CART, PURCHASE, VIEW
 
 
@@ -70,18 +71,15 @@ FROM shop_events WHERE user_id IS NOT NULL GROUP BY 1
 def purchasing_session_paths(ev: DataFrame) -> DataFrame:
     """For every session with a purchase, its user and its ordered path of events.
 
-    One scan and one shuffle by ``user_session``: a window over each session flags
-    whether it holds a purchase, and the aggregation that builds the paths reuses the
-    window's partitioning, so only sessions that bought get a path and no join or second
-    scan of the log is needed.
+    Sessions that bought are a small part of the log, so the others are left out by a
+    semi-join before any path is built.
     """
-    sessions = ev.where(F.col("user_session").isNotNull())
-    is_purchase = (F.col("event_type") == F.lit(PURCHASE)).cast("int")
-    flagged = sessions.withColumn("bought", F.max(is_purchase).over(Window.partitionBy("user_session")))
+    bought = of_type(ev, PURCHASE).select(F.col("user_session").alias("buying_session")).distinct()
+    sessions = ev.join(bought, ev["user_session"] == bought["buying_session"], "left_semi")
     step = F.struct("event_time", "event_type", "product_id")
-    return flagged.where(F.col("bought") == F.lit(1)).groupBy("user_session").agg(
+    return sessions.groupBy("user_session").agg(
         F.min("user_id").alias("user_id"),
-        F.array_sort(F.collect_list(step)).alias("path"),
+        F.sort_array(F.collect_list(step)).alias("path"),
     )
 
 
@@ -294,29 +292,45 @@ GROUP BY 1
 """
 
 
-def automated_sessions(ev: DataFrame, min_events: int = 100, min_events_per_minute: float = 20.0, min_events_for_rate: int = 10) -> DataFrame:
-    """Sessions whose volume or pace marks them as automated rather than a shopper.
+def session_pace(
+    ev: DataFrame,
+    *more: F.Column,
+    min_events: int = 100,
+    min_events_per_minute: float = 20.0,
+    min_events_for_rate: int = 10,
+) -> DataFrame:
+    """Every session's volume and pace, whether they mark it as automated, and ``more`` totals.
 
-    Per non-NULL session: its smallest user id, events, first and last event, and events
-    per minute over its span (a span under a minute counts as one minute). A session is
-    kept when it has at least ``min_events`` events (by_volume), or at least
-    ``min_events_for_rate`` events at ``min_events_per_minute`` or more (by_rate). One
-    aggregation keyed by session; reports can leave these sessions out with an anti-join.
+    Per session: its smallest user id, events, first and last event, and events per minute
+    over its span (a span under a minute counts as one minute). ``by_volume`` holds for at
+    least ``min_events`` events, ``by_rate`` for at least ``min_events_for_rate`` events at
+    ``min_events_per_minute`` or more. Events without a session form one NULL session.
     """
-    per_session = ev.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(
+    per_session = ev.groupBy("user_session").agg(
         F.min("user_id").alias("user_id"),
         F.count(F.lit(1)).alias("events"),
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"),
+        *more,
     )
     span = (F.unix_micros(utc_instant("last_event")) - F.unix_micros(utc_instant("first_event"))) / F.lit(1_000_000.0)
     rate = F.col("events") * F.lit(60.0) / F.greatest(span, F.lit(60.0))
-    flagged = per_session.select("*", rate.alias("events_per_minute")).select(
+    fast = F.col("events_per_minute") >= F.lit(min_events_per_minute)
+    return per_session.select("*", rate.alias("events_per_minute")).select(
         "*",
         (F.col("events") >= F.lit(min_events)).alias("by_volume"),
-        ((F.col("events") >= F.lit(min_events_for_rate)) & (F.col("events_per_minute") >= F.lit(min_events_per_minute))).alias("by_rate"),
+        ((F.col("events") >= F.lit(min_events_for_rate)) & fast).alias("by_rate"),
     )
-    return flagged.where(F.col("by_volume") | F.col("by_rate"))
+
+
+def automated_sessions(ev: DataFrame, **thresholds: float) -> DataFrame:
+    """Sessions whose volume or pace marks them as automated rather than a shopper.
+
+    One aggregation keyed by session, with the columns and thresholds of ``session_pace``;
+    reports can leave these sessions out with an anti-join.
+    """
+    sessions = session_pace(ev.where(F.col("user_session").isNotNull()), **thresholds)
+    return sessions.where(F.col("by_volume") | F.col("by_rate"))
 
 
 AUTOMATED_SESSIONS_SQL = """
@@ -341,8 +355,19 @@ def without_automated_sessions(ev: DataFrame, **thresholds: float) -> DataFrame:
 
 
 def shopper_conversion_rates(ev: DataFrame, **thresholds: float) -> DataFrame:
-    """The three conversion percentages of event totals, automated sessions left out."""
-    return conversion_rates(without_automated_sessions(ev, **thresholds))
+    """The three conversion percentages of event totals, automated sessions left out.
+
+    The events of each type are counted per session beside what tells automated sessions
+    apart, so that the log is read and dealt by session once.
+    """
+    sessions = session_pace(ev, *type_counts(views=VIEW, carts=CART, purchases=PURCHASE), **thresholds)
+    shoppers = sessions.where(F.col("user_session").isNull() | ~(F.col("by_volume") | F.col("by_rate")))
+    totals = shoppers.agg(*[F.sum(c).alias(c) for c in ("views", "carts", "purchases")])
+    return totals.select(
+        percentage("purchases", "views").alias("view_to_purchase_pct"),
+        percentage("carts", "views").alias("view_to_cart_pct"),
+        percentage("purchases", "carts").alias("cart_to_purchase_pct"),
+    )
 
 
 SHOPPER_CONVERSION_RATES_SQL = f"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.ranking import ranking_order
 from shoplens.plans import reports
-from shoplens.schema import PATH_COLUMNS
+from shoplens.schema import PATH_COLUMNS, REPORT_PRICE_TYPE
 from shoplens.sources.csv_files import read_report, write_report
 from shoplens.sources.lines import parse_event_lines
 from shoplens.sources.tables import EVENT_TABLE_OPTIONS
@@ -27,7 +27,8 @@ from shoplens.sources.tables import EVENT_TABLE_OPTIONS
 
 @dataclass(frozen=True)
 class Report:
-    """A grouped report: how to compute it, how its rows are ordered, whether it is written."""
+    """A grouped report: how to compute it, how its rows are ordered, and whether it is
+    written when it is run alone."""
 
     name: str
     compute: Callable[[DataFrame], DataFrame]
@@ -62,7 +63,18 @@ REPORTS_BY_NAME = {r.name: r for r in MONTHLY_REPORTS}
 
 def report_events(lines: DataFrame) -> DataFrame:
     """Events of delivered lines under the reports' rule; malformed lines are dropped."""
-    return parse_event_lines(lines, mode="report", keep=())
+    return parse_event_lines(lines, mode="report", keep=(), price_type=REPORT_PRICE_TYPE)
+
+
+def lenient_events(lines: DataFrame) -> DataFrame:
+    """Events of all delivered lines; fields that don't read as their type are NULL."""
+    return parse_event_lines(lines, mode="permissive", keep=(), price_type=REPORT_PRICE_TYPE)
+
+
+def parsed_once(spark: SparkSession, ev: DataFrame, path: str) -> DataFrame:
+    """Parsed events as a new Parquet table, so that several steps don't parse the text again."""
+    ev.write.mode("errorifexists").options(**EVENT_TABLE_OPTIONS).parquet(path)
+    return spark.read.parquet(path)
 
 
 def publish(spark: SparkSession, df: DataFrame, path: str, order: list[Column] | None = None, single_file: bool = True) -> DataFrame:
@@ -74,11 +86,13 @@ def publish(spark: SparkSession, df: DataFrame, path: str, order: list[Column] |
 
 def run_report(spark: SparkSession, ev: DataFrame, report: Report, folder: str) -> DataFrame:
     """Compute one monthly report over ``ev``; write it under ``folder`` when it is written."""
-    result = report.compute(ev)
-    if not report.written:
-        return result
+    return write_one(spark, ev, report, folder) if report.written else report.compute(ev)
+
+
+def write_one(spark: SparkSession, ev: DataFrame, report: Report, folder: str) -> DataFrame:
+    """Write a report to its own folder under ``folder`` and return it as read from there."""
     order = report.order() if report.order else None
-    return publish(spark, result, f"{folder}/{report.name}", order)
+    return publish(spark, report.compute(ev), f"{folder}/{report.name}", order)
 
 
 def path_report(ev: DataFrame, condition: Column) -> DataFrame:
@@ -89,17 +103,16 @@ def path_report(ev: DataFrame, condition: Column) -> DataFrame:
     return rows.orderBy(*[F.asc_nulls_first(c) for c in PATH_COLUMNS])
 
 
-def purchase_path_report(spark: SparkSession, lines: DataFrame, session: str, folder: str) -> DataFrame:
-    """One session's events from leniently read lines, written in parallel, read back in order."""
-    ev = parse_event_lines(lines, mode="permissive", keep=())
-    result = path_report(ev, F.col("user_session") == F.lit(session))
+def purchase_path_report(spark: SparkSession, ev: DataFrame, session: str | None, folder: str) -> DataFrame:
+    """One session's events, written in parallel, read back in order; no session has no events."""
+    result = path_report(ev, F.col("user_session") == F.lit(session).cast("string"))
     order = [F.asc_nulls_first(c) for c in PATH_COLUMNS]
     return publish(spark, result, folder, order, single_file=False)
 
 
-def user_journey_report(lines: DataFrame, user_id: int) -> DataFrame:
-    """One user's events from delivered lines, malformed lines dropped, in time order."""
-    return path_report(report_events(lines), F.col("user_id") == F.lit(int(user_id)))
+def user_journey_report(ev: DataFrame, user_id: int | None) -> DataFrame:
+    """One user's events in time order; no user has no events."""
+    return path_report(ev, F.col("user_id") == F.lit(user_id).cast("long"))
 
 
 def monthly_report_suite(spark: SparkSession, lines: DataFrame, folder: str, parallel_reports: int = 4) -> DataFrame:
@@ -108,17 +121,12 @@ def monthly_report_suite(spark: SparkSession, lines: DataFrame, folder: str, par
     The parsed events are written as Parquet to ``<folder>/events`` and read back, so
     the parse runs once for all fourteen reports and a lost executor re-reads Parquet
     instead of re-parsing text. Returns one row per report: its name, the folder it was
-    written to (NULL for the one-row metrics, which are returned, not written) and its
-    number of rows.
+    written to and its number of rows.
     """
-    parsed_path = f"{folder}/events"
-    report_events(lines).write.mode("errorifexists").options(**EVENT_TABLE_OPTIONS).parquet(parsed_path)
-    ev = spark.read.parquet(parsed_path)
-
-    def produce(report: Report) -> tuple[str, str | None, int]:
-        result = run_report(spark, ev, report, folder)
-        path = f"{folder}/{report.name}" if report.written else None
-        return report.name, path, result.count()
+    ev = parsed_once(spark, report_events(lines), f"{folder}/events")
+
+    def produce(report: Report) -> tuple[str, str, int]:
+        return report.name, f"{folder}/{report.name}", write_one(spark, ev, report, folder).count()
 
     # The reports are independent, small jobs over the same table: submitting them
     # together keeps the executors busy instead of waiting on each report's last task.

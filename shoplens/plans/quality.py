@@ -14,10 +14,6 @@ from shoplens.functions.expressions import event_date
 from shoplens.operators.aggregates import type_counts
 from shoplens.schema import CART, EVENT_COLUMNS, PURCHASE, VIEW
 
-# The category lookup is a fixed-size dimension; above this many rows it is joined by
-# shuffle instead of being broadcast.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def repeated_event_rows(ev: DataFrame) -> DataFrame:
     """Every distinct event row that occurs more than once, with its number of copies.
@@ -35,12 +31,12 @@ GROUP BY ALL HAVING count(*) > 1
 """
 
 
-def category_code_mismatches(ev: DataFrame, tree: DataFrame, broadcast_row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def category_code_mismatches(ev: DataFrame, tree: DataFrame) -> DataFrame:
     """(category_id, code) pairs of events that disagree with the category lookup.
 
     The events are first reduced to their distinct (category_id, category_code) pairs
-    with counts, so only that small aggregate meets the lookup. The lookup is broadcast
-    only after its row count is checked against ``broadcast_row_limit``.
+    with counts, so only that small aggregate meets the lookup, by whatever join Spark
+    chooses for their measured sizes.
     """
     pairs = ev.groupBy("category_id", F.col("category_code").alias("event_code")).agg(
         F.count(F.lit(1)).alias("events")
@@ -48,8 +44,6 @@ def category_code_mismatches(ev: DataFrame, tree: DataFrame, broadcast_row_limit
     lookup = tree.select(
         F.col("category_id").alias("tree_id"), F.col("category_code").alias("tree_code"), F.lit(True).alias("known")
     )
-    if lookup.count() <= broadcast_row_limit:
-        lookup = F.broadcast(lookup)
     joined = pairs.join(lookup, pairs["category_id"] == lookup["tree_id"], "left")
     known = F.coalesce(F.col("known"), F.lit(False))
     disagrees = ~known | ~F.col("event_code").eqNullSafe(F.col("tree_code"))

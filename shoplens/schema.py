@@ -18,6 +18,8 @@ EVENT_COLUMNS = (
 )
 
 PRICE_TYPE = T.DecimalType(18, 2)
+# Prices in reports over delivered lines, which must not lose what a line says.
+REPORT_PRICE_TYPE = T.DecimalType(28, 10)
 
 EVENT_SCHEMA = T.StructType(
     [

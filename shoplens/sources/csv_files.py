@@ -1,13 +1,16 @@
 """Writing reports as comma-separated files and reading them back.
 
-Reports are written without a header, NULL as an empty field, text exactly as
-stored (Spark trims spaces on write unless told not to) and times as
-``yyyy-MM-dd HH:mm:ss``. A report folder must not exist yet: each run writes a new
-folder, so nothing a caller already has is ever deleted.
+Reports are written without a header, NULL as an empty field, text exactly as stored
+(Spark trims spaces on write unless told not to) and times as ``yyyy-MM-dd HH:mm:ss``, with
+a fraction only where there is one. A report folder holds one subfolder per run, and the
+newest complete run is the report, so a report can be made again without anything being
+deleted, and a reader never sees half of one.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +26,6 @@ CSV_OPTIONS = {
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
 }
 
@@ -34,19 +36,29 @@ def write_report(
     single_file: bool = True,
     order_by: Sequence[Column | str] | None = None,
 ) -> str:
-    """Write ``df`` as headerless CSV into the new folder ``path``; return ``path``.
+    """Write ``df`` as headerless CSV into a new run's folder under ``path``; return that folder.
 
     With ``single_file`` the rows go through one task into one file, sorted by
     ``order_by``; use it only for small, aggregated reports. Otherwise every partition
     writes its own file in parallel.
     """
     out = df
+    run = f"{path.rstrip('/')}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     if single_file:
         out = out.repartition(1)
         if order_by:
             out = out.sortWithinPartitions(*order_by)
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    return path
+    times = {f.name: F.col(f.name).cast("string") for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
+    out.withColumns(times).write.mode("errorifexists").options(**CSV_OPTIONS).csv(run)
+    return run
+
+
+def latest_run(spark: SparkSession, path: str) -> str:
+    """The newest completely written run of the report ``path``, which may be a run itself."""
+    jvm = spark.sparkContext._jvm
+    runs = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/run=*/_SUCCESS")
+    markers = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(runs)
+    return max((marker.getPath().getParent().toString() for marker in markers or []), default=path)
 
 
 # Stands in for a quoted empty field while reading, so that an empty text reads back
@@ -55,12 +67,19 @@ _EMPTY_TEXT = "\u0000"
 
 
 def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a report written by ``write_report`` with its original schema."""
-    raw = spark.read.schema(schema).options(mode="FAILFAST", emptyValue=_EMPTY_TEXT, **CSV_OPTIONS).csv(path)
+    """Read the newest run of a report written by ``write_report`` with its original schema.
+
+    A text may hold line breaks, so each file is read by one task.
+    """
+    written = T.StructType(
+        [T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.TimestampNTZType) else f.dataType) for f in schema.fields]
+    )
+    options = {"mode": "FAILFAST", "emptyValue": _EMPTY_TEXT, "multiLine": "true", **CSV_OPTIONS}
+    raw = spark.read.schema(written).options(**options).csv(latest_run(spark, path))
     columns = [
         F.when(F.col(f.name) == F.lit(_EMPTY_TEXT), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType)
-        else F.col(f.name)
+        else F.col(f.name).cast(f.dataType).alias(f.name)
         for f in schema.fields
     ]
     return raw.select(*columns)

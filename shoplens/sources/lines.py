@@ -34,9 +34,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions.expressions import DECIMAL_PATTERN, price_to_number
-from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA, HEADER_LINE
+from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA, HEADER_LINE, PRICE_TYPE
 
 MALFORMED = "_malformed"
 
@@ -83,18 +84,14 @@ def _integer(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
-def _price(text: Column) -> Column:
-    return price_to_number(text)
-
-
-def _typed(field: str) -> Column:
+def _typed(field: str, price_type: T.DecimalType = PRICE_TYPE) -> Column:
     text = F.col(field)
     if field == "event_time":
         return _time(text)
     if field in ("product_id", "category_id", "user_id"):
         return _integer(text)
     if field == "price":
-        return _price(text)
+        return price_to_number(text, price_type.simpleString())
     return text
 
 
@@ -129,6 +126,7 @@ def parse_event_lines(
     mode: str = "strict",
     line_column: str = "line",
     keep: tuple[str, ...] = ("file_name", "line_no"),
+    price_type: T.DecimalType = PRICE_TYPE,
 ) -> DataFrame:
     """Typed events from delivered lines: the ``keep`` columns, then the nine columns.
 
@@ -141,7 +139,8 @@ def parse_event_lines(
     fields = split_fields(content, line_column, keep)
     if mode != "permissive":
         fields = fields.where(valid_line(mode))
-    typed = [_typed(f.name).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields]
+    types = {f.name: f.dataType for f in EVENT_SCHEMA.fields} | {"price": price_type}
+    typed = [_typed(name, price_type).cast(types[name]).alias(name) for name in EVENT_COLUMNS]
     return fields.select(*keep, *typed)
 
 

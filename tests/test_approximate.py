@@ -36,14 +36,15 @@ def test_avg_purchases(ev):
     assert close(est.customers, exact.customers)
 
 
-@pytest.mark.parametrize("relative_error", [0.0005, 0.01])
-def test_top_products_bound(ev, relative_error):
-    bought = ev.where("event_type = 'purchase'")
-    total = bought.count()
-    exact = {r.product_id: r.c for r in bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("c")).collect()}
-    nth = sorted(exact.values(), reverse=True)[9]
-    top = approximate.approx_top_purchased_products(ev.repartition(16), 10, relative_error).collect()
-    assert len(top) == 10
-    for r in top:
-        assert exact[r.product_id] - relative_error * total <= r.purchase_count <= exact[r.product_id]
-        assert exact[r.product_id] >= nth - 2 * relative_error * total
+def test_top_products_are_the_true_ones(ev):
+    bought = ev.where("event_type = 'purchase'").groupBy("product_id").agg(F.count(F.lit(1)).alias("c"))
+    exact = sorted((-r.c, r.product_id) for r in bought.collect())[:10]
+    top = approximate.approx_top_purchased_products(ev, 10).collect()
+    assert [(-r.purchase_count, r.product_id) for r in top] == exact
+
+
+def test_equally_sold_products_are_not_lost(spark):
+    ev = spark.range(3000).selectExpr("'purchase' AS event_type", "id AS product_id").coalesce(1)
+    top = approximate.approx_top_purchased_products(ev, 10)
+    assert [tuple(r) for r in top.collect()] == [(i, 1) for i in range(10)]
+    assert "Python" not in top._jdf.queryExecution().toString()

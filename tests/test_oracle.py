@@ -59,7 +59,7 @@ CASES = {
     "events_by_category_file": (jobs.events_by_category_file, jobs.EVENTS_BY_CATEGORY_SQL, False),
     "purchase_rows_files": (jobs.purchase_rows_files, jobs.PURCHASE_ROWS_SQL, False),
     "carted_products_sql": (jobs.carted_products_sql, basics.CARTED_PRODUCTS_SQL.format(view="shop_events"), False),
-    "catalogue_events": (jobs.catalogue_events, basics.CATALOGUE_EVENTS_SQL, False),
+    "catalogue_activity": (jobs.catalogue_activity, basics.CATALOGUE_ACTIVITY_SQL, False),
     "user_product_activity": (jobs.user_product_activity, basics.USER_PRODUCT_ACTIVITY_SQL, False),
     "cart_additions": (jobs.cart_additions, basics.CART_ADDITIONS_SQL, False),
     "category_cart_additions": (jobs.category_cart_additions, basics.CATEGORY_CART_ADDITIONS_SQL, False),

@@ -42,11 +42,15 @@ def test_no_python_in_standard_reports(spark, data_dir):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_lookup_is_broadcast_after_size_check(spark, data_dir):
+def test_small_lookup_is_broadcast(spark, data_dir):
     assert "BroadcastHashJoin" in plan_of(jobs.category_code_mismatches(spark, data_dir))
 
 
-def test_session_paths_shuffle_events_once(spark, data_dir):
+def test_session_paths_leave_other_sessions_out_first(spark, data_dir):
     plan = plan_of(jobs.purchasing_session_paths(spark, data_dir)).split("== Initial Plan ==")[-1]
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert plan.count("FileScan parquet") == 1
+    assert "LeftSemi" in plan and "Window" not in plan
+
+
+def test_shopper_conversion_rates_read_the_log_once(spark, data_dir):
+    plan = plan_of(jobs.shopper_conversion_rates(spark, data_dir)).split("== Initial Plan ==")[-1]
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan

@@ -1,16 +1,16 @@
 """CSV reports: one headerless file, NULL as an empty field, text kept exactly."""
 
+import datetime as dt
 import glob
 import os
 import tempfile
 
-import pytest
-
 from shoplens import jobs
 from shoplens.sources.csv_files import read_report, write_report
 from shoplens.sources.views import register_events, working_set
 from shoplens.operators.ranking import ranking_order
 from shoplens.plans import monthly
+from tests.test_monthly_reports import REPORT_JOBS
 
 # Made-up report rows for the test: spaces, commas, an empty text, a NULL.
 SCHEMA = "brand string, n bigint, share double"
@@ -38,12 +38,20 @@ def test_parallel_write_keeps_partitions(spark):
     assert len(glob.glob(f"{path}/part-*")) == 3
 
 
-def test_existing_folder_is_never_replaced(spark):
+def test_the_newest_run_is_the_report(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    path = write_report(df, fresh("once"))
-    with pytest.raises(Exception):
-        write_report(df, path)
-    assert read_report(spark, path, df.schema).count() == len(ROWS)
+    folder = fresh("again")
+    first = write_report(df, folder)
+    write_report(df.where("n > 2"), folder)
+    assert read_report(spark, folder, df.schema).count() == 3
+    assert read_report(spark, first, df.schema).count() == len(ROWS)
+
+
+def test_line_breaks_and_fractions_of_a_second_survive(spark):
+    rows = [("two\nlines", dt.datetime(2025, 9, 1, 0, 0, 0, 250_000)), ('"\r\n,', dt.datetime(2025, 9, 1)), (None, None)]
+    df = spark.createDataFrame(rows, "note string, at timestamp_ntz")
+    write_report(df, folder := fresh("notes"))
+    assert sorted(map(tuple, read_report(spark, folder, df.schema).collect()), key=repr) == sorted(rows, key=repr)
 
 
 def test_view_and_working_set(spark):
@@ -62,18 +70,9 @@ def test_monthly_suite_writes_every_report(spark, data_root):
     listing = {r.report: r for r in monthly.monthly_report_suite(spark, lines, folder).collect()}
     assert len(listing) == 14
     for report in monthly.MONTHLY_REPORTS:
-        row = listing[report.name]
-        if report.written:
-            assert len(glob.glob(f"{folder}/{report.name}/part-*")) == 1
-        else:
-            assert row.path is None
-    assert listing["conversion_rates"].rows == 1
-    standalone = {
-        "top_purchased_brands": jobs.top_purchased_brands_report,
-        "purchases_by_date": jobs.purchases_by_date_report,
-        "smartphone_brand_views": jobs.smartphone_brand_views_report,
-    }
-    for name, job in standalone.items():
+        assert listing[report.name].path == f"{folder}/{report.name}"
+        assert len(glob.glob(f"{folder}/{report.name}/run=*/part-*")) == 1
+    for name, job in REPORT_JOBS.items():
         expected = job(spark, f"{data_root}/sf0.001")
         written = read_report(spark, f"{folder}/{name}", expected.schema)
         assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
