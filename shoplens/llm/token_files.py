@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 BLOCK_TOKENS = 1 << 20
 #: Words whose ids a Python worker remembers; beyond it, it starts to learn them anew.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 2_000_000
 RANK_BITS = 512
 
 FILE_SCHEMA = (
