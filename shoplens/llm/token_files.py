@@ -123,6 +123,7 @@ class WordEncoder:
         for token, number in vocabulary.items():
             self._begins[number] = token.startswith("Ġ")
         self._known: dict[str, bytes] = {}
+        self._ends: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -130,10 +131,19 @@ class WordEncoder:
     def _learn(self, words: list[str]) -> None:
         if len(self._known) > KNOWN_WORDS:
             self._known.clear()
-        ids = self._ids(" " + " ".join(words))
-        starts = np.flatnonzero(self._begins[ids])
-        parts = np.split(ids, starts[1:])
-        self._known.update(zip(words, (part.tobytes() for part in parts), strict=True))
+        # Full stops and commas after a letter are tokens of their own.
+        stems = {word: word.rstrip(".,") for word in words}
+        stems = {word: stem if stem[-1:].isalpha() else word for word, stem in stems.items()}
+        if new := [*dict.fromkeys(stem for stem in stems.values() if stem not in self._known)]:
+            ids = self._ids(" " + " ".join(new))
+            parts = np.split(ids, np.flatnonzero(self._begins[ids])[1:])
+            self._known.update(zip(new, (part.tobytes() for part in parts), strict=True))
+        for word, stem in stems.items():
+            if word != stem:
+                end = word[len(stem) :]
+                if end not in self._ends:
+                    self._ends[end] = self._ids(end).tobytes()
+                self._known[word] = self._known[stem] + self._ends[end]
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers of this machine."""
