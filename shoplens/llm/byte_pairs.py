@@ -17,6 +17,7 @@ from __future__ import annotations
 import base64
 import heapq
 import unicodedata
+import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -141,6 +142,7 @@ class BytePairs:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
         self._known: dict[str, bytes] = {}
+        self._run = ""
         size = max(ranks.values()) + 1
         tokens = [b""] * size
         for token, rank in ranks.items():
@@ -149,6 +151,12 @@ class BytePairs:
         self.lengths = np.array([len(token) for token in tokens], np.int64)
         self._starts = np.cumsum(self.lengths) - self.lengths
 
+    def begin(self, run: str) -> None:
+        """Forget the pieces of any other run."""
+        if run != self._run:
+            self._known.clear()
+            self._run = run
+
     def merge(self, piece: bytes) -> list[int]:
         """Join neighbouring parts, those of the lowest rank first, until none is known."""
         if piece in self._ranks:
@@ -223,7 +231,7 @@ _VOCABULARIES: dict[int, BytePairs] = {}
 
 
 def _vocabulary(definition: bytes) -> BytePairs:
-    """The Python worker's own vocabulary, kept with the pieces it knows from task to task."""
+    """The Python worker's own vocabulary, kept from task to task."""
     key = zlib.crc32(definition)
     if key not in _VOCABULARIES:
         _VOCABULARIES.clear()
@@ -248,9 +256,11 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
     """One row per document: ``doc_id, ids, offsets``, the latter in bytes of UTF-8."""
     with open(ranks_file, "rb") as file:
         definition = file.read()
+    run = uuid.uuid4().hex
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = _vocabulary(definition)
+        vocabulary.begin(run)
         for batch in batches:
             for rows in _batches(batch["text"]):
                 ids = [vocabulary.encode(pieces) for pieces in split_texts(batch["text"].iloc[rows].tolist())]

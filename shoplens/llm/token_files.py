@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 
@@ -160,23 +161,23 @@ class WordEncoder:
         return self._ids(first).tobytes() + b"".join(parts)
 
 
-_ENCODERS: dict[int, WordEncoder] = {}
+_ENCODERS: dict[str, WordEncoder] = {}
 
 
-def _encoder(definition: str) -> WordEncoder:
-    """The Python worker's own encoder, kept with the words it knows from task to task."""
-    key = zlib.crc32(definition.encode())
-    if key not in _ENCODERS:
+def _encoder(definition: str, run: str) -> WordEncoder:
+    """The Python worker's own encoder, kept with the words it knows for the tasks of one run."""
+    if run not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = WordEncoder(definition)
-    return _ENCODERS[key]
+        _ENCODERS[run] = WordEncoder(definition)
+    return _ENCODERS[run]
 
 
 def _writer(definition: str, end_id: int) -> Callable:
     end = np.array([end_id], np.uint32).tobytes()
+    run = uuid.uuid4().hex
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition)
+        encoder = _encoder(definition, run)
         part, start = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[bytes] = []
