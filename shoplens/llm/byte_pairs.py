@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 BATCH_CHARACTERS = 1 << 20
 STRETCH = 64
 #: Different pieces whose tokens a Python worker remembers.
-KNOWN_PIECES = 700_000
+KNOWN_PIECES = 300_000
 #: Bytes up to which a piece is merged by looking through all its pairs.
 SHORT_PIECE = 64
 
@@ -252,8 +252,14 @@ def _batches(texts: pd.Series) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
-def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, ids, offsets``, the latter in bytes of UTF-8."""
+def encode_texts(
+    docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
+    """One row per document: ``doc_id, ids, offsets``, the latter in bytes of UTF-8.
+
+    With ``decode``, the tokens are also decoded again, to ``decoded`` bytes, by the worker
+    that encoded them, so that a check of the round trip needs no second set of workers.
+    """
     with open(ranks_file, "rb") as file:
         definition = file.read()
     run = uuid.uuid4().hex
@@ -266,10 +272,14 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_
                 ids = [vocabulary.encode(pieces) for pieces in split_texts(batch["text"].iloc[rows].tolist())]
                 lengths = [vocabulary.lengths[x] for x in ids]
                 offsets = [(np.cumsum(n) - n).astype(np.int32) for n in lengths]
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[rows].array, "ids": ids, "offsets": offsets})
+                found = {"doc_id": batch["doc_id"].iloc[rows].array, "ids": ids, "offsets": offsets}
+                if decode:
+                    found["decoded"] = [vocabulary.decode(a, b) for a, b in zip(ids, offsets, strict=True)]
+                yield pd.DataFrame(found)
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return texts.mapInPandas(encode, "doc_id long, ids array<int>, offsets array<int>")
+    schema = "doc_id long, ids array<int>, offsets array<int>" + (", decoded binary" if decode else "")
+    return texts.mapInPandas(encode, schema)
 
 
 def decode_texts(encoded: DataFrame, ranks_file: str) -> DataFrame:

@@ -104,9 +104,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's tokens and of the text decoded from them."""
-    ranks = tokenizer_path(BYTE_PAIR_VOCABULARY)
-    encoded = byte_pairs.encode_texts(_table(spark, data_dir, "documents"), ranks)
-    return byte_pairs.decode_texts(encoded, ranks).select(
+    docs = _table(spark, data_dir, "documents")
+    return byte_pairs.encode_texts(docs, tokenizer_path(BYTE_PAIR_VOCABULARY), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),

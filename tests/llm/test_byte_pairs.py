@@ -48,3 +48,9 @@ def test_takes_missing_ids_and_an_empty_table(spark):
     docs = spark.createDataFrame([(None, "a"), (None, None)], "doc_id long, text string")
     assert sorted(len(row.ids) for row in encode_texts(docs, RANKS).collect()) == [0, 1]
     assert decode_texts(encode_texts(docs.limit(0), RANKS), RANKS).collect() == []
+
+
+def test_decodes_while_encoding_to_the_same_bytes(spark):
+    docs = spark.createDataFrame(documents(8), SCHEMA)
+    both = encode_texts(docs, RANKS, decode=True)
+    assert sorted(both.collect()) == sorted(decode_texts(encode_texts(docs, RANKS), RANKS).collect())
