@@ -245,6 +245,14 @@ def shopper_top_purchased_products(spark: SparkSession, data_dir: str, n: int =
     return journeys.shopper_top_purchased_products(load_events(spark, data_dir), n)
 
 
+def shopper_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.shopper_daily_revenue(load_events(spark, data_dir))
+
+
+def product_view_to_purchase_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.product_view_to_purchase_lag(load_events(spark, data_dir))
+
+
 def category_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.category_activity(load_events(spark, data_dir), load_category_tree(spark, data_dir))
 

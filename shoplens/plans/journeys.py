@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.expressions import percentage, revenue, rounded_ratio, utc_instant
 from shoplens.operators.aggregates import distinct_counts, type_counts
 from shoplens.operators.filters import of_type
+from shoplens.plans.breakdowns import daily_revenue
 from shoplens.plans.reports import top_purchased_products
 from shoplens.schema import CART, PURCHASE, VIEW
 
@@ -396,3 +397,44 @@ WHERE event_type = 'purchase'
   AND (user_session IS NULL OR user_session NOT IN (SELECT user_session FROM automated))
 GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 10
 """
+
+
+def shopper_daily_revenue(ev: DataFrame, **thresholds: float) -> DataFrame:
+    """Purchases and their summed price per UTC date, automated sessions left out."""
+    return daily_revenue(without_automated_sessions(ev, **thresholds))
+
+
+SHOPPER_DAILY_REVENUE_SQL = f"""
+WITH automated AS (SELECT user_session FROM ({AUTOMATED_SESSIONS_SQL}))
+SELECT CAST(event_time AS DATE) AS event_date, count(*) AS purchases, CAST(sum(price) AS DOUBLE) AS revenue
+FROM shop_events
+WHERE event_type = 'purchase'
+  AND (user_session IS NULL OR user_session NOT IN (SELECT user_session FROM automated))
+GROUP BY 1 ORDER BY 1
+"""
+
+
+def product_view_to_purchase_lag(ev: DataFrame) -> DataFrame:
+    """Per product, the median minutes from a user's first view to their first purchase of it.
+
+    ``buyers`` are the known users who viewed the product before or when they first bought
+    it. Lags are whole minutes: a median keeps a count for each different value, and a month
+    has few minutes however many buyers a product has.
+    """
+    first = [F.min(F.when(F.col("event_type") == F.lit(t), F.col("event_time"))).alias(t) for t in (VIEW, PURCHASE)]
+    seen = ev.where(F.col("event_type").isin(VIEW, PURCHASE) & F.col("user_id").isNotNull())
+    pairs = seen.groupBy("product_id", "user_id").agg(*first).where(F.col(PURCHASE) >= F.col(VIEW))
+    micros = F.unix_micros(utc_instant(PURCHASE)) - F.unix_micros(utc_instant(VIEW))
+    minutes = F.call_function("div", micros, F.lit(60_000_000))
+    return pairs.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("buyers"), F.median(minutes).alias("median_minutes")
+    )
+
+
+PRODUCT_VIEW_TO_PURCHASE_LAG_SQL = """
+SELECT product_id, count(*) AS buyers, median((epoch_us(p) - epoch_us(v)) // 60000000) AS median_minutes
+FROM (SELECT product_id, user_id, min(event_time) FILTER (WHERE event_type = 'view') AS v,
+             min(event_time) FILTER (WHERE event_type = 'purchase') AS p
+      FROM shop_events WHERE user_id IS NOT NULL GROUP BY 1, 2)
+WHERE p >= v GROUP BY 1
+"""

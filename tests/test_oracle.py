@@ -86,6 +86,10 @@ CASES = {
     "shopper_top_purchased_products": (
         jobs.shopper_top_purchased_products, journeys.SHOPPER_TOP_PURCHASED_PRODUCTS_SQL, True
     ),
+    "shopper_daily_revenue": (jobs.shopper_daily_revenue, journeys.SHOPPER_DAILY_REVENUE_SQL, True),
+    "product_view_to_purchase_lag": (
+        jobs.product_view_to_purchase_lag, journeys.PRODUCT_VIEW_TO_PURCHASE_LAG_SQL, False
+    ),
     "streaming_daily_revenue": (jobs.streaming_daily_revenue, running.RUNNING_DAILY_REVENUE_SQL, False),
 }
 
