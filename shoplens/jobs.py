@@ -10,13 +10,15 @@ session or user.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.aggregates import count_by
 from shoplens.operators.filters import of_type
 from shoplens.operators.ranking import top_k
-from shoplens.plans import approximate, basics, breakdowns, journeys, monthly, quality, reports
+from shoplens.plans import approximate, basics, breakdowns, customers, journeys, monthly, predictions, quality, reports
 from shoplens.schema import PURCHASE
 from shoplens.sources.csv_files import read_report, write_report
 from shoplens.sources.lines import parse_event_lines, rejected_lines
@@ -27,6 +29,7 @@ from shoplens.sources.tables import (
     load_events,
     quarantine_lines,
     table_path,
+    write_by_date,
 )
 from shoplens.sources.views import register_events
 from shoplens.sources.workspace import new_work_dir
@@ -34,6 +37,10 @@ from shoplens.streaming import ingest as stream_ingest
 from shoplens.streaming import reports as stream_reports
 
 
+# Predictions learn from the log before this time unless told otherwise.
+DEFAULT_CUTOFF = dt.datetime(2025, 9, 24)
+
+
 # Standard reports over the typed event log.
 
 
@@ -288,6 +295,39 @@ def approx_top_purchased_products(spark: SparkSession, data_dir: str, n: int = 1
 # Delivered event files: loading, quarantine and the monthly reports from raw lines.
 
 
+# Customers over time, and what they will do next.
+
+
+def customer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores every buyer from 1 to 5 on how recently, how often and for how much they bought."""
+    buyers = customers.buyer_totals(load_events(spark, data_dir))
+    return customers.customer_value_scores(monthly.parsed_once(spark, buyers, new_work_dir(spark, "buyers")))
+
+
+def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.weekly_cohort_retention(load_events(spark, data_dir))
+
+
+def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.open_carts(load_events(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.products_bought_together(load_events(spark, data_dir))
+
+
+def next_week_buyers(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """How likely every known user is to buy in the week from ``cutoff`` on."""
+    users = predictions.user_activity_features(load_events(spark, data_dir), cutoff)
+    return predictions.next_week_buyers(monthly.parsed_once(spark, users, new_work_dir(spark, "user_activity")))
+
+
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF, n: int = 10
+) -> DataFrame:
+    return predictions.product_recommendations(load_events(spark, data_dir), cutoff, n)
+
+
 def ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid delivered lines as typed events with their source position, appended to a
     typed event table (a new one under the shared folder) and read back from it."""
@@ -296,6 +336,19 @@ def ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(events.schema).parquet(table)
 
 
+def clean_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean event table: valid lines, tidied, each event once, stored by date.
+
+    Malformed lines go to a quarantine table beside it; both are new, under the shared folder.
+    """
+    lines = load_event_lines(spark, data_dir)
+    folder = new_work_dir(spark, "clean_events")
+    quarantine_lines(rejected_lines(lines), f"{folder}/quarantine")
+    events = quality.clean_events(parse_event_lines(lines, mode="strict", keep=()))
+    table = write_by_date(events, f"{folder}/events")
+    return spark.read.schema(events.schema).parquet(table).select(*events.columns)
+
+
 def parse_event_lines_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line, with fields that do not read as their type set to NULL."""
     return parse_event_lines(load_event_lines(spark, data_dir), mode="permissive")
@@ -385,6 +438,22 @@ def smartphone_brand_views_report(spark: SparkSession, data_dir: str) -> DataFra
     return _monthly("smartphone_brand_views", spark, data_dir)
 
 
+def rerun_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most purchased brands as readers find them before and after the last file arrives.
+
+    Both runs write to the same report folder, and each is read back from that folder.
+    """
+    lines = load_event_lines(spark, data_dir)
+    last_file = lines.agg(F.max("file_name")).first()[0]
+    report = monthly.REPORTS_BY_NAME["top_purchased_brands"]
+    folder = new_work_dir(spark, "rerun_report")
+    found = []
+    for run, delivered in enumerate((lines.where(F.col("file_name") < F.lit(last_file)), lines), start=1):
+        ranking = monthly.write_one(spark, monthly.report_events(delivered), report, folder)
+        found.append(ranking.select(F.lit(run).alias("run"), "brand", "purchase_count"))
+    return found[0].unionByName(found[1])
+
+
 def purchase_path_report(spark: SparkSession, data_dir: str, session: str | None = None) -> DataFrame:
     """One session's events from leniently read lines; by default the busiest buying session."""
     ev = monthly.lenient_events(load_event_lines(spark, data_dir))

@@ -71,3 +71,26 @@ def top_k_per_group(
     window = Window.partitionBy(*_keys(group)).orderBy(*ranking_order(metric, key, descending=True))
     ranked = df.withColumn(rank_column, F.row_number().over(window))
     return ranked.where(F.col(rank_column) <= F.lit(n))
+
+
+def rows_below(df: DataFrame, value: str, stretches: int = 200) -> DataFrame:
+    """For every different value of a number column, how many rows have a smaller one (``below``).
+
+    Exact, without sorting everything in one task: approximate quantiles, found first by a
+    Spark job, cut the values into stretches of about equal size; rows are counted within
+    each stretch and added to those of the stretches before it.
+    """
+    shares = [i / stretches for i in range(1, stretches)]
+    cuts = df.agg(F.percentile_approx(value, shares, 10 * stretches)).first()[0] or []
+    listed = F.lit(",".join(str(cut) for cut in sorted(set(cuts))))  # one literal plans faster than hundreds
+    bounds = F.split(listed, ",").try_cast(f"array<{df.schema[value].dataType.simpleString()}>")
+    stretch = F.size(F.filter(bounds, lambda bound: bound <= F.col(value)))
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("rows")).withColumn("stretch", stretch)
+
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum("rows").over(before.orderBy("stretch")), F.lit(0))
+    offsets = counts.groupBy("stretch").agg(F.sum("rows").alias("rows")).select("stretch", earlier.alias("offset"))
+    within = F.coalesce(F.sum("rows").over(before.partitionBy("stretch").orderBy(value)), F.lit(0))
+    return counts.withColumn("within", within).join(F.broadcast(offsets), "stretch").select(
+        value, (F.col("offset") + F.col("within")).alias("below")
+    )

@@ -114,3 +114,13 @@ FROM category_tree t LEFT JOIN (
          count(*) FILTER (WHERE event_type = 'purchase') AS p
   FROM shop_events GROUP BY 1) e ON t.category_id = e.category_id
 """
+
+
+def clean_events(ev: DataFrame) -> DataFrame:
+    """Each different event once, with its date and number of copies.
+
+    Event types and brands lose case and outer spaces first, and are NULL if nothing is left.
+    """
+    tidy = {c: F.nullif(F.lower(F.trim(c)), F.lit("")) for c in ("event_type", "brand")}
+    merged = ev.withColumns(tidy).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return merged.select(event_date("event_time").alias("event_date"), *EVENT_COLUMNS, "copies")

@@ -51,6 +51,7 @@ PATH_COLUMNS = (
 VIEW = "view"
 CART = "cart"
 PURCHASE = "purchase"
+REMOVE_FROM_CART = "remove_from_cart"
 
 # Header line of a delivered event file: the field names joined by commas.
 HEADER_LINE = ",".join(EVENT_COLUMNS)

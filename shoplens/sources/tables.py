@@ -68,6 +68,17 @@ def append_events(events: DataFrame, table: str) -> str:
     return table
 
 
+def write_by_date(events: DataFrame, table: str) -> str:
+    """Write events as a new Parquet table with a folder for each ``event_date``.
+
+    Rebalancing by date first gives every date a few files of a good size, and splits busy
+    dates over several tasks, instead of a small file from every task for every date.
+    """
+    by_date = events.hint("rebalance", "event_date")
+    by_date.write.mode("errorifexists").options(**EVENT_TABLE_OPTIONS).partitionBy("event_date").parquet(table)
+    return table
+
+
 def quarantine_lines(rejected: DataFrame, table: str) -> str:
     """Append rejected delivered lines (with their source position) to ``table``."""
     rejected.write.mode("append").parquet(table)

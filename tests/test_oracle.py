@@ -5,7 +5,7 @@ import os
 import pytest
 
 from shoplens import jobs
-from shoplens.plans import basics, breakdowns, journeys, quality, reports
+from shoplens.plans import basics, breakdowns, customers, journeys, quality, reports
 from shoplens.streaming import reports as running
 from tests.oracle import connect, rows, sql_rows
 
@@ -90,6 +90,10 @@ CASES = {
     "product_view_to_purchase_lag": (
         jobs.product_view_to_purchase_lag, journeys.PRODUCT_VIEW_TO_PURCHASE_LAG_SQL, False
     ),
+    "customer_value_scores": (jobs.customer_value_scores, customers.CUSTOMER_VALUE_SCORES_SQL, False),
+    "weekly_cohort_retention": (jobs.weekly_cohort_retention, customers.WEEKLY_COHORT_RETENTION_SQL, False),
+    "open_carts": (jobs.open_carts, customers.OPEN_CARTS_SQL, False),
+    "products_bought_together": (jobs.products_bought_together, customers.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     "streaming_daily_revenue": (jobs.streaming_daily_revenue, running.RUNNING_DAILY_REVENUE_SQL, False),
 }
 
