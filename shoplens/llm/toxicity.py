@@ -6,8 +6,9 @@ words near zero. A scan in linear time then finds all maximal-scoring segments o
 
 Segments of such scores follow an extreme-value law: in a harmless text of n words,
 K n exp(-S) segments of score S or more are expected by chance. The evidence against a text is
-how far its segments exceed that. K, and the probability that belongs to each evidence, are
-fitted on a quarter of the training documents, from which no word scores were learned.
+how far its segments exceed that. K, the probability that belongs to each evidence, and how
+telling a word must be to count, are fitted on a quarter of the training documents, from which
+no word scores were learned.
 
 Defined cases: null, empty and unknown texts score as low as the share of toxic labels allows;
 without both kinds of label nothing scores above zero. Documents whose id has several labels
@@ -22,7 +23,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoplens.llm.words import word_hashes
@@ -31,8 +32,10 @@ from shoplens.llm.words import word_hashes
 TRAINING_DOCUMENTS = 50_000
 #: The most words a model holds, those with the clearest log-odds first.
 MODEL_WORDS = 50_000
-#: Log-odds below which a word says too little about a text to count, however common it is.
-TELLING = 3.0
+#: How near to the most telling word the others of a model come at least. Where only toxic texts
+#: hold toxic words, the weaker ones are noise; where others hold them too, they are all there is.
+#: So a model is made for each of these shares, and the one that explains unseen texts best is kept.
+TELLING = (0.75, 0.5, 0.25, 0.0)
 #: Words that may seem telling by chance alone; more words seen call for clearer log-odds.
 CHANCE_WORDS = 10
 #: The prior counts for this share of the words it was taken from.
@@ -155,35 +158,52 @@ def learn_toxicity(
     score = log_odds("toxic", toxic_words) - log_odds("other", other_words)
     error = F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("other") + prior))
     scored = counts.select("word", score.alias("score"), (score / error).alias("z"), "toxic")
-    clear = scored.where((F.abs("z") >= surprise) & (F.abs("score") >= TELLING)).orderBy(F.abs("z").desc(), "word").limit(MODEL_WORDS).collect()
-    hashes = np.array([row.word for row in clear], np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    telling = sum(row.toxic for row in clear if row.score > 0) / toxic_words
-    model = ToxicityModel(
-        hashes[order],
-        np.array([row.score for row in clear])[order],
+    clear = scored.where(F.abs("z") >= surprise).orderBy(F.abs("z").desc(), "word").limit(MODEL_WORDS).collect()
+    clear.sort(key=lambda row: row.word % (1 << 64))
+    most = max((abs(row.score) for row in clear), default=0.0)
+    chosen = [[row for row in clear if abs(row.score) >= share * most] for share in TELLING]
+    return _calibrated([_model(rows, toxic_words) for rows in chosen], texts.where("part = 0"))
+
+
+def _model(rows: list[Row], toxic_words: int) -> ToxicityModel:
+    """A model of the given words, in order of their hashes, that is still to be calibrated."""
+    telling = sum(row.toxic for row in rows if row.score > 0) / toxic_words
+    return ToxicityModel(
+        np.array([row.word for row in rows], np.int64).view(np.uint64),
+        np.array([row.score for row in rows]),
         gap=float(np.log1p(-min(0.5, max(telling, 1e-4)))),
     )
-    return _calibrated(model, texts.where("part = 0"))
 
 
-def _calibrated(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
-    """Fit K and the odds of each evidence on texts of which the model knows nothing."""
+def _calibrated(models: list[ToxicityModel], texts: DataFrame) -> ToxicityModel:
+    """The model that explains texts best of which none knows anything, with K and the odds of
+    each evidence fitted on them."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = word_hashes(batch["text"], fold_case=True, bare=True)
-            scores = [[score for *_, score in model.segments(w)] for w in words]
+            scores = [[[score for *_, score in model.segments(w)] for model in models] for w in words]
             yield pd.DataFrame({"toxic": batch["toxic"], "length": [len(w) for w in words], "scores": scores})
 
-    rows = texts.mapInPandas(scan, "toxic int, length int, scores array<double>").collect()
-    harmless = [row for row in rows if not row.toxic]
-    chance = sum(row.length * np.exp(-max(row.scores, default=0.0)) for row in harmless)
-    model = replace(model, k=max(1, len(harmless)) / max(1.0, chance))
-    evidence = np.array([model.evidence([(0, 0, s) for s in row.scores], row.length) for row in rows])
+    rows = texts.mapInPandas(scan, "toxic int, length int, scores array<array<double>>").collect()
     toxic = np.array([row.toxic for row in rows], float)
+    lengths = np.array([row.length for row in rows], float)
+    fitted = [_fitted(model, [row.scores[i] for row in rows], lengths, toxic) for i, model in enumerate(models)]
+    return min(fitted, key=lambda found: found[0])[1]
+
+
+def _fitted(
+    model: ToxicityModel, scores: list[list[float]], lengths: np.ndarray, toxic: np.ndarray
+) -> tuple[float, ToxicityModel]:
+    """How badly the model explains which texts are toxic (log loss), and the model with its fit."""
+    best = np.array([max(found, default=0.0) for found in scores])
+    harmless = toxic == 0
+    chance = (lengths * np.exp(-best))[harmless].sum()
+    model = replace(model, k=max(1, int(harmless.sum())) / max(1.0, chance))
+    evidence = np.array([model.evidence([(0, 0, s) for s in found], n) for found, n in zip(scores, lengths, strict=True)])
     slope, offset = _odds(evidence, toxic)
-    return replace(model, slope=slope, offset=offset)
+    loss = np.logaddexp(0, (1 - 2 * toxic) * (slope * evidence + offset)).sum()
+    return float(loss), replace(model, slope=slope, offset=offset)
 
 
 def _odds(evidence: np.ndarray, toxic: np.ndarray, penalty: float = 0.01) -> tuple[float, float]:

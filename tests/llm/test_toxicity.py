@@ -54,6 +54,23 @@ def test_held_out_documents_are_told_apart(labelled):
     assert kept.columns == ["doc_id", "text", "score"] and 495 <= kept.count() <= 515
 
 
+@pytest.mark.parametrize(("toxic_share", "harmless_insults"), [(0.5, 0), (0.7, 0), (0.15, 0.25)])
+def test_any_share_of_toxic_labels_and_insults_in_harmless_texts(spark, toxic_share, harmless_insults):
+    """Made-up documents; ten invented insults stand in toxic ones, and in some of the others."""
+    rng = random.Random(6)
+    docs, toxic = [], {}
+    for i in range(1500):
+        words = [f"w{rng.randrange(500)}" for _ in range(rng.choice([20, 40, 100]))]
+        toxic[i] = rng.random() < toxic_share
+        for _ in range(5 if toxic[i] else rng.random() < harmless_insults):
+            words.insert(rng.randrange(len(words)), f"insult{rng.randrange(10)}")
+        docs.append((i, " ".join(words)))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(toxic[i])) for i in range(1000)], "doc_id long, toxic int")
+    found = score_toxicity(docs, learn_toxicity(docs, labels)).where("doc_id >= 1000").collect()
+    assert len(found) == 500 and sum((row.score >= 0.7) == toxic[row.doc_id] for row in found) >= 0.95 * 500
+
+
 def test_odd_rows_and_missing_labels_have_a_result(labelled):
     docs, labels = labelled
     model = learn_toxicity(docs, labels)
