@@ -212,8 +212,9 @@ def remove_repeated_passages(
             for bucket, (a, b) in enumerate(zip(*_by_bucket(hashes, buckets), strict=True))
             if b > a
         ]
-        # The hits travel on, so that the last pass finds the same candidates again.
-        sent.append((int(key[0]), -1, np.packbits(foreign).tobytes(), None))
+        # The hits travel on, so that the last pass finds the same candidates again. Each group's
+        # have a bucket of their own, below 0, so that no task gets those of the whole corpus.
+        sent.append((int(key[0]), -1 - int(key[0]), np.packbits(foreign).tobytes(), None))
         return pd.DataFrame(sent, columns=["grp", "bucket", "hashes", "firsts"])
 
     def decide_windows(rows: pd.DataFrame) -> list[bytes]:

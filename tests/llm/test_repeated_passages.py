@@ -2,6 +2,7 @@ import hashlib
 
 import pytest
 
+from shoplens.llm import repeated_passages
 from shoplens.llm.repeated_passages import remove_repeated_passages
 from tests.llm.samples import SCHEMA, documents
 
@@ -30,6 +31,14 @@ def test_removes_what_a_search_of_all_windows_removes(spark, seed, window):
     assert len(found) == len(rows) and sum(row.n_removed for row in found) > 0
 
 
+def test_hits_of_different_groups_never_meet_in_one_bucket(spark, monkeypatch):
+    asked, answer = [], repeated_passages._answer
+    monkeypatch.setattr(repeated_passages, "_answer", lambda rows, decide: asked.append(rows) or answer(rows, decide))
+    remove_repeated_passages(spark.createDataFrame(documents(4), SCHEMA))
+    hits = asked[1].where("firsts IS NULL").select("grp", "bucket").collect()
+    assert len({row.bucket for row in hits}) == len({row.grp for row in hits}) == len(hits) > 8
+
+
 def test_repeated_rows_and_missing_ids_follow_the_others(spark):
     text = " ".join(f"w{i}" for i in range(25))
     rows = [(None, text), (7, text), (7, text), (3, "short")]
