@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.aggregates import type_counts
@@ -85,7 +85,10 @@ def product_recommendations(ev: DataFrame, cutoff: dt.datetime, n: int = 10) ->
 
     A product scores by the user's own interest in it, by what buyers of the user's
     categories buy, and by what everyone buys, which counts less the more the user has done.
-    Each user gets enough popular products that ``n`` are left without those they bought.
+    Scored are the products that the user has seen, the most sold ones of each of their
+    categories and of all, as many as they bought there and ``n`` more. Whatever else there
+    is has ``n`` better ones before it, unless it was sold in several categories, whose
+    shares add up; such products are scored for every user of one of the categories.
     """
     history = known_history(ev, cutoff)
     bought = F.col("event_type") == F.lit(PURCHASE)
@@ -93,31 +96,49 @@ def product_recommendations(ev: DataFrame, cutoff: dt.datetime, n: int = 10) ->
     tastes = history.groupBy("user_id", "category_id", "product_id").agg(
         F.sum(interest).alias("interest"), F.max(bought).alias("bought")
     )
-    own = tastes.select("user_id", "product_id", (F.col("interest") * F.lit(OWN_WEIGHT)).alias("score"), "bought")
+    own = tastes.select("user_id", "product_id", (F.col("interest") * F.lit(OWN_WEIGHT)).alias("own"), "bought")
 
     sold = of_type(history, PURCHASE).groupBy("category_id", "product_id").agg(F.count(F.lit(1)).alias("sold"))
-    in_category = sold.groupBy("category_id").agg(F.sum("sold").alias("category_sold"))
-    best = top_k_per_group(sold, "category_id", "sold", "product_id", n).join(in_category, "category_id")
-    shares = best.select("category_id", "product_id", (F.col("sold") / F.col("category_sold")).alias("share"))
-    categories = tastes.groupBy("user_id", "category_id").agg(F.sum("interest").alias("interest"))
-    alike = categories.join(shares, "category_id").select(
-        "user_id", "product_id", (F.col("interest") * F.col("share")).alias("score"), F.lit(False).alias("bought")
+    several = F.count(F.lit(1)).over(Window.partitionBy("product_id")) > F.lit(1)
+    item = F.struct((-F.col("sold")).alias("less_sold"), "product_id")
+    best = sold.withColumn("several", several).groupBy("category_id").agg(
+        F.sum("sold").alias("category_sold"),
+        F.sort_array(F.collect_list(F.when(~F.col("several"), item))).alias("products"),
+        F.collect_list(F.when(F.col("several"), F.col("product_id"))).alias("shared"),
+    )
+    categories = tastes.groupBy("user_id", "category_id").agg(
+        F.sum("interest").alias("interest"), F.count_if("bought").alias("owned")
+    )
+
+    def first(products: str) -> Column:
+        return F.slice(products, F.lit(1), (F.col("owned") + F.lit(n)).cast("int"))["product_id"]
+
+    alike = categories.join(best, "category_id").select(
+        "user_id", F.explode(F.concat(first("products"), "shared")).alias("product_id")
     )
 
     # The catalogue, most sold first, as one array: its size doesn't grow with the log.
     catalogue = history.groupBy("product_id").agg(*type_counts(sold=PURCHASE))
-    ordered = F.sort_array(F.collect_list(F.struct((-F.col("sold")).alias("less_sold"), "product_id")))
-    popular = catalogue.agg(F.struct(ordered.alias("products"), F.sum("sold").alias("sold"))).scalar()
+    popular = catalogue.agg(F.sort_array(F.collect_list(item))).scalar()
     users = tastes.groupBy("user_id").agg(F.count_if("bought").alias("owned")).withColumn("popular", popular)
-    offered = F.slice("popular.products", F.lit(1), (F.col("owned") + F.lit(n)).cast("int"))
-    share = F.coalesce(F.try_divide(-F.col("item.less_sold"), F.col("sold")), F.lit(0.0))
-    liked = users.select("user_id", F.col("popular.sold").alias("sold"), F.explode(offered).alias("item")).select(
-        "user_id", "item.product_id", (share * F.lit(POPULARITY_WEIGHT)).alias("score"), F.lit(False).alias("bought")
-    )
+    liked = users.select("user_id", F.explode(first("popular")).alias("product_id"))
 
-    scores = own.unionByName(alike).unionByName(liked).groupBy("user_id", "product_id").agg(
-        F.sum("score").alias("score"), F.max("bought").alias("bought")
+    offered = alike.unionByName(liked).withColumns({"own": F.lit(0.0), "bought": F.lit(False)})
+    candidates = own.unionByName(offered).groupBy("user_id", "product_id").agg(
+        F.sum("own").alias("own"), F.max("bought").alias("bought")
+    )
+    shares = sold.join(best.select("category_id", "category_sold"), "category_id").select(
+        "product_id", "category_id", (F.col("sold") / F.col("category_sold")).alias("share")
     )
-    return top_k_per_group(scores.where(~F.col("bought")), "user_id", "score", "product_id", n).select(
-        "user_id", "rank", "product_id"
+    all_sold = catalogue.agg(F.sum("sold")).scalar()
+    popularity = F.coalesce(F.try_divide("sold", all_sold), F.lit(0.0)) * F.lit(POPULARITY_WEIGHT)
+    products = catalogue.select("product_id", popularity.alias("popularity")).join(shares, "product_id", "left")
+    scores = (
+        candidates.where(~F.col("bought"))
+        .join(products, "product_id")
+        .join(categories.drop("owned"), ["user_id", "category_id"], "left")
+        .groupBy("user_id", "product_id", "own", "popularity")
+        .agg(F.coalesce(F.sum(F.col("interest") * F.col("share")), F.lit(0.0)).alias("alike"))
+        .withColumn("score", F.col("own") + F.col("alike") + F.col("popularity"))
     )
+    return top_k_per_group(scores, "user_id", "score", "product_id", n).select("user_id", "rank", "product_id")

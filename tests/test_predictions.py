@@ -1,6 +1,8 @@
 """Predictions rest on the history alone, cover every known user, and keep to what was asked."""
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +67,42 @@ def test_recommendations_of_a_small_catalogue(spark):
     assert predictions.product_recommendations(ev.where(F.lit(False)), CUTOFF).count() == 0
 
 
+def test_recommendations_are_the_best_of_all_products(spark):
+    # Made up for the test: a few heavy buyers, and products of which every seventh has two categories.
+    rng = random.Random(7)
+    log = []
+    for _ in range(1500):
+        product = int(60 * rng.random() ** 2)
+        category = product % 4 if product % 7 else rng.choice([0, 1])
+        log.append((rng.choice(["view", "view", "cart", "purchase"]), product, category, int(25 * rng.random() ** 2)))
+    time = dt.datetime(2025, 9, 1)
+    events = [(time, kind, product, category, None, None, None, user, "s") for kind, product, category, user in log]
+    lists = {}
+    for r in predictions.product_recommendations(spark.createDataFrame(events, EVENT_SCHEMA), CUTOFF, 3).orderBy("rank").collect():
+        lists.setdefault(r.user_id, []).append(r.product_id)
+
+    sold = Counter((category, product) for kind, product, category, _ in log if kind == "purchase")
+    own, taste, owned = Counter(), Counter(), set()
+    for kind, product, category, user in log:
+        weight = predictions.CART_WEIGHT if kind == "cart" else 1
+        own[user, product] += weight
+        taste[user, category] += weight
+        if kind == "purchase":
+            owned.add((user, product))
+    in_category = {c: sum(count for (other, _), count in sold.items() if other == c) for c in range(4)}
+
+    def score(user, product):
+        alike = sum(taste[user, c] * sold[c, product] / in_category[c] for c in range(4))
+        popularity = sum(sold[c, product] for c in range(4)) / sold.total()
+        return own[user, product] * predictions.OWN_WEIGHT + alike + popularity * predictions.POPULARITY_WEIGHT
+
+    assert set(lists) == {user for *_, user in log}
+    for user, found in lists.items():
+        open_to = {product for _, product, *_ in log if (user, product) not in owned}
+        best = sorted((score(user, product) for product in open_to), reverse=True)[:3]
+        assert set(found) <= open_to and [score(user, product) for product in found] == pytest.approx(best)
+
+
 def test_later_events_change_nothing(spark, data_dir):
     ev = load_events(spark, data_dir)
     lists = [predictions.product_recommendations(e, CUTOFF).where("rank = 1") for e in (ev, predictions.known_history(ev, CUTOFF))]
