@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.ranking import top_k_per_group
+
 UNDETERMINED = "und"
 #: Documents learned from, at most, in equal parts for each language as far as there are any.
 TRAINING_DOCUMENTS = 6_000
@@ -121,10 +123,14 @@ def learn_languages(
     language_col: str = "lang",
     training_documents: int = TRAINING_DOCUMENTS,
 ) -> LanguageModel:
-    """Learn from a sample of at most ``training_documents`` rows with a language."""
+    """Learn from a sample of at most ``training_documents`` different texts with a language.
+
+    Each language has an equal part of them, and one text at least.
+    """
     known = docs.select(F.col(text_col).alias("text"), F.col(language_col).alias("lang"))
     known = known.where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {row.lang: row["count"] for row in known.groupBy("lang").count().collect()}
+    texts_by_language = known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    counts = {row.lang: max(1, row.texts) for row in texts_by_language.collect()}
     if not counts:
         return LanguageModel()
     wanted = 0.9 * training_documents / len(counts)
@@ -137,8 +143,9 @@ def learn_languages(
             rows = [(lang, x.tobytes()) for lang, x in zip(batch["lang"], features, strict=True) if x is not None]
             yield pd.DataFrame(rows, columns=["lang", "features"])
 
-    sample = known.where(chance < share[F.col("lang")]).mapInPandas(describe, "lang string, features binary")
-    rows = sample.limit(training_documents).collect()
+    chosen = known.withColumn("chance", chance).where(F.col("chance") < share[F.col("lang")]).distinct()
+    sample = top_k_per_group(chosen, "lang", "chance", "text", max(1, training_documents // len(counts)))
+    rows = sample.select("lang", "text").mapInPandas(describe, "lang string, features binary").collect()
     if not rows:
         return LanguageModel()
     texts = np.stack([np.frombuffer(row.features, np.float32) for row in rows])

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from shoplens.llm.language import LanguageModel, identify_languages, learn_languages
 
 #: A few common words of each language.
@@ -21,6 +23,18 @@ def test_held_out_texts_are_recognised(spark):
     assert all(0 <= row.score <= 1 for row in found)
 
 
+def test_copies_of_a_text_leave_room_for_other_languages(spark):
+    rng = random.Random(6)
+    texts = [(" ".join(rng.choices(WORDS["en"], k=25)), "en") for _ in range(500)]
+    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    copied = spark.createDataFrame(texts, "text string, lang string").orderBy(chance).first()
+    others = [(" ".join(rng.choices(WORDS[lang], k=25)), lang) for lang in ("de", "fr") for _ in range(60)]
+    docs = spark.createDataFrame([tuple(copied)] * 2000 + texts[:50] + others, "text string, lang string")
+    model = learn_languages(docs, training_documents=60)
+    right = [model.predict(" ".join(rng.choices(WORDS[lang], k=25)))[0] == lang for lang in ("en", "de", "fr") * 20]
+    assert sum(right) >= 0.9 * len(right)
+
+
 def test_texts_without_letters_and_without_training_are_undetermined(spark):
     rows = [(1, None, "en"), (2, "12 !?", "en"), (2, "", None), (None, "the way", "en"), (4, "x", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "1 AS score")
