@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from shoplens.llm import (
     byte_pairs,
     exact_copies,
+    importance,
     language,
+    lexical_search,
     mixing,
     near_copies,
     neighbours,
+    quality_rules,
     repeated_passages,
     token_files,
     toxicity,
@@ -119,3 +122,20 @@ def quality_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     model = mixing.learn_domains(docs, _table(spark, data_dir, "labels"), "quality")
     rates = mixing.mixing_rates(docs, model, QUALITY_WEIGHTS)
     return rates.withColumn("copies", mixing.take_copies(rates))
+
+
+def best_documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    docs = _table(spark, data_dir, "documents")
+    weights = importance.importance_weights(docs, _table(spark, data_dir, "benchmark"))
+    return importance.draw(weights).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document's text is long, varied and compressible enough."""
+    return quality_rules.judge_quality(_table(spark, data_dir, "documents"))
