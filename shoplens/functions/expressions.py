@@ -44,6 +44,16 @@ def hour_start(time: ColumnOrName) -> Column:
     return F.window(_col(time), "1 hour").start
 
 
+def hour_number(time: ColumnOrName) -> Column:
+    """Whole UTC hours from the start of 1970 to an event, as a number to group and join by."""
+    return F.unix_date(event_date(time)) * F.lit(24) + F.hour(_col(time))
+
+
+def hours(count: int | Column) -> Column:
+    """So many hours as an interval, to be added to a timestamp."""
+    return F.make_dt_interval(F.lit(0), F.lit(count))
+
+
 # A price as written: optional sign, digits with an optional fraction (or a bare
 # fraction), nothing else; no spaces, exponents or thousands separators.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"

@@ -18,7 +18,21 @@ from pyspark.sql import functions as F
 from shoplens.operators.aggregates import count_by
 from shoplens.operators.filters import of_type
 from shoplens.operators.ranking import top_k
-from shoplens.plans import approximate, basics, breakdowns, customers, journeys, monthly, predictions, quality, reports
+from shoplens.plans import (
+    approximate,
+    basics,
+    breakdowns,
+    customers,
+    journeys,
+    monthly,
+    patterns,
+    predictions,
+    quality,
+    reports,
+    sequences,
+    summaries,
+    timing,
+)
 from shoplens.schema import PURCHASE
 from shoplens.sources.csv_files import read_report, write_report
 from shoplens.sources.lines import parse_event_lines, rejected_lines
@@ -33,12 +47,14 @@ from shoplens.sources.tables import (
 )
 from shoplens.sources.views import register_events
 from shoplens.sources.workspace import new_work_dir
+from shoplens.streaming import carts as stream_carts
 from shoplens.streaming import ingest as stream_ingest
 from shoplens.streaming import reports as stream_reports
 
 
 # Predictions learn from the log before this time unless told otherwise.
 DEFAULT_CUTOFF = dt.datetime(2025, 9, 24)
+DEFAULT_MONTH = dt.date(2025, 9, 1)
 
 
 # Standard reports over the typed event log.
@@ -292,9 +308,6 @@ def approx_top_purchased_products(spark: SparkSession, data_dir: str, n: int = 1
     return approximate.approx_top_purchased_products(load_events(spark, data_dir), n)
 
 
-# Delivered event files: loading, quarantine and the monthly reports from raw lines.
-
-
 # Customers over time, and what they will do next.
 
 
@@ -328,6 +341,67 @@ def product_recommendations(
     return predictions.product_recommendations(load_events(spark, data_dir), cutoff, n)
 
 
+# Orders of events, patterns across sessions, and stored summaries.
+
+
+def ordered_product_funnel(spark: SparkSession, data_dir: str, within_hours: int = 24) -> DataFrame:
+    return sequences.ordered_product_funnel(load_events(spark, data_dir), within_hours)
+
+
+def price_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.price_before_purchase(load_events(spark, data_dir))
+
+
+def category_level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.category_level_totals(load_events(spark, data_dir))
+
+
+def unusual_hours(spark: SparkSession, data_dir: str, month: dt.date = DEFAULT_MONTH) -> DataFrame:
+    return timing.unusual_hours(load_events(spark, data_dir), month)
+
+
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timing.repurchase_curve(load_events(spark, data_dir))
+
+
+def peak_active_sessions(spark: SparkSession, data_dir: str, minutes: int = 30) -> DataFrame:
+    return timing.peak_active_sessions(load_events(spark, data_dir), minutes)
+
+
+def product_sets_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.product_sets_viewed_together(load_events(spark, data_dir))
+
+
+def category_purchase_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each category contributes to purchases, from a stored table of the steps
+    that sessions take between categories."""
+    table = new_work_dir(spark, "category_steps")
+    patterns.category_steps(load_events(spark, data_dir)).write.parquet(table)
+    return patterns.category_purchase_influence(spark.read.parquet(table))
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str, days: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Active and returning users over periods of any length, from stored daily sketches."""
+    table = new_work_dir(spark, "daily_users")
+    summaries.daily_user_sketches(load_events(spark, data_dir)).write.parquet(table)
+    return summaries.rolling_active_users(spark.read.parquet(table), days)
+
+
+def restated_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days each delivered file changes, from a stored table of daily sales per file."""
+    table = new_work_dir(spark, "daily_sales")
+    events = parse_event_lines(load_event_lines(spark, data_dir), mode="strict")
+    summaries.add_daily_sales(spark, events, table, first=True)
+    return summaries.restated_daily_sales(spark.read.parquet(table))
+
+
+def category_demand_forecast(spark: SparkSession, data_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    return predictions.category_demand_forecast(load_events(spark, data_dir), cutoff)
+
+
+# Delivered event files: loading, quarantine and the monthly reports from raw lines.
+
+
 def ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid delivered lines as typed events with their source position, appended to a
     typed event table (a new one under the shared folder) and read back from it."""
@@ -441,7 +515,8 @@ def smartphone_brand_views_report(spark: SparkSession, data_dir: str) -> DataFra
 def rerun_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most purchased brands as readers find them before and after the last file arrives.
 
-    Both runs write to the same report folder, and each is read back from that folder.
+    Both runs write to the same report folder. What a reader finds there after the first run,
+    ten rows, is fetched before the second run takes its place.
     """
     lines = load_event_lines(spark, data_dir)
     last_file = lines.agg(F.max("file_name")).first()[0]
@@ -450,8 +525,8 @@ def rerun_report(spark: SparkSession, data_dir: str) -> DataFrame:
     found = []
     for run, delivered in enumerate((lines.where(F.col("file_name") < F.lit(last_file)), lines), start=1):
         ranking = monthly.write_one(spark, monthly.report_events(delivered), report, folder)
-        found.append(ranking.select(F.lit(run).alias("run"), "brand", "purchase_count"))
-    return found[0].unionByName(found[1])
+        found += [(run, row.brand, row.purchase_count) for row in ranking.collect()]
+    return spark.createDataFrame(found, "run int, brand string, purchase_count long")
 
 
 def purchase_path_report(spark: SparkSession, data_dir: str, session: str | None = None) -> DataFrame:
@@ -551,6 +626,16 @@ def watermarked_hourly_purchases(spark: SparkSession, data_dir: str, lateness: s
     return stream_reports.run_watermarked_hourly_purchases(spark, table_path(data_dir, "shop_events"), state, lateness)
 
 
+def cart_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reminders due to users who left their cart untouched for an hour."""
+    return stream_carts.run_cart_reminders(spark, table_path(data_dir, "shop_events"), new_work_dir(spark, "cart_reminders"))
+
+
+def streaming_cart_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart additions with the purchases of the same product that follow within a day."""
+    return stream_carts.run_cart_purchases(spark, table_path(data_dir, "shop_events"), new_work_dir(spark, "cart_purchases"))
+
+
 def incremental_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving delivered lines into the typed event table exactly once, resumably."""
     state = new_work_dir(spark, "incremental_event_ingest")

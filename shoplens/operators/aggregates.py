@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import revenue
@@ -54,3 +54,19 @@ def type_counts(column: str = "event_type", **names: str) -> list[Column]:
 def counts_for(df: DataFrame, column: str, values: Mapping[str, str]) -> DataFrame:
     """One row with the frequency of each named value of ``column``."""
     return df.agg(*type_counts(column, **values))
+
+
+def grouped_median(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Exact median of a number column per key: ``key, rows, median``; NULL values are left out.
+
+    Equal values are counted before the shuffle, and the middle is found by a running total in
+    value order, which spills to disk where a median held in memory would not fit.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(key)
+    upto = F.sum("n").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = counts.select("*", upto.alias("upto"), F.sum("n").over(group).alias("rows"))
+    before = F.col("upto") - F.col("n")
+    middle = [F.call_function("div", F.col("rows") + F.lit(more), F.lit(2)) for more in (1, 2)]
+    held = [F.max(F.when((before < place) & (place <= F.col("upto")), F.col(value))).cast("double") for place in middle]
+    return placed.groupBy(key).agg(F.first("rows").alias("rows"), ((held[0] + held[1]) / F.lit(2.0)).alias("median"))

@@ -277,3 +277,48 @@ SELECT category_code,
        count(*) AS purchases, CAST(sum(price) AS DOUBLE) AS revenue
 FROM shop_events WHERE event_type = 'purchase' GROUP BY 1, 2
 """
+
+
+def category_level_totals(ev: DataFrame) -> DataFrame:
+    """Views, carts, purchases, buyers and revenue at every level of the category path.
+
+    Level 0 is the whole shop, level 1 the first parts of the codes, and so on down to whole
+    codes; events without a code are one more category at level 1. Events are first added up
+    per code, and buyers reduced to one row per code and user, so that only these few rows are
+    repeated for each level above them.
+    """
+    parts = F.split("category_code", r"\.")
+    shop = F.struct(F.lit(0).alias("level"), F.lit(None).cast("string").alias("category"))
+    above = F.transform(
+        F.sequence(F.lit(1), F.size(parts)),
+        lambda n: F.struct(n.alias("level"), F.array_join(F.slice(parts, F.lit(1), n), ".").alias("category")),
+    )
+    uncoded = F.array(F.struct(F.lit(1).alias("level"), F.lit(None).cast("string").alias("category")))
+    levels = F.inline(F.concat(F.array(shop), F.coalesce(above, uncoded)))
+
+    counted = ["views", "carts", "purchases"]
+    price = F.when(F.col("event_type") == F.lit(PURCHASE), F.col("price"))
+    by_code = ev.groupBy("category_code").agg(*type_counts(views=VIEW, carts=CART, purchases=PURCHASE), F.sum(price).alias("revenue"))
+    totals = by_code.select(levels, *counted, "revenue").groupBy("level", "category").agg(
+        *[F.sum(name).alias(name) for name in counted], revenue("revenue").alias("revenue")
+    )
+    buyers = of_type(ev, PURCHASE).where(F.col("user_id").isNotNull()).select("category_code", "user_id").distinct()
+    buyers = buyers.select(levels, "user_id").groupBy("level", "category").agg(F.count_distinct("user_id").alias("buyers"))
+    same = (totals["level"] == buyers["level"]) & totals["category"].eqNullSafe(buyers["category"])
+    return totals.join(buyers, same, "left").select(
+        totals["level"], totals["category"], *counted, F.coalesce("buyers", F.lit(0)).alias("buyers"), "revenue"
+    )
+
+
+CATEGORY_LEVEL_TOTALS_SQL = """
+WITH coded AS (SELECT *, string_split(category_code, '.') AS parts FROM shop_events),
+     levels AS (SELECT *, unnest(range(0, coalesce(len(parts), 1) + 1)) AS level FROM coded)
+SELECT CAST(level AS INT) AS level,
+       CASE WHEN level > 0 THEN array_to_string(parts[1:level], '.') END AS category,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       count(DISTINCT user_id) FILTER (WHERE event_type = 'purchase') AS buyers,
+       CAST(sum(price) FILTER (WHERE event_type = 'purchase') AS DOUBLE) AS revenue
+FROM levels GROUP BY 1, 2
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import percentage, revenue, rounded_ratio, utc_instant
-from shoplens.operators.aggregates import distinct_counts, type_counts
+from shoplens.operators.aggregates import distinct_counts, grouped_median, type_counts
 from shoplens.operators.filters import of_type
 from shoplens.plans.breakdowns import daily_revenue
 from shoplens.plans.reports import top_purchased_products
@@ -303,7 +303,7 @@ def session_pace(
     """Every session's volume and pace, whether they mark it as automated, and ``more`` totals.
 
     Per session: its smallest user id, events, first and last event, and events per minute
-    over its span (a span under a minute counts as one minute). ``by_volume`` holds for at
+    between them (NULL for a session of one moment, which counts as fast). ``by_volume`` holds for at
     least ``min_events`` events, ``by_rate`` for at least ``min_events_for_rate`` events at
     ``min_events_per_minute`` or more. Events without a session form one NULL session.
     """
@@ -314,9 +314,9 @@ def session_pace(
         F.max("event_time").alias("last_event"),
         *more,
     )
-    span = (F.unix_micros(utc_instant("last_event")) - F.unix_micros(utc_instant("first_event"))) / F.lit(1_000_000.0)
-    rate = F.col("events") * F.lit(60.0) / F.greatest(span, F.lit(60.0))
-    fast = F.col("events_per_minute") >= F.lit(min_events_per_minute)
+    span = F.unix_micros(utc_instant("last_event")) - F.unix_micros(utc_instant("first_event"))
+    rate = F.try_divide(F.col("events") * F.lit(60_000_000.0), span)
+    fast = F.coalesce(F.col("events_per_minute") >= F.lit(min_events_per_minute), F.lit(True))
     return per_session.select("*", rate.alias("events_per_minute")).select(
         "*",
         (F.col("events") >= F.lit(min_events)).alias("by_volume"),
@@ -336,8 +336,8 @@ def automated_sessions(ev: DataFrame, **thresholds: float) -> DataFrame:
 
 AUTOMATED_SESSIONS_SQL = """
 SELECT * FROM (
-  SELECT *, events >= 100 AS by_volume, events >= 10 AND events_per_minute >= 20.0 AS by_rate
-  FROM (SELECT *, events * 60.0 / greatest((epoch_us(last_event) - epoch_us(first_event)) / 1000000.0, 60.0)
+  SELECT *, events >= 100 AS by_volume, events >= 10 AND coalesce(events_per_minute >= 20.0, true) AS by_rate
+  FROM (SELECT *, CAST(events * 60000000 AS DOUBLE) / nullif(epoch_us(last_event) - epoch_us(first_event), 0)
                   AS events_per_minute
         FROM (SELECT user_session, min(user_id) AS user_id, count(*) AS events,
                      min(event_time) AS first_event, max(event_time) AS last_event
@@ -415,24 +415,22 @@ GROUP BY 1 ORDER BY 1
 
 
 def product_view_to_purchase_lag(ev: DataFrame) -> DataFrame:
-    """Per product, the median minutes from a user's first view to their first purchase of it.
+    """Per product, the median seconds from a user's first view to their first purchase of it.
 
-    ``buyers`` are the known users who viewed the product before or when they first bought
-    it. Lags are whole minutes: a median keeps a count for each different value, and a month
-    has few minutes however many buyers a product has.
+    ``buyers`` are the known users who viewed the product before or when they first bought it.
     """
     first = [F.min(F.when(F.col("event_type") == F.lit(t), F.col("event_time"))).alias(t) for t in (VIEW, PURCHASE)]
     seen = ev.where(F.col("event_type").isin(VIEW, PURCHASE) & F.col("user_id").isNotNull())
     pairs = seen.groupBy("product_id", "user_id").agg(*first).where(F.col(PURCHASE) >= F.col(VIEW))
     micros = F.unix_micros(utc_instant(PURCHASE)) - F.unix_micros(utc_instant(VIEW))
-    minutes = F.call_function("div", micros, F.lit(60_000_000))
-    return pairs.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("buyers"), F.median(minutes).alias("median_minutes")
+    lags = grouped_median(pairs.select("product_id", micros.alias("lag")), "product_id", "lag")
+    return lags.select(
+        "product_id", F.col("rows").alias("buyers"), (F.col("median") / F.lit(1_000_000.0)).alias("median_lag_seconds")
     )
 
 
 PRODUCT_VIEW_TO_PURCHASE_LAG_SQL = """
-SELECT product_id, count(*) AS buyers, median((epoch_us(p) - epoch_us(v)) // 60000000) AS median_minutes
+SELECT product_id, count(*) AS buyers, median(epoch_us(p) - epoch_us(v)) / 1000000 AS median_lag_seconds
 FROM (SELECT product_id, user_id, min(event_time) FILTER (WHERE event_type = 'view') AS v,
              min(event_time) FILTER (WHERE event_type = 'purchase') AS p
       FROM shop_events WHERE user_id IS NOT NULL GROUP BY 1, 2)

@@ -142,3 +142,31 @@ def product_recommendations(ev: DataFrame, cutoff: dt.datetime, n: int = 10) ->
         .withColumn("score", F.col("own") + F.col("alike") + F.col("popularity"))
     )
     return top_k_per_group(scores, "user_id", "score", "product_id", n).select("user_id", "rank", "product_id")
+
+
+def category_demand_forecast(ev: DataFrame, cutoff: dt.datetime, weeks: int = 3) -> DataFrame:
+    """Purchases expected of every category on each of the seven days from ``cutoff`` on.
+
+    Demand is a category's daily average over the last whole weeks, times how busy that weekday
+    is in the whole shop. Single days of single categories are mostly chance, so the pattern of
+    the week is learned from all categories together. Only events before ``cutoff`` are used.
+    """
+    start = cutoff.date()
+    past = of_type(ev, PURCHASE).where(F.col("event_time") < _at(cutoff))
+    daily = past.groupBy("category_code", F.to_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("purchases"))
+    first = past.agg(F.min(F.to_date("event_time"))).scalar()
+    whole_weeks = F.greatest(F.lit(1), F.least(F.lit(weeks), F.call_function("div", F.date_diff(F.lit(start), first), F.lit(7))))
+    age = F.date_diff(F.lit(start), "day")
+    recent = F.when((age >= 1) & (age <= F.lit(7) * whole_weeks), F.col("purchases")).otherwise(F.lit(0))
+    rates = daily.groupBy("category_code").agg((F.sum(recent) / (F.lit(7) * F.first(whole_weeks))).alias("a_day"))
+
+    # Seven rows: the share of purchases on each weekday, one purchase added to each.
+    week = ev.sparkSession.range(7).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("event_date"))
+    by_weekday = daily.groupBy(F.weekday("day").alias("weekday")).agg(F.sum(recent).alias("sold"))
+    shares = week.withColumn("weekday", F.weekday("event_date")).join(by_weekday, "weekday", "left")
+    sold = F.coalesce("sold", F.lit(0)) + F.lit(1)
+    shares = shares.select("event_date", (F.lit(7) * sold / F.sum(sold).over(Window.partitionBy())).alias("busy"))
+    days = F.broadcast(shares.agg(F.collect_list(F.struct("event_date", "busy")).alias("days")).withColumn("all", F.lit(1)))
+    return rates.withColumn("all", F.lit(1)).join(days, "all").select("category_code", F.inline("days"), "a_day").select(
+        "category_code", "event_date", (F.col("a_day") * F.col("busy")).alias("expected_purchases")
+    )

@@ -106,15 +106,34 @@ def test_shoppers_without_the_robot(ev):
     ]
 
 
+def test_pace_of_sessions_shorter_than_a_minute(spark):
+    def session(name, events, seconds):
+        steps = [dt.timedelta(microseconds=seconds * 1_000_000 * i // max(events - 1, 1)) for i in range(events)]
+        return [event(at(5, 12, 0) + step, "purchase", SHOE, "1.00", 7, name) for step in steps]
+
+    rows = session("12 in 22 seconds", 12, 22) + session("10 at once", 10, 0) + session("10 in 31 seconds", 10, 31)
+    rows += session("9 at once", 9, 0) + session("100 in a day", 100, 80_000) + session(None, 30, 1)
+    found = {row.user_session: row for row in journeys.automated_sessions(spark.createDataFrame(rows, EVENT_SCHEMA)).collect()}
+    assert set(found) == {"12 in 22 seconds", "10 at once", "100 in a day"}
+    assert found["10 at once"].events_per_minute is None and found["12 in 22 seconds"].events_per_minute == pytest.approx(360 / 11)
+    left = journeys.shopper_daily_revenue(spark.createDataFrame(rows, EVENT_SCHEMA)).first()
+    assert left.purchases == 10 + 9 + 30
+
+
 def test_view_to_purchase_lag(spark, ev):
-    # Two more buyers of shoes, after 20 and 61 minutes; one who only looked after buying.
+    # Three more buyers of shoes, after 20, 61 and 1.5 seconds; one who only looked after buying.
+    half = at(4, 8, 0, 1).replace(microsecond=500_000)
     more = [
         event(at(4, 8, 0), "view", SHOE, "50.00", 4, "e"),
-        event(at(4, 8, 20, 59), "purchase", SHOE, "50.00", 4, "e"),
+        event(at(4, 8, 0, 20), "purchase", SHOE, "50.00", 4, "e"),
         event(at(4, 8, 0), "view", SHOE, "50.00", 5, "f"),
-        event(at(4, 9, 1), "purchase", SHOE, "50.00", 5, "g"),
+        event(at(4, 8, 1, 1), "purchase", SHOE, "50.00", 5, "g"),
+        event(at(4, 8, 0), "view", SHOE, "50.00", 8, "i"),
+        event(half, "purchase", SHOE, "50.00", 8, "i"),
         event(at(4, 8, 0), "purchase", SHOE, "50.00", 6, "h"),
         event(at(4, 8, 1), "view", SHOE, "50.00", 6, "h"),
     ]
     lags = journeys.product_view_to_purchase_lag(ev.union(spark.createDataFrame(more, EVENT_SCHEMA)))
-    assert found(lags) == [(1, 3, 20.0), (2, 1, 0.0)]
+    assert found(lags) == [(1, 4, 40.5), (2, 1, 20.0)]
+    fraction = journeys.product_view_to_purchase_lag(spark.createDataFrame(more[4:6], EVENT_SCHEMA))
+    assert found(fraction) == [(1, 1, 1.5)]

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from shoplens import jobs
-from shoplens.plans import basics, breakdowns, customers, journeys, quality, reports
+from shoplens.plans import basics, breakdowns, customers, journeys, quality, reports, sequences, timing
+from shoplens.streaming import carts
 from shoplens.streaming import reports as running
 from tests.oracle import connect, rows, sql_rows
 
@@ -95,6 +96,14 @@ CASES = {
     "open_carts": (jobs.open_carts, customers.OPEN_CARTS_SQL, False),
     "products_bought_together": (jobs.products_bought_together, customers.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     "streaming_daily_revenue": (jobs.streaming_daily_revenue, running.RUNNING_DAILY_REVENUE_SQL, False),
+    "ordered_product_funnel": (jobs.ordered_product_funnel, sequences.ORDERED_PRODUCT_FUNNEL_SQL, False),
+    "price_before_purchase": (jobs.price_before_purchase, sequences.PRICE_BEFORE_PURCHASE_SQL, False),
+    "category_level_totals": (jobs.category_level_totals, breakdowns.CATEGORY_LEVEL_TOTALS_SQL, False),
+    "unusual_hours": (jobs.unusual_hours, timing.UNUSUAL_HOURS_SQL, False),
+    "repurchase_curve": (jobs.repurchase_curve, timing.REPURCHASE_CURVE_SQL, False),
+    "peak_active_sessions": (jobs.peak_active_sessions, timing.PEAK_ACTIVE_SESSIONS_SQL, False),
+    "cart_reminders": (jobs.cart_reminders, carts.CART_REMINDERS_SQL, False),
+    "streaming_cart_purchases": (jobs.streaming_cart_purchases, carts.CART_PURCHASES_SQL, False),
 }
 
 # The odd copy has NULLs, repeated rows and repeated keys; sf0.01 is the regular scale.

@@ -5,6 +5,8 @@ import glob
 import os
 import tempfile
 
+import pytest
+
 from shoplens import jobs
 from shoplens.sources.csv_files import read_report, write_report
 from shoplens.sources.views import register_events, working_set
@@ -38,13 +40,23 @@ def test_parallel_write_keeps_partitions(spark):
     assert len(glob.glob(f"{path}/part-*")) == 3
 
 
-def test_the_newest_run_is_the_report(spark):
+def test_any_reader_finds_only_the_newest_run(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     folder = fresh("again")
-    first = write_report(df, folder)
-    write_report(df.where("n > 2"), folder)
-    assert read_report(spark, folder, df.schema).count() == 3
-    assert read_report(spark, first, df.schema).count() == len(ROWS)
+    for single_file, rows in ((True, df), (False, df.repartition(3)), (True, df.where("n > 2"))):
+        assert write_report(rows, folder, single_file) == folder
+        assert spark.read.csv(folder).count() == rows.count()
+        assert sorted(map(tuple, read_report(spark, folder, df.schema).collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+    assert [name for name in os.listdir(os.path.dirname(folder)) if not name.startswith("_")] == ["again"]
+    assert len(glob.glob(f"{os.path.dirname(folder)}/_again-*/_SUCCESS")) == 2
+
+
+def test_a_folder_with_other_things_is_left_alone(spark):
+    folder = fresh("mine")
+    os.makedirs(f"{folder}/photos")
+    with pytest.raises(ValueError, match="more than a report"):
+        write_report(spark.createDataFrame(ROWS, SCHEMA), folder)
+    assert os.listdir(folder) == ["photos"]
 
 
 def test_line_breaks_and_fractions_of_a_second_survive(spark):
@@ -71,7 +83,7 @@ def test_monthly_suite_writes_every_report(spark, data_root):
     assert len(listing) == 14
     for report in monthly.MONTHLY_REPORTS:
         assert listing[report.name].path == f"{folder}/{report.name}"
-        assert len(glob.glob(f"{folder}/{report.name}/run=*/part-*")) == 1
+        assert len(glob.glob(f"{folder}/{report.name}/part-*")) == 1
     for name, job in REPORT_JOBS.items():
         expected = job(spark, f"{data_root}/sf0.001")
         written = read_report(spark, f"{folder}/{name}", expected.schema)
