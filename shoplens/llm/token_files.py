@@ -20,6 +20,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -127,7 +128,8 @@ class WordEncoder:
         self._ends: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        # The fast way leaves out where each token lies in the text.
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
         if len(self._known) > KNOWN_WORDS:
@@ -137,8 +139,9 @@ class WordEncoder:
         stems = {word: stem if stem[-1:].isalpha() else word for word, stem in stems.items()}
         if new := [*dict.fromkeys(stem for stem in stems.values() if stem not in self._known)]:
             ids = self._ids(" " + " ".join(new))
-            parts = np.split(ids, np.flatnonzero(self._begins[ids])[1:])
-            self._known.update(zip(new, (part.tobytes() for part in parts), strict=True))
+            data, cuts = ids.tobytes(), (4 * np.flatnonzero(self._begins[ids])).tolist()
+            parts = [data[start:end] for start, end in pairwise([*cuts, len(data)])]
+            self._known.update(zip(new, parts, strict=True))
         for word, stem in stems.items():
             if word != stem:
                 end = word[len(stem) :]
@@ -151,13 +154,13 @@ class WordEncoder:
         first, *words = text.split(" ")
         if self._OTHER_SPACES.search(text):
             return self._ids(text).tobytes()
-        try:
-            parts = [self._known[word] for word in words]
-        except KeyError:
-            self._learn([*dict.fromkeys(word for word in words if word not in self._known)])
-            parts = [self._known.get(word) for word in words]
-            if None in parts:
-                return self._ids(text).tobytes()
+        parts = list(map(self._known.get, words))
+        if None in parts:
+            # Most words are known, so only the others are looked up again.
+            gaps = [place for place, part in enumerate(parts) if part is None]
+            self._learn([*dict.fromkeys(words[place] for place in gaps)])
+            for place in gaps:
+                parts[place] = self._known[words[place]]
         return self._ids(first).tobytes() + b"".join(parts)
 
 
