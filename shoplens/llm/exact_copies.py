@@ -66,9 +66,13 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
+    # As a struct, a null id equals itself. Rows are dealt out by the same two columns for the join
+    # and for repeated rows, so that whole texts move only once.
+    key = ["_id", "_digest"]
     kept = exact_copies(docs, id_col, text_col).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_digest")
+        F.struct("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")
     )
-    marked = docs.withColumn("_digest", F.sha2(normalised(F.col(text_col)), 256))
-    same = marked[id_col].eqNullSafe(kept["_kept_id"]) & (marked["_digest"] == kept["_kept_digest"])
-    return marked.join(kept, same, "left_semi").dropDuplicates([id_col, "_digest"]).drop("_digest")
+    marked = docs.withColumns(
+        {"_id": F.struct(F.col(id_col).alias("doc_id")), "_digest": F.sha2(normalised(F.col(text_col)), 256)}
+    )
+    return marked.join(kept, key, "left_semi").dropDuplicates(key).select(*docs.columns)
