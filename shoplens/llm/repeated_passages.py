@@ -8,8 +8,8 @@ stretches around such hits are then compared, window by window, and joined to ma
 
 Documents are dealt into groups by their id. A group sends each distinct hash once, packed
 and sorted, and gets one bit back for each, so that a passage found in a third of all
-documents costs no task more than one entry per group. Windows are told apart by 64-bit
-hashes of their words.
+documents costs no task more than one entry per group. Windows are equal if two independent
+64-bit hashes of their words are, so that chance never removes a word, however large the corpus.
 
 Defined cases: null, empty and short texts have no windows and stay as they are; documents
 without an id count as later than all others; rows with the same id count as one after the
@@ -30,9 +30,12 @@ from shoplens.llm.words import window_hashes, word_hashes
 
 #: Text a group of documents holds at most, on average; bounds the memory of a task.
 GROUP_BYTES = 32 << 20
+#: Text whose hashes one bucket compares, on average; they take about as much room as the text.
+BUCKET_BYTES = 64 << 20
+SECOND_BASE = 0xD1B54A32D192ED03
 NO_ID = (1 << 63) - 1
 
-_REQUEST = "grp int, bucket int, hashes binary, firsts binary"
+_REQUEST = "grp int, bucket int, hashes binary, checks binary, firsts binary"
 _REPLY = "grp int, bits binary, bucket int"
 _ANCHOR = np.uint32(1)
 
@@ -48,6 +51,13 @@ def _by_bucket(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray
     return np.concatenate([[0], cuts]), np.concatenate([cuts, [len(hashes)]])
 
 
+def _changes(hashes: np.ndarray, checks: np.ndarray) -> np.ndarray:
+    """Where either of two columns differs from the row before."""
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])
+    return new
+
+
 class _Group:
     """The windows of a group of documents, as seen by all three passes over the texts."""
 
@@ -79,7 +89,7 @@ class _Group:
         short = (self.probes >> np.uint64(8)).astype(np.uint32) & ~_ANCHOR | (self.anchors > 0)
         for bucket, (a, b) in enumerate(zip(*_by_bucket(self.probes, self.buckets), strict=True)):
             if b > a:
-                yield grp, bucket, short[a:b].astype("<u4").tobytes(), None
+                yield grp, bucket, short[a:b].astype("<u4").tobytes(), None, None
 
     def answers(self, replies: pd.DataFrame, hashes: np.ndarray) -> np.ndarray:
         """What the buckets replied to each of the hashes that were sent."""
@@ -90,10 +100,10 @@ class _Group:
             found[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
         return found
 
-    def _candidates(self, foreign: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hashes of the windows around hits, with their documents' rows and first words."""
+    def _candidates(self, foreign: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Both hashes of the windows around hits, with their documents' rows and first words."""
         hit = foreign[self._place] | (self.anchors[self._place] > self._is_anchor)
-        found, rows, starts = [], [], []
+        found, checks, rows, starts = [], [], [], []
         seen = 0
         for row, words in enumerate(self.words):
             probes = max(0, len(words) - self.block + 1)
@@ -103,25 +113,25 @@ class _Group:
                 sums = np.concatenate([[0], np.cumsum(hits)])
                 near = np.flatnonzero(sums[self.window - self.block + 1 :][:windows] > sums[:windows])
                 found.append(window_hashes(words, self.window)[near])
+                checks.append(window_hashes(words, self.window, SECOND_BASE)[near])
                 rows.append(np.full(len(near), row))
                 starts.append(near)
         if not found:
-            return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-        return np.concatenate(found), np.concatenate(rows), np.concatenate(starts)
+            return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.concatenate(found), np.concatenate(checks), np.concatenate(rows), np.concatenate(starts)
 
     def windows(self, foreign: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Distinct candidate hashes in order, the first row of each, and every candidate's
+        """Distinct candidate hashes in order, both of each, its first row, and every candidate's
         row, first word, place among the distinct and whether it comes first here.
 
         ``foreign`` says for each distinct probe whether another group has its anchor.
         """
-        values, rows, starts = self._candidates(foreign)
-        order = np.argsort(values, kind="stable")
-        ranked = values[order]
-        new = np.ones(len(ranked), bool)
-        new[1:] = ranked[1:] != ranked[:-1]
+        values, checks, rows, starts = self._candidates(foreign)
+        order = np.lexsort((checks, values))
+        ranked, checks = values[order], checks[order]
+        new = _changes(ranked, checks)
         place = np.cumsum(new) - 1
-        return ranked[new], rows[order][new], rows[order], starts[order], place, new
+        return ranked[new], checks[new], rows[order][new], rows[order], starts[order], place, new
 
 
 def _foreign_anchors(requests: pd.DataFrame) -> list[bytes]:
@@ -141,12 +151,12 @@ def _earlier_windows(requests: pd.DataFrame) -> list[bytes]:
     sent = [np.frombuffer(data, "<u8") for data in requests["hashes"]]
     firsts = np.concatenate([np.frombuffer(data, "<i8") for data in requests["firsts"]])
     hashes = np.concatenate(sent)
-    order = np.argsort(hashes)
-    ranked = hashes[order]
-    starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    checks = np.concatenate([np.frombuffer(data, "<u8") for data in requests["checks"]])
+    order = np.lexsort((checks, hashes))
+    starts = np.flatnonzero(_changes(hashes[order], checks[order]))
     least = np.minimum.reduceat(firsts[order], starts)
     earlier = np.empty(len(hashes), bool)
-    earlier[order] = np.repeat(least, np.diff(np.append(starts, len(ranked)))) < firsts[order]
+    earlier[order] = np.repeat(least, np.diff(np.append(starts, len(order)))) < firsts[order]
     return [np.packbits(part).tobytes() for part in np.split(earlier, np.cumsum([*map(len, sent)])[:-1])]
 
 
@@ -190,7 +200,7 @@ def remove_repeated_passages(
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     groups = max(2 * partitions, size // GROUP_BYTES)
-    buckets = partitions
+    buckets = max(partitions, size // BUCKET_BYTES)
     doc_id = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
     texts = docs.select(
         F.pmod(F.xxhash64(doc_id), F.lit(groups)).cast("int").alias("grp"),
@@ -200,22 +210,22 @@ def remove_repeated_passages(
 
     def ask_anchors(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         requests = _Group(rows, window, buckets).requests(int(key[0]))
-        return pd.DataFrame(requests, columns=["grp", "bucket", "hashes", "firsts"])
+        return pd.DataFrame(requests, columns=["grp", "bucket", "hashes", "checks", "firsts"])
 
     def ask_windows(key: tuple, rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         group = _Group(rows, window, buckets)
         foreign = group.answers(replies, group.probes)
-        hashes, first_rows, *_ = group.windows(foreign)
+        hashes, checks, first_rows, *_ = group.windows(foreign)
         firsts = group.ids[first_rows].astype("<i8")
         sent = [
-            (int(key[0]), bucket, hashes[a:b].astype("<u8").tobytes(), firsts[a:b].tobytes())
+            (int(key[0]), bucket, hashes[a:b].astype("<u8").tobytes(), checks[a:b].astype("<u8").tobytes(), firsts[a:b].tobytes())
             for bucket, (a, b) in enumerate(zip(*_by_bucket(hashes, buckets), strict=True))
             if b > a
         ]
         # The hits travel on, so that the last pass finds the same candidates again. Each group's
         # have a bucket of their own, below 0, so that no task gets those of the whole corpus.
-        sent.append((int(key[0]), -1 - int(key[0]), np.packbits(foreign).tobytes(), None))
-        return pd.DataFrame(sent, columns=["grp", "bucket", "hashes", "firsts"])
+        sent.append((int(key[0]), -1 - int(key[0]), np.packbits(foreign).tobytes(), None, None))
+        return pd.DataFrame(sent, columns=["grp", "bucket", "hashes", "checks", "firsts"])
 
     def decide_windows(rows: pd.DataFrame) -> list[bytes]:
         return list(rows["hashes"]) if rows["bucket"].iloc[0] < 0 else _earlier_windows(rows)
@@ -224,7 +234,7 @@ def remove_repeated_passages(
         group = _Group(rows, window, buckets)
         hits = replies.loc[replies["bucket"] < 0, "bits"].iloc[0]
         foreign = np.unpackbits(np.frombuffer(hits, np.uint8), count=len(group.probes)).astype(bool)
-        hashes, _, doc_rows, starts, place, first = group.windows(foreign)
+        hashes, _, _, doc_rows, starts, place, first = group.windows(foreign)
         earlier = group.answers(replies[replies["bucket"] >= 0], hashes)
         repeated = earlier[place] | ~first
         removed: list[np.ndarray | None] = [None] * len(group.docs)
