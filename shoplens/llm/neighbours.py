@@ -5,13 +5,14 @@ of equal size with few cut edges. A small classifier then learns the part of a v
 its components. It files every vector under its likeliest part and sends each query to several
 likely ones, where the true inner products decide. How many is measured on the sample: as many
 as it takes to find the wanted share of its true neighbours, few where vectors form clusters
-and most parts where they don't.
+and most parts where they don't. A query goes on to further parts until those it visits hold
+enough vectors for a full list.
 
 Large parts are searched in blocks, so that no number of equal vectors overloads a task.
 
 Defined cases: vectors that are null, zero or empty, hold a null or non-finite component, or
 differ in length from the others take no part, and neither do rows without an id. Ties go to
-the smaller id.
+the smaller id. Rows that share an id count as one; if their vectors differ, the nearest counts.
 """
 
 from __future__ import annotations
@@ -95,15 +96,20 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _router(weights: np.ndarray, probes: int):
-    """A pandas UDF: the ``probes`` likeliest parts of each vector."""
+def _router(weights: np.ndarray, probes: int, held: np.ndarray | None = None, wanted: int = 0):
+    """A pandas UDF: the ``probes`` likeliest parts of each vector, and as many more as it takes
+    until parts that have ``held`` so many vectors hold ``wanted`` together."""
 
     @F.pandas_udf("array<int>")
     def route(vectors: pd.Series) -> pd.Series:
         if vectors.empty:
             return pd.Series([], dtype=object)
         chances = softmax.probabilities(np.stack(vectors.to_numpy()), weights)
-        return pd.Series([*np.argsort(-chances, axis=1, kind="stable")[:, :probes].astype(np.int32)])
+        likely = np.argsort(-chances, axis=1, kind="stable").astype(np.int32)
+        if held is None:
+            return pd.Series([*likely[:, :probes]])
+        needed = (np.cumsum(held[likely], axis=1) < wanted).sum(axis=1) + 1
+        return pd.Series([parts[: max(probes, count)] for parts, count in zip(likely, needed, strict=True)])
 
     return route
 
@@ -111,6 +117,7 @@ def _router(weights: np.ndarray, probes: int):
 def _search(queries: pd.DataFrame, rows: pd.DataFrame, count: int) -> Iterator[pd.DataFrame]:
     """The nearest of ``rows`` for each query, by exact products and smaller ids."""
     ids = rows["vec_id"].to_numpy()
+    count *= int(rows["vec_id"].value_counts().iloc[0])  # leaves room for repeated rows
     vectors = np.stack(rows["vector"].to_numpy())
     wanted = np.stack(queries["vector"].to_numpy())
     rough = wanted @ vectors.T
@@ -163,7 +170,11 @@ def nearest_neighbours(
         probes = _probes_needed(vectors, weights, recall)
 
     filed = table.withColumn("part", _router(weights, 1)("vector")[0])
-    sent = queries.withColumn("part", F.explode(_router(weights, probes)("vector")))
+    held = np.zeros(weights.shape[1], np.int64)
+    for row in filed.groupBy("part").agg(F.count_distinct("vec_id").alias("vectors")).collect():
+        held[row.part] = row.vectors
+    # One more than is wanted, as a query's own row is no answer.
+    sent = queries.withColumn("part", F.explode(_router(weights, probes, held, count + 1)("vector")))
 
     def blocks(frame: DataFrame, name: str) -> DataFrame:
         return frame.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias(name))
@@ -184,6 +195,7 @@ def nearest_neighbours(
     asked = cells(sent, "team", "block", "teams", "blocks").groupBy(*key)
     there = cells(filed, "block", "team", "blocks", "teams").groupBy(*key)
     found = asked.cogroup(there).applyInPandas(search, "query_id long, vec_id long, score double")
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
     return ranked.select("query_id", "rank", "vec_id", "score")

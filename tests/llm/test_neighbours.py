@@ -46,3 +46,22 @@ def test_small_and_empty_tables_give_all_there_is(spark):
     found = nearest_neighbours(frame, frame.where("vec_id = 0")).collect()
     assert [(row.rank, row.vec_id) for row in sorted(found, key=lambda row: row.rank)] == [(1, 1), (2, 2), (3, 3), (4, 4)]
     assert nearest_neighbours(frame.limit(0), frame.limit(0)).collect() == []
+
+
+def test_every_query_gets_a_full_list(spark):
+    """Twenty groups far apart, in which every vector is a query and no group has enough others."""
+    rng = np.random.default_rng(3)
+    centres = 10 * np.eye(20)
+    table = (np.repeat(centres, 12, axis=0) + 0.1 * rng.normal(size=(240, 20))).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(table)], SCHEMA)
+    found = nearest_neighbours(frame, frame, sample_vectors=1000, parts=20, recall=0.3).collect()
+    assert len(found) == 240 * 20 and len({(row.query_id, row.vec_id) for row in found}) == 240 * 20
+    right = sum(row.vec_id // 12 == row.query_id // 12 for row in found)
+    assert right >= 0.9 * 240 * 11
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [1.0, float(i)], 0) for i in range(30)]
+    frame = spark.createDataFrame(rows * 3 + [(29, [1.0, -5.0], 0)], SCHEMA)
+    found = sorted((row.rank, row.vec_id, row.score) for row in nearest_neighbours(frame, frame.where("vec_id = 1")).collect())
+    assert found == [(rank, 30 - rank, 31.0 - rank) for rank in range(1, 21)]
