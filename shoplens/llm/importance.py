@@ -32,8 +32,8 @@ from shoplens.llm.terms import terms
 from shoplens.operators.ranking import rows_below
 
 BUCKETS = 10_000
-#: Frequent features whose checksums every task gets; about 2 MB at most.
-FREQUENT = 20_000
+#: A feature is frequent if it makes up this part of all features; so there are at most as many.
+FREQUENT = 50_000
 #: Different features that a task counts before it hands them on.
 COUNTED_AT_ONCE = 500_000
 
@@ -81,9 +81,10 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
 
 
 def frequent_features(texts: DataFrame, width: int = 1, size: int = FREQUENT) -> list[bytes]:
-    """The ``size`` most frequent words and pairs of words in a table with a binary ``text``.
+    """Words and pairs of words that each make up at least one ``size``-th of a table's ``text``.
 
-    Features that a task sees once are left out before the shuffle: they are rare.
+    No more than ``size`` features can do so, however large the table. Features that a task sees
+    once are left out before the shuffle: they are rare.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,8 +105,9 @@ def frequent_features(texts: DataFrame, width: int = 1, size: int = FREQUENT) ->
                 yield seen()
         yield seen()
 
-    totals = texts.mapInArrow(count, "feature binary, n long").groupBy("feature").agg(F.sum("n").alias("n"))
-    return [bytes(row.feature) for row in totals.orderBy(F.desc("n"), "feature").limit(size).collect()]
+    totals = save(texts.mapInArrow(count, "feature binary, n long").groupBy("feature").agg(F.sum("n").alias("n")), "features")
+    seen = totals.agg(F.sum("n")).first()[0] or 0
+    return [bytes(row.feature) for row in totals.where(F.col("n") * size >= seen).collect()]
 
 
 def bucket_totals(texts: DataFrame, features: Features) -> np.ndarray:
