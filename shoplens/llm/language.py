@@ -10,7 +10,6 @@ and so is every text if there was nothing to learn from. Repeated documents get
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
@@ -40,7 +39,6 @@ FAMILIES = {
 }
 
 _FAMILY = {language: family for family, languages in FAMILIES.items() for language in languages}
-_LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
 _LOWER[:65] = 32  # digits, punctuation and white space all end a word
@@ -49,7 +47,7 @@ _LOWER[91:97] = _LOWER[123:128] = 32
 
 def text_features(text: str | None) -> np.ndarray | None:
     """Shares of hashed runs of one to three bytes, or None if the text has no letter."""
-    if not isinstance(text, str) or not _LETTER.search(text):
+    if not isinstance(text, str) or not any(map(str.isalpha, text)):
         return None
     counts = np.zeros(FEATURES)
     data = text.encode()

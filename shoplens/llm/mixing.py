@@ -12,12 +12,13 @@ but one number for each domain.
 
 Defined cases: null and empty texts have no tokens, equal probabilities and the highest rate,
 as they change no total. Rows without an id have a rate like any other, but ``mix`` takes them
-once. Repeated rows count each time. Without any labelled document there is nothing to mix by,
-which is an error.
+once. Repeated rows count each time. Without any labelled document there is nothing to mix by, and
+every document has the highest rate.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -32,9 +33,12 @@ from shoplens.llm.words import word_hashes
 
 #: Labelled documents learned from, at most.
 TRAINING_DOCUMENTS = 10_000
-ROUNDS = 40
 #: Rounds end once every domain is this close to its target, as a share of all tokens.
 CLOSE = 0.0005
+#: They also end when a round closes less than this share of the gap that is left.
+PROGRESS = 0.01
+
+_LOG = logging.getLogger(__name__)
 
 
 def _byte_shares(texts: pd.Series) -> np.ndarray:
@@ -50,6 +54,8 @@ class DomainModel:
     weights: np.ndarray
 
     def posteriors(self, texts: pd.Series) -> np.ndarray:
+        if not self.domains:
+            return np.zeros((len(texts), 0))
         return softmax.probabilities(10 * _byte_shares(texts), self.weights)
 
 
@@ -87,7 +93,7 @@ def _memberships(docs: DataFrame, model: DomainModel, id_col: str, text_col: str
         for batch in batches:
             tokens = np.array([len(words) for words in word_hashes(batch["text"])], np.int64)
             chances = model.posteriors(batch["text"])
-            chances[tokens == 0] = 1 / len(model.domains)
+            chances[tokens == 0] = 1 / max(1, len(model.domains))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": tokens, "posteriors": [*chances]})
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -108,10 +114,15 @@ def _moves(memberships: DataFrame, targets: np.ndarray, highest: float) -> np.nd
     parts = [F.col("n_tokens") * F.col("posteriors")[place] for place in range(len(targets))]
     squares = [part * F.col("posteriors")[place] for place, part in enumerate(parts)]
     scale = np.array([x or 0.0 for x in memberships.agg(*map(F.sum, squares)).first()])
-    for _ in range(ROUNDS):
+    gap = np.inf
+    while True:
         totals = memberships.agg(*(F.sum(_rate(moves, highest) * part) for part in parts)).first()
         short = targets - np.array([x or 0.0 for x in totals])
-        if np.abs(short).max() <= CLOSE * targets.sum():
+        before, gap = gap, np.abs(short).max()
+        if gap <= CLOSE * targets.sum():
+            break
+        if gap > (1 - PROGRESS) * before:
+            _LOG.warning("the mix stays %.2f %% of all tokens away from its targets", 100 * gap / targets.sum())
             break
         # Rates at their upper bound cannot make up for a shortfall, so it isn't added up.
         moves = np.minimum(moves + short / np.maximum(scale, 1.0), 0.0)
@@ -132,9 +143,9 @@ def mixing_rates(
     mix is the largest that has these shares and takes no document more than ``highest`` times.
     ``posteriors`` follow the order of ``model.domains``.
     """
-    if not model.domains:
-        raise ValueError("the model knows no domains")
     memberships = save(_memberships(docs, model, id_col, text_col), "memberships")
+    if not model.domains:
+        return memberships.withColumn("rate", F.lit(float(highest)))
     sums = [F.sum(F.col("n_tokens") * F.col("posteriors")[place]) for place in range(len(model.domains))]
     there = highest * np.array([x or 0.0 for x in memberships.agg(*sums).first()])
     shares = np.array([max(0.0, float(weights.get(domain, 0))) for domain in model.domains])

@@ -36,9 +36,9 @@ def test_copies_of_a_text_leave_room_for_other_languages(spark):
 
 
 def test_texts_without_letters_and_without_training_are_undetermined(spark):
-    rows = [(1, None, "en"), (2, "12 !?", "en"), (2, "", None), (None, "the way", "en"), (4, "x", None)]
+    rows = [(1, None, "en"), (2, "12 !?", "en"), (2, "", None), (None, "the way", "en"), (4, "x", None), (5, "½ ²", "en"), (6, "Ⅷ", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").selectExpr("*", "1 AS score")
     found = identify_languages(docs, learn_languages(docs)).collect()
-    assert sorted(row.lang_pred for row in found) == ["en", "en", "und", "und", "und"]
+    assert sorted(row.lang_pred for row in found) == ["en", "en", "und", "und", "und", "und", "und"]
     assert {row.lang_pred for row in identify_languages(docs, LanguageModel()).collect()} == {"und"}
     assert learn_languages(docs.limit(0)) == LanguageModel()

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from shoplens.llm.mixing import DomainModel, learn_domains, mix, mixing_rates
@@ -29,6 +30,20 @@ def test_rates_meet_the_targets(docs, model):
         assert max(taken) > 8_500 and all(0 <= row.rate <= 1 for row in rows)
 
 
+def test_rates_are_the_least_squares_solution(docs, model):
+    """No step within the bounds brings the domains closer to their targets."""
+    weights = np.array([0.7, 0.3])
+    rows = [row for row in mixing_rates(docs, model, {"prose": 0.7, "table": 0.3}).collect() if row.n_tokens]
+    parts = np.array([row.posteriors for row in rows]) * np.array([[row.n_tokens] for row in rows])
+    targets = weights * (parts.sum(axis=0) / weights).min()
+    rates = np.ones(len(rows))
+    for _ in range(3000):  # plain projected gradient over every single rate
+        rates = np.clip(rates - parts @ (parts.T @ rates - targets) / (parts**2).sum(), 0, 1)
+    best = np.abs(parts.T @ rates - targets).max()
+    found = np.abs(parts.T @ np.array([row.rate for row in rows]) - targets).max()
+    assert found <= best + 0.001 * targets.sum()
+
+
 def test_takes_documents_as_often_as_their_rates_say(docs, model):
     mixed = mix(docs, mixing_rates(docs, model, {"prose": 0.8, "table": 0.2}))
     assert mixed.columns == docs.columns
@@ -46,5 +61,6 @@ def test_takes_an_empty_table_and_refuses_missing_domains(docs, model, spark):
         mixing_rates(docs, model, {"other": 1})
     nothing = learn_domains(docs, spark.createDataFrame([], "doc_id long, kind string"), "kind")
     assert nothing.domains == DomainModel((), None).domains
-    with pytest.raises(ValueError, match="domains"):
-        mixing_rates(docs, nothing, {"prose": 1})
+    rates = mixing_rates(docs, nothing, {"prose": 1}).collect()
+    assert len(rates) == docs.count() and {row.rate for row in rates} == {1.0}
+    assert mix(docs, mixing_rates(docs, nothing, {"prose": 1})).count() == docs.count()
