@@ -89,6 +89,9 @@ def product_recommendations(ev: DataFrame, cutoff: dt.datetime, n: int = 10) ->
     categories and of all, as many as they bought there and ``n`` more. Whatever else there
     is has ``n`` better ones before it, unless it was sold in several categories, whose
     shares add up; such products are scored for every user of one of the categories.
+
+    Products are ranked once per category and once overall, and each user asks for the first
+    places of these rankings. How long the overall ranking must be is looked up by a job first.
     """
     history = known_history(ev, cutoff)
     bought = F.col("event_type") == F.lit(PURCHASE)
@@ -97,39 +100,33 @@ def product_recommendations(ev: DataFrame, cutoff: dt.datetime, n: int = 10) ->
         F.sum(interest).alias("interest"), F.max(bought).alias("bought")
     )
     own = tastes.select("user_id", "product_id", (F.col("interest") * F.lit(OWN_WEIGHT)).alias("own"), "bought")
+    places = F.explode(F.sequence(F.lit(1), (F.col("owned") + F.lit(n)).cast("int"))).alias("place")
+    most_sold = [F.desc("sold"), F.asc("product_id")]
 
     sold = of_type(history, PURCHASE).groupBy("category_id", "product_id").agg(F.count(F.lit(1)).alias("sold"))
     several = F.count(F.lit(1)).over(Window.partitionBy("product_id")) > F.lit(1)
-    item = F.struct((-F.col("sold")).alias("less_sold"), "product_id")
-    best = sold.withColumn("several", several).groupBy("category_id").agg(
-        F.sum("sold").alias("category_sold"),
-        F.sort_array(F.collect_list(F.when(~F.col("several"), item))).alias("products"),
-        F.collect_list(F.when(F.col("several"), F.col("product_id"))).alias("shared"),
-    )
+    sold = sold.withColumn("several", several).withColumn("category_sold", F.sum("sold").over(Window.partitionBy("category_id")))
+    in_category = F.row_number().over(Window.partitionBy("category_id").orderBy(*most_sold))
+    best = sold.where(~F.col("several")).select("category_id", "product_id", in_category.alias("place"))
     categories = tastes.groupBy("user_id", "category_id").agg(
         F.sum("interest").alias("interest"), F.count_if("bought").alias("owned")
     )
+    alike = categories.select("user_id", "category_id", places).join(best, ["category_id", "place"])
+    shared = categories.join(sold.where("several"), "category_id")
 
-    def first(products: str) -> Column:
-        return F.slice(products, F.lit(1), (F.col("owned") + F.lit(n)).cast("int"))["product_id"]
-
-    alike = categories.join(best, "category_id").select(
-        "user_id", F.explode(F.concat(first("products"), "shared")).alias("product_id")
-    )
-
-    # The catalogue, most sold first, as one array: its size doesn't grow with the log.
     catalogue = history.groupBy("product_id").agg(*type_counts(sold=PURCHASE))
-    popular = catalogue.agg(F.sort_array(F.collect_list(item))).scalar()
-    users = tastes.groupBy("user_id").agg(F.count_if("bought").alias("owned")).withColumn("popular", popular)
-    liked = users.select("user_id", F.explode(first("popular")).alias("product_id"))
-
-    offered = alike.unionByName(liked).withColumns({"own": F.lit(0.0), "bought": F.lit(False)})
+    users = tastes.groupBy("user_id").agg(F.count_if("bought").alias("owned"))
+    longest = (users.agg(F.max("owned")).first()[0] or 0) + n
+    popular = catalogue.orderBy(*most_sold).limit(longest)
+    popular = popular.select("product_id", F.row_number().over(Window.orderBy(*most_sold)).alias("place"))
+    liked = users.select("user_id", places).join(popular, "place")
+
+    offered = alike.select("user_id", "product_id").union(shared.select("user_id", "product_id"))
+    offered = offered.union(liked.select("user_id", "product_id")).withColumns({"own": F.lit(0.0), "bought": F.lit(False)})
     candidates = own.unionByName(offered).groupBy("user_id", "product_id").agg(
         F.sum("own").alias("own"), F.max("bought").alias("bought")
     )
-    shares = sold.join(best.select("category_id", "category_sold"), "category_id").select(
-        "product_id", "category_id", (F.col("sold") / F.col("category_sold")).alias("share")
-    )
+    shares = sold.select("product_id", "category_id", (F.col("sold") / F.col("category_sold")).alias("share"))
     all_sold = catalogue.agg(F.sum("sold")).scalar()
     popularity = F.coalesce(F.try_divide("sold", all_sold), F.lit(0.0)) * F.lit(POPULARITY_WEIGHT)
     products = catalogue.select("product_id", popularity.alias("popularity")).join(shares, "product_id", "left")
