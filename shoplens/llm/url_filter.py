@@ -22,13 +22,22 @@ from pyspark.sql.functions import pandas_udf
 
 ALLOW, BLOCK = "allow", "block"
 
-#: Each is enough to reject an address.
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "escorts", "xnxx", "bestiality")
-#: Each is harmless alone; several different ones reject an address.
+#: Each is enough to reject an address. Those of the first row are used in many languages;
+#: English, German, French and Spanish ones follow.
+STRICT_TERMS = (
+    "porn", "porno", "pornos", "xxx", "hentai", "xnxx",
+    "camgirls", "escorts", "bestiality",
+    "sexkontakte", "hurenkartei",
+    "pornographique", "sexfriend",
+    "pornografia", "putas",
+)
+#: Each is harmless alone; several different ones reject an address. Languages as above.
 SOFT_TERMS = (
-    "adult", "sex", "sexy", "nude", "naked", "erotic", "fetish", "escort", "webcam", "dating",
-    "casino", "poker", "betting", "slots", "jackpot", "viagra", "cialis", "pills", "payday",
-    "torrent", "warez", "crack", "keygen",
+    "sex", "sexy", "webcam", "casino", "poker", "jackpot", "viagra", "cialis", "torrent", "warez",
+    "adult", "nude", "naked", "erotic", "fetish", "escort", "dating", "betting", "slots", "pills", "payday", "crack", "keygen",
+    "erotik", "nackt", "fetisch", "sportwetten", "spielautomaten", "potenzmittel", "sofortkredit",
+    "erotique", "nue", "rencontres", "paris-sportifs", "machines-a-sous", "voyance",
+    "erotico", "desnuda", "citas", "apuestas", "tragaperras", "prestamos",
 )
 
 
@@ -105,6 +114,18 @@ def _fitting_rule(rules: Sequence[SiteRule], host: Column, path: Column) -> Colu
     return F.lit(None).cast("struct<rule:string,verdict:string>") if chosen is None else chosen
 
 
+def listed_terms(terms: DataFrame, term_col: str = "term", strict_col: str = "strict") -> tuple[list[str], list[str]]:
+    """Strict and soft terms of a table, to be handed to ``judge_urls``.
+
+    Terms are compared in lower case. One that is listed several times is strict if any row says
+    so; null and empty terms are left out. The table is a word list that every task gets whole.
+    """
+    rows = terms.select(F.lower(term_col).alias("term"), F.col(strict_col).cast("boolean").alias("strict"))
+    rows = rows.where("term != ''").groupBy("term").agg(F.coalesce(F.bool_or("strict"), F.lit(False)).alias("strict"))
+    found = rows.orderBy("term").collect()
+    return [row.term for row in found if row.strict], [row.term for row in found if not row.strict]
+
+
 def judge_urls(
     pages: DataFrame,
     id_col: str = "page_id",

@@ -25,6 +25,28 @@ def test_segments_are_maximal_and_the_best_is_found():
         assert all(a[1] < b[0] for a, b in zip(found, found[1:], strict=False))
 
 
+def all_segments(scores, start=0):
+    """The definition: the best stretch, then those to its left and right in the same way."""
+    sums = np.concatenate([[0], np.cumsum(scores)])
+    pairs = [(sums[b] - sums[a], a, b) for a in range(len(scores)) for b in range(a + 1, len(sums))]
+    score, a, b = max(pairs, default=(0, 0, 0))
+    if score <= 0:
+        return []
+    return [*all_segments(scores[:a], start), (start + a, start + b - 1, score), *all_segments(scores[b:], start + b)]
+
+
+def test_every_segment_is_found():
+    rng = np.random.default_rng(8)
+    values = rng.normal(-0.3, 2, 400)
+    model = ToxicityModel(np.arange(400, dtype=np.uint64), values, gap=-0.7)
+    for _ in range(200):
+        words = rng.integers(0, 500, rng.integers(1, 45)).astype(np.uint64)
+        scores = [values[word] if word < 400 else -0.7 for word in words.tolist()]
+        found, expected = model.segments(words), all_segments(scores)
+        assert [segment[:2] for segment in found] == [segment[:2] for segment in expected]
+        assert [segment[2] for segment in found] == pytest.approx([segment[2] for segment in expected])
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up documents; the toxic ones hold a few of ten invented insults."""
