@@ -18,7 +18,21 @@ import sys
 from pyspark.sql import SparkSession
 
 from shoplens import jobs
-from shoplens.plans import approximate, basics, breakdowns, customers, journeys, predictions, quality, reports
+from shoplens.plans import (
+    approximate,
+    basics,
+    breakdowns,
+    customers,
+    journeys,
+    patterns,
+    predictions,
+    quality,
+    reports,
+    sequences,
+    timing,
+)
+
+ANALYSES = (reports, breakdowns, journeys, customers, predictions, quality, approximate, basics, patterns, sequences, timing)
 
 
 def available_jobs() -> dict[str, object]:
@@ -37,7 +51,7 @@ def describe(name: str, fn: object) -> str:
     """First line of the job's docstring, or of the analysis of the same name."""
     doc = inspect.getdoc(fn)
     if not doc:
-        for module in (reports, breakdowns, journeys, customers, predictions, quality, approximate, basics):
+        for module in ANALYSES:
             analysis = getattr(module, name, None)
             if analysis is not None and inspect.getdoc(analysis):
                 doc = inspect.getdoc(analysis)
