@@ -616,8 +616,7 @@ def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running events and distinct users per UTC hour and event type; no hour is closed."""
-    state = new_work_dir(spark, "streaming_hourly_activity")
-    return stream_reports.run_hourly_activity(spark, table_path(data_dir, "shop_events"), state)
+    return _stream("hourly_activity", spark, data_dir)
 
 
 def watermarked_hourly_purchases(spark: SparkSession, data_dir: str, lateness: str = "2 hours") -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.functions.expressions import event_date, hour_start, percentage, revenue, utc_instant, utc_wall_clock
+from shoplens.functions.expressions import event_date, hour_start, hours, percentage, revenue, utc_instant, utc_wall_clock
 from shoplens.operators.aggregates import type_counts
 from shoplens.operators.filters import of_type
 from shoplens.operators.ranking import ranking_order
@@ -71,24 +71,21 @@ def running_conversion_rates(events: DataFrame) -> DataFrame:
     )
 
 
-def _hourly(events: DataFrame) -> DataFrame:
-    return events.select(hour_start("event_time").alias("window_start"), "event_type", "user_id")
+def running_hourly_activity(events: DataFrame) -> DataFrame:
+    """Events and distinct known users per (UTC hour, event type), exactly.
 
-
-def running_hourly_events(events: DataFrame) -> DataFrame:
-    """Events per (UTC hour, event type)."""
-    return _hourly(events).groupBy("window_start", "event_type").agg(F.count(F.lit(1)).alias("events"))
-
-
-def running_hourly_users(events: DataFrame) -> DataFrame:
-    """Distinct known users per (UTC hour, event type), exactly.
-
-    Streaming aggregations cannot count distinct values, so each (hour, type, user) is
-    first kept once by a streaming de-duplication, whose state is spread over the
-    cluster by that key; the aggregation then counts the users left.
+    Streaming aggregations cannot count distinct values, so each (hour, type, user) is first let
+    through once by a streaming de-duplication, whose state is spread over the cluster by that
+    key. These rows and the events themselves are then added up together: both come from one
+    stream, so both numbers always cover the same files.
     """
-    once = _hourly(events).dropDuplicates(["window_start", "event_type", "user_id"])
-    return once.groupBy("window_start", "event_type").agg(F.count("user_id").alias("users"))
+    pair = ("window_start", "event_type")
+    hourly = events.select(hour_start("event_time").alias("window_start"), "event_type", "user_id")
+    every_event = hourly.select(*pair, F.lit(1).alias("events"), F.lit(0).alias("users"))
+    first_seen = hourly.where(F.col("user_id").isNotNull()).dropDuplicates([*pair, "user_id"])
+    first_seen = first_seen.select(*pair, F.lit(0).alias("events"), F.lit(1).alias("users"))
+    totals = every_event.union(first_seen).groupBy(*pair).agg(F.sum("events").alias("events"), F.sum("users").alias("users"))
+    return totals.select("window_start", (F.col("window_start") + hours(1)).alias("window_end"), "event_type", "events", "users")
 
 
 @dataclass(frozen=True)
@@ -108,8 +105,7 @@ RUNNING_REPORTS = {
         StreamingReport("top_purchased_products", running_top_purchased_products),
         StreamingReport("conversion_rates", running_conversion_rates),
         StreamingReport("daily_revenue", running_daily_revenue),
-        StreamingReport("hourly_events", running_hourly_events),
-        StreamingReport("hourly_users", running_hourly_users),
+        StreamingReport("hourly_activity", running_hourly_activity),
     )
 }
 
@@ -159,34 +155,6 @@ def run_report(
     return read_latest(spark, output, result.schema)
 
 
-def run_hourly_activity(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Events and distinct known users per (UTC hour, event type), brought up to date.
-
-    Two running aggregations share the source: event counts and de-duplicated users.
-    Both queries are started together, so each fixes the same set of arrived files as
-    its end point, and run side by side; their current results, both small, are then
-    joined on (hour, type).
-    """
-    started = []
-    for name, folder in (("hourly_events", "events"), ("hourly_users", "users")):
-        query, result = start_report(
-            spark, RUNNING_REPORTS[name], source, f"{state_dir}/{folder}/checkpoint", f"{state_dir}/{folder}/output",
-            max_files_per_trigger=max_files_per_trigger,
-        )
-        started.append((query, result, f"{state_dir}/{folder}/output"))
-    for query, _, _ in started:
-        query.awaitTermination()
-    events, users = (read_latest(spark, output, result.schema) for _, result, output in started)
-    joined = events.join(users, ["window_start", "event_type"], "left")
-    return joined.select(
-        "window_start",
-        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-        "event_type",
-        "events",
-        F.coalesce("users", F.lit(0)).alias("users"),
-    )
-
-
 def watermarked_hourly_purchases(events: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Final purchase counts per UTC hour, emitted once the watermark passes the hour.
 

@@ -3,13 +3,14 @@
 import os
 import tempfile
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from shoplens.plans import reports
 from shoplens.sources.lines import parse_event_lines
 from shoplens.streaming import ingest, reports as running
-from tests.oracle import rows
+from tests.oracle import rows, sql_rows
 
 
 def split_into_files(source, folder, parts):
@@ -59,18 +60,33 @@ def test_resume_without_double_counting(spark, data_root, landing):
     assert rows(rates.drop("views", "carts", "purchases").collect()) == rows(reports.conversion_rates(ev).collect())
 
 
-def test_hourly_activity_and_watermark(spark, landing):
+def test_hourly_activity_resumes_and_reads_its_source_once(spark, landing):
     root, names = landing
-    state = tempfile.mkdtemp(prefix="shoplens-hourly-")
+    work = tempfile.mkdtemp(prefix="shoplens-hourly-")
+    os.makedirs(f"{work}/landing")
+    report = running.RUNNING_REPORTS["hourly_activity"]
+    for part in (names[:3], names[3:]):
+        for name in part:
+            os.link(f"{root}/all/{name}", f"{work}/landing/{name}")
+        query, result = running.start_report(
+            spark, report, f"{work}/landing", f"{work}/checkpoint", f"{work}/output", max_files_per_trigger=2
+        )
+        query.awaitTermination()
+        assert {len(progress.sources) for progress in query.recentProgress} == {1}
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW shop_events AS SELECT * FROM read_parquet('{work}/landing/*.parquet')")
+        columns, expected = sql_rows(con, running.RUNNING_HOURLY_ACTIVITY_SQL)
+        found = running.read_latest(spark, f"{work}/output", result.schema)
+        assert found.columns == columns
+        assert rows(found.collect()) == expected
+
+
+def test_closed_hours_appear_once(spark, landing):
+    root, _ = landing
     source = f"{root}/all"
-    hourly = running.run_hourly_activity(spark, source, state, max_files_per_trigger=2)
-    ev = spark.read.parquet(source)
-    exact = ev.selectExpr("window(event_time, '1 hour').start AS h", "event_type", "user_id").groupBy("h", "event_type")
-    expected = exact.agg({"*": "count", "user_id": "approx_count_distinct"})
-    assert hourly.count() == expected.count()
-    assert hourly.agg({"events": "sum"}).first()[0] == ev.count()
-    closed = running.run_watermarked_hourly_purchases(spark, source, f"{state}/wm", "2 hours", max_files_per_trigger=1)
-    purchases = ev.where("event_type = 'purchase'").count()
+    state = tempfile.mkdtemp(prefix="shoplens-hourly-")
+    closed = running.run_watermarked_hourly_purchases(spark, source, state, "2 hours", max_files_per_trigger=1)
+    purchases = spark.read.parquet(source).where("event_type = 'purchase'").count()
     assert 0 < closed.agg({"purchases": "sum"}).first()[0] <= purchases
     assert closed.count() == closed.select("window_start").distinct().count()
 
