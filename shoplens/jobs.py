@@ -47,6 +47,7 @@ from shoplens.sources.tables import (
 )
 from shoplens.sources.views import register_events
 from shoplens.sources.workspace import new_work_dir
+from shoplens.streaming import alerts
 from shoplens.streaming import carts as stream_carts
 from shoplens.streaming import ingest as stream_ingest
 from shoplens.streaming import reports as stream_reports
@@ -352,6 +353,14 @@ def price_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.price_before_purchase(load_events(spark, data_dir))
 
 
+def price_change_response(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
+    return sequences.price_change_response(load_events(spark, data_dir), days)
+
+
+def session_entry_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.session_entry_categories(load_events(spark, data_dir))
+
+
 def category_level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.category_level_totals(load_events(spark, data_dir))
 
@@ -635,6 +644,11 @@ def streaming_cart_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_carts.run_cart_purchases(spark, table_path(data_dir, "shop_events"), new_work_dir(spark, "cart_purchases"))
 
 
+def streaming_unusual_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with far more or far fewer events than in the days before, judged as soon as they close."""
+    return alerts.run_hour_alerts(spark, table_path(data_dir, "shop_events"), new_work_dir(spark, "unusual_hours"))
+
+
 def incremental_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving delivered lines into the typed event table exactly once, resumably."""
     state = new_work_dir(spark, "incremental_event_ingest")

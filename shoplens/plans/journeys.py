@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import percentage, revenue, rounded_ratio, utc_instant
+from shoplens.functions.expressions import event_date, percentage, revenue, rounded_ratio, utc_instant
 from shoplens.operators.aggregates import distinct_counts, grouped_median, type_counts
 from shoplens.operators.filters import of_type
 from shoplens.plans.breakdowns import daily_revenue
@@ -436,3 +436,25 @@ FROM (SELECT product_id, user_id, min(event_time) FILTER (WHERE event_type = 'vi
       FROM shop_events WHERE user_id IS NOT NULL GROUP BY 1, 2)
 WHERE p >= v GROUP BY 1
 """
+
+
+def session_entry_categories(ev: DataFrame) -> DataFrame:
+    """Per week, the categories in which sessions start, and their share of the week's sessions.
+
+    A session belongs to the week (named by its Monday) of its first event; of several categories
+    at that moment the alphabetically first counts, and no category comes before all others.
+    """
+    start = F.min(F.struct("event_time", "category_code")).alias("start")
+    starts = ev.where(F.col("user_session").isNotNull()).groupBy("user_session").agg(start)
+    week = F.trunc(event_date("start.event_time"), "week").alias("week")
+    counts = starts.groupBy(week, F.col("start.category_code").alias("category_code")).agg(F.count(F.lit(1)).alias("sessions"))
+    return counts.withColumn("share", F.col("sessions") / F.sum("sessions").over(Window.partitionBy("week")))
+
+
+SESSION_ENTRY_CATEGORIES_SQL = """
+WITH starts AS (SELECT event_time, category_code FROM shop_events WHERE user_session IS NOT NULL
+                QUALIFY row_number() OVER (PARTITION BY user_session ORDER BY event_time, category_code NULLS FIRST) = 1)
+SELECT CAST(date_trunc('week', event_time) AS DATE) AS week, category_code, count(*) AS sessions,
+       count(*) / sum(count(*)) OVER (PARTITION BY CAST(date_trunc('week', event_time) AS DATE)) AS share
+FROM starts GROUP BY 1, 2
+"""

@@ -1,11 +1,13 @@
-"""What happened in which order: ordered funnels, and the price shown before a purchase."""
+"""What happened in which order: ordered funnels, the price shown before a purchase, and what
+follows a change of price."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import hour_number, hours
+from shoplens.functions.expressions import event_date, hour_number, hours
+from shoplens.operators.aggregates import type_counts
 from shoplens.operators.filters import of_type
 from shoplens.schema import CART, PURCHASE, VIEW
 
@@ -96,3 +98,72 @@ ASOF LEFT JOIN (SELECT product_id, event_time, min(price) AS price FROM shop_eve
                 WHERE event_type = 'view' AND price IS NOT NULL GROUP BY 1, 2) v
 ON p.product_id = v.product_id AND p.event_time > v.event_time
 """
+
+
+def price_change_response(ev: DataFrame, days: int = 3) -> DataFrame:
+    """Views and purchases of a product in the ``days`` days before and from each change of its price.
+
+    A product's price on a date is the lowest at which it was viewed; it holds until a view shows
+    another. Only changes with no other one in these days count, and all of the days must lie within
+    the log. ``expected_purchases`` are those before the change, scaled by how the purchases of
+    the whole shop changed between the same days, so that a busy weekend is not taken for an effect.
+    """
+    day = F.unix_date(event_date("event_time")).alias("day")
+    shown = F.min(F.when(F.col("event_type") == F.lit(VIEW), F.col("price")))
+    daily = ev.groupBy("product_id", day).agg(*type_counts(views=VIEW, purchases=PURCHASE), shown.alias("price"))
+
+    # From here on, one row for each product and date.
+    in_order = Window.partitionBy("product_id").orderBy("day")
+
+    def around(window: Window, counted: str) -> list[F.Column]:
+        sums = {"before": window.rangeBetween(-days, -1), "after": window.rangeBetween(0, days - 1)}
+        return [F.coalesce(F.sum(counted).over(span), F.lit(0)).alias(f"{counted}_{name}") for name, span in sums.items()]
+
+    old_price = F.last("price", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    compared = daily.select("*", old_price.alias("old_price"), *around(in_order, "views"), *around(in_order, "purchases"))
+    changes = compared.where("price != old_price").select(
+        "*", F.lag("day").over(in_order).alias("change_before"), F.lead("day").over(in_order).alias("change_after")
+    )
+    alone = [F.coalesce(gap >= days, F.lit(True)) for gap in (F.col("day") - F.col("change_before"), F.col("change_after") - F.col("day"))]
+
+    # One row for each date.
+    shop = ev.groupBy(day).agg(*type_counts(shop=PURCHASE))
+    log = Window.partitionBy()
+    shop = shop.select("day", *around(Window.orderBy("day"), "shop"), F.min("day").over(log).alias("first"), F.max("day").over(log).alias("last"))
+    complete = (F.col("day") - days >= F.col("first")) & (F.col("day") + (days - 1) <= F.col("last"))
+    growth = F.try_divide(F.col("shop_after"), F.col("shop_before"))
+    return changes.where(alone[0] & alone[1]).join(shop.where(complete), "day").select(
+        "product_id",
+        F.date_from_unix_date("day").alias("changed_on"),
+        "old_price",
+        F.col("price").alias("new_price"),
+        "views_before",
+        "views_after",
+        "purchases_before",
+        "purchases_after",
+        (F.col("purchases_before") * growth).alias("expected_purchases"),
+    )
+
+
+PRICE_CHANGE_RESPONSE_SQL = """
+WITH e AS (SELECT *, CAST(event_time AS DATE) AS day FROM shop_events),
+     shown AS (SELECT product_id, day, min(price) AS price FROM e WHERE event_type = 'view' AND price IS NOT NULL GROUP BY 1, 2),
+     changes AS (SELECT * FROM (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY day) AS old_price FROM shown)
+                 WHERE price <> old_price),
+     alone AS (SELECT * FROM changes c
+               WHERE NOT EXISTS (FROM changes o WHERE o.product_id = c.product_id AND o.day <> c.day AND abs(o.day - c.day) < 3)
+                 AND day - 3 >= (SELECT min(day) FROM e) AND day + 2 <= (SELECT max(day) FROM e)),
+     shop AS (SELECT c.day, count(*) FILTER (WHERE e.day < c.day) AS before, count(*) FILTER (WHERE e.day >= c.day) AS after
+              FROM (SELECT DISTINCT day FROM alone) c JOIN e ON e.day BETWEEN c.day - 3 AND c.day + 2
+              WHERE event_type = 'purchase' GROUP BY 1),
+     near AS (SELECT c.*, e.event_type, e.day >= c.day AS since
+              FROM alone c JOIN e ON e.product_id = c.product_id AND e.day BETWEEN c.day - 3 AND c.day + 2)
+SELECT product_id, day AS changed_on, old_price, price AS new_price,
+       count(*) FILTER (WHERE event_type = 'view' AND NOT since) AS views_before,
+       count(*) FILTER (WHERE event_type = 'view' AND since) AS views_after,
+       count(*) FILTER (WHERE event_type = 'purchase' AND NOT since) AS purchases_before,
+       count(*) FILTER (WHERE event_type = 'purchase' AND since) AS purchases_after,
+       count(*) FILTER (WHERE event_type = 'purchase' AND NOT since) * (any_value(after) / nullif(any_value(before), 0))
+       AS expected_purchases
+FROM near LEFT JOIN shop USING (day) GROUP BY 1, 2, 3, 4
+"""

@@ -1,8 +1,7 @@
 """Carts followed while events stream in: reminders for carts left alone, and carts that led to
 purchases.
 
-Both jobs append to a Parquet table whose log names complete micro-batches only, and keep their
-state in a checkpoint. A stopped job goes on where it was, and no row is lost or written twice.
+Both jobs append to a table and go on where they were after a stop (see ``run_appending``).
 """
 
 from __future__ import annotations
@@ -18,18 +17,11 @@ from shoplens.functions.expressions import utc_instant, utc_wall_clock
 from shoplens.operators.filters import of_type
 from shoplens.schema import CART, PURCHASE, REMOVE_FROM_CART
 from shoplens.streaming.sources import read_event_stream
+from shoplens.streaming.tables import run_appending
 
 HOUR = 3_600_000_000  # microseconds
 
 
-def _run_appending(spark: SparkSession, rows: DataFrame, state_dir: str) -> DataFrame:
-    """Bring a stream up to date and return all rows it has ever written."""
-    table = f"{state_dir}/output"
-    writer = rows.writeStream.outputMode("append").format("parquet").option("path", table)
-    writer.option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    return spark.read.schema(rows.schema).parquet(table)
-
-
 def quiet_carts(touches: set[tuple[int, int, bool]], quiet: int = HOUR) -> dict[int, int]:
     """When a cart was touched and then left for over ``quiet``, with the products then in it.
 
@@ -110,7 +102,7 @@ def run_cart_reminders(spark: SparkSession, source: str, state_dir: str, max_fil
 
     One row per user and last touch: ``user_id, touched_at, due_at, products``.
     """
-    changes = _run_appending(spark, cart_reminder_changes(read_event_stream(spark, source, max_files_per_trigger)), state_dir)
+    changes = run_appending(spark, cart_reminder_changes(read_event_stream(spark, source, max_files_per_trigger)), state_dir)
     latest = changes.groupBy("user_id", "touched_at").agg(F.max_by("products", "version").alias("products"))
 
     def wall_clock(micros: F.Column) -> F.Column:
@@ -167,7 +159,7 @@ def cart_purchases(cart_events: DataFrame, purchase_events: DataFrame, lateness:
 def run_cart_purchases(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """All matches of ``cart_purchases`` found so far, brought up to date with ``source``."""
     carts, purchases = (read_event_stream(spark, source, max_files_per_trigger) for _ in range(2))
-    return _run_appending(spark, cart_purchases(carts, purchases), state_dir)
+    return run_appending(spark, cart_purchases(carts, purchases), state_dir)
 
 
 CART_PURCHASES_SQL = """

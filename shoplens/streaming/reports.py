@@ -28,6 +28,7 @@ from shoplens.operators.ranking import ranking_order
 from shoplens.schema import CART, PURCHASE, VIEW
 from shoplens.streaming.snapshots import SnapshotSink, read_latest
 from shoplens.streaming.sources import read_event_stream
+from shoplens.streaming.tables import run_appending
 
 
 def running_user_activity(events: DataFrame) -> DataFrame:
@@ -155,8 +156,8 @@ def run_report(
     return read_latest(spark, output, result.schema)
 
 
-def watermarked_hourly_purchases(events: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Final purchase counts per UTC hour, emitted once the watermark passes the hour.
+def closed_hours(events: DataFrame, count: str, lateness: str = "2 hours") -> DataFrame:
+    """Final number of events per UTC hour, emitted once the watermark passes the hour.
 
     The watermark trails the latest event time seen by ``lateness``. An hour's row is
     written once, in the first micro-batch whose watermark has passed the hour's end,
@@ -164,12 +165,12 @@ def watermarked_hourly_purchases(events: DataFrame, lateness: str = "2 hours") -
     of the micro-batch before the one that reads it (Spark lags the late-row threshold
     by one batch so that chained stateful operators agree).
     """
-    stamped = of_type(events, PURCHASE).withColumn("at", utc_instant("event_time")).withWatermark("at", lateness)
-    hourly = stamped.groupBy(F.window("at", "1 hour")).agg(F.count(F.lit(1)).alias("purchases"))
+    stamped = events.select(utc_instant("event_time").alias("at")).withWatermark("at", lateness)
+    hourly = stamped.groupBy(F.window("at", "1 hour")).agg(F.count(F.lit(1)).alias(count))
     return hourly.select(
         utc_wall_clock(F.col("window.start")).alias("window_start"),
         utc_wall_clock(F.col("window.end")).alias("window_end"),
-        "purchases",
+        count,
     )
 
 
@@ -180,19 +181,9 @@ def run_watermarked_hourly_purchases(
     lateness: str = "2 hours",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Append closed hours to a Parquet table (exactly once) and return the table so far."""
-    output = f"{state_dir}/output"
-    hourly = watermarked_hourly_purchases(read_event_stream(spark, source, max_files_per_trigger), lateness)
-    query = (
-        hourly.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.schema(hourly.schema).parquet(output)
+    """Add the purchases of newly closed hours to a table and return the table so far."""
+    purchases = of_type(read_event_stream(spark, source, max_files_per_trigger), PURCHASE)
+    return run_appending(spark, closed_hours(purchases, "purchases", lateness), state_dir)
 
 
 # Once every row has arrived, each running report equals this SQL over ``shop_events``.

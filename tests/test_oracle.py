@@ -98,6 +98,8 @@ CASES = {
     "streaming_daily_revenue": (jobs.streaming_daily_revenue, running.RUNNING_DAILY_REVENUE_SQL, False),
     "ordered_product_funnel": (jobs.ordered_product_funnel, sequences.ORDERED_PRODUCT_FUNNEL_SQL, False),
     "price_before_purchase": (jobs.price_before_purchase, sequences.PRICE_BEFORE_PURCHASE_SQL, False),
+    "price_change_response": (jobs.price_change_response, sequences.PRICE_CHANGE_RESPONSE_SQL, False),
+    "session_entry_categories": (jobs.session_entry_categories, journeys.SESSION_ENTRY_CATEGORIES_SQL, False),
     "category_level_totals": (jobs.category_level_totals, breakdowns.CATEGORY_LEVEL_TOTALS_SQL, False),
     "unusual_hours": (jobs.unusual_hours, timing.UNUSUAL_HOURS_SQL, False),
     "repurchase_curve": (jobs.repurchase_curve, timing.REPURCHASE_CURVE_SQL, False),
