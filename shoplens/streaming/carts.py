@@ -64,8 +64,9 @@ def _follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     if later:
         state.setTimeoutTimestamp(min(later) - 1)  # fires once the clock is past it
     if changes:
-        found = pd.DataFrame(changes, columns=["touched_at", "products"]).astype({"products": "Int64"})
-        yield found.assign(user_id=key[0], version=version)[["user_id", "touched_at", "products", "version"]]
+        # Plain objects: setting column types would take longer than all the rest, for each user.
+        rows = [(key[0], time, products, version) for time, products in changes]
+        yield pd.DataFrame(rows, columns=["user_id", "touched_at", "products", "version"], dtype=object)
 
 
 def cart_reminder_changes(events: DataFrame) -> DataFrame:
