@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import pytest
 
-from shoplens.plans import breakdowns, journeys, quality
+from shoplens.plans import breakdowns, journeys, quality, sequences
 from shoplens.schema import EVENT_SCHEMA
 
 SHOE = (1, 101, "shoes", "acme")
@@ -137,3 +137,18 @@ def test_view_to_purchase_lag(spark, ev):
     assert found(lags) == [(1, 4, 40.5), (2, 1, 20.0)]
     fraction = journeys.product_view_to_purchase_lag(spark.createDataFrame(more[4:6], EVENT_SCHEMA))
     assert found(fraction) == [(1, 1, 1.5)]
+
+
+def test_price_changes_that_stand_alone(spark):
+    def views(product, prices):
+        return [event(at(day, 9, 0), "view", product, price, 1, "s") for day, price in prices]
+
+    rows = views(SHOE, [(1, "10.00"), (4, "10.00"), (6, "8.00"), (6, "9.00"), (7, "8.00"), (12, None)])
+    # Changes two days apart, and one too close to the end of the log.
+    rows += views(SOCK, [(4, "5.00"), (6, "6.00"), (8, "5.00"), (11, "7.00")])
+    rows += [event(at(day, 10, 0), "purchase", SHOE, "8.00", 2, "t") for day in (3, 6, 6, 8, 9)]
+    rows += [event(at(day, 10, 0), "purchase", SOCK, "5.00", 2, "t") for day in (5, 7, 7, 7)]
+    (change,) = found(sequences.price_change_response(spark.createDataFrame(rows, EVENT_SCHEMA)))
+    assert change[:2] == (1, dt.date(2024, 3, 6)) and [float(price) for price in change[2:4]] == [10.0, 8.0]
+    # The shop sold 2 in the three days before and 6 in those from the change on.
+    assert change[4:] == (1, 3, 1, 3, 3.0)
