@@ -3,13 +3,15 @@
 Every text gets a signature of minimum hashes, and is posted under coordinate-value pairs of
 it. Two similar texts agree in at least ``t`` coordinates, so each needs posting only under
 its rarest values, all but ``t - 1`` of those it shares with anyone; the long lists that common
-passages cause are thereby skipped. Texts that meet in a list form a cluster of suspects.
+passages cause are thereby skipped. Texts that meet in a list are suspects if one byte of
+each coordinate agrees often enough, and connected suspects form a cluster. Meeting alone does
+not connect them: in a large corpus, chance meetings would chain most short texts together.
 
 Within a cluster, the coordinates in which two texts agree are counted, and pairs with enough
-are confirmed on their full shingle sets. Equal sets are merged beforehand. A large cluster is
-dealt into blocks that are compared among themselves and with the cluster's most typical text;
-only texts that this leaves apart are compared with the other blocks. What leaves a task is a
-spanning forest of the links found, never all pairs.
+are confirmed on their full shingle sets. Equal sets are merged beforehand. A large list or
+cluster is dealt into blocks that are compared among themselves and with its most typical text;
+only texts that this leaves apart are compared with the other blocks. What leaves a task are
+few more links than connect its texts, never all pairs.
 
 Defined cases: texts without words have no shingles and link with nothing, and so do rows
 without an id, whose ``component_id`` is null. Rows that repeat an id count as one document; if
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,8 @@ MISS_CHANCE = 1e-7
 #: Texts and shingles of a cluster that are compared in one task.
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 1 << 21
+#: Texts of a posting list whose short signatures are compared in one task.
+LIST_TEXTS = 1 << 13
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -71,39 +75,108 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = shingle_sets(batch["text"], width)
+            signatures = [_signature(s) if len(s) else None for s in sets]
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(s) for s in sets],
                     "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                    "signature": [_signature(s) if len(s) else None for s in sets],
+                    "signature": signatures,
+                    "short": [None if s is None else s.astype(np.uint8).tobytes() for s in signatures],
                 }
             )
 
-    schema = "doc_id long, n_shingles long, digest binary, signature array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, signature array<long>, short binary"
     return docs.mapInPandas(sketch, schema)
 
 
+def _within(members: DataFrame, link: Callable[[DataFrame], DataFrame], texts: int, weight: int) -> DataFrame:
+    """Links between texts of the same ``cluster``: ``a, b``.
+
+    ``link`` finds them among rows that also share a ``cell``. One cell holds about as many
+    ``texts`` of a cluster, and as much ``weight``, as given.
+    """
+    spark = members.sparkSession
+    parts = F.ceil(F.greatest(F.count("*") / texts, F.sum("weight") / weight))
+    large = save(members.groupBy("cluster").agg(parts.alias("blocks")).where("blocks > 1"), "large")
+    centre = F.max_by("doc_id", F.struct("typical", "doc_id")).alias("centre")
+    centres = members.join(F.broadcast(large), "cluster").groupBy("cluster", "blocks").agg(centre)
+    centres = F.broadcast(save(centres, "clusters"))
+
+    bins = 1 + (members.agg(F.sum("weight")).first()[0] or 0) // weight
+    bins = max(bins, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    own = F.pmod(F.xxhash64("doc_id"), "blocks")
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    block = F.explode(F.when(F.col("doc_id") == F.col("centre"), every).otherwise(F.array(own)))
+    small = F.pmod(F.xxhash64("cluster"), F.lit(bins))
+    cell = F.when(F.col("blocks").isNull(), small).otherwise(F.xxhash64("cluster", "block"))
+    dealt = members.join(centres, "cluster", "left").withColumn("block", block).withColumn("cell", cell)
+    links = save(link(dealt.drop("typical", "weight", "centre", "blocks", "block")), "links")
+    if large.isEmpty():
+        return links
+
+    # Texts of large clusters that are still apart from the centre meet every other block.
+    found = components(links)
+    middle = found.select(F.col("node").alias("centre"), F.col("component").alias("middle"))
+    middle = F.broadcast(save(centres.join(middle, "centre", "left"), "middles"))
+    own_part = found.select(F.col("node").alias("doc_id"), "component")
+    among = members.join(middle, "cluster")
+    near = F.coalesce(F.col("component") == F.col("middle"), F.col("doc_id") == F.col("centre"))
+    apart = save(among.join(own_part, "doc_id", "left").where(~near).drop("component"), "apart")
+    teams = F.broadcast(save(apart.groupBy("cluster").agg(parts.alias("teams")), "teams"))
+    team = F.pmod(F.xxhash64("doc_id"), "teams")
+    all_teams = F.sequence(F.lit(0).cast("long"), F.col("teams") - 1)
+    searching = apart.join(teams, "cluster").withColumn("team", team).withColumn("block", F.explode(every))
+    searched = among.join(teams, "cluster").withColumn("block", own).withColumn("team", F.explode(all_teams))
+    cells = searching.unionByName(searched).withColumn("cell", F.xxhash64("cluster", "block", "team"))
+    columns = [name for name in members.columns if name not in ("typical", "weight")]
+    return links.union(save(link(cells.select(*columns, "cell")), "links"))
+
+
+def _alike(cells: DataFrame, needed: int) -> DataFrame:
+    """Links of texts that share a ``cell`` and a ``cluster`` and agree in enough short coordinates."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["cluster", "doc_id"])
+        cluster = rows["cluster"].to_numpy()
+        ids, text = np.unique(rows["doc_id"].to_numpy(), return_inverse=True)
+        short = np.frombuffer(b"".join(rows["short"]), np.uint8).reshape(-1, COORDINATES)
+        label, found = np.arange(len(ids)), [np.empty((0, 2), np.int64)]
+        at = np.arange(len(rows))
+        for gap in range(1, len(rows)):  # each row with the one so many places further on
+            at = at[: np.searchsorted(at, len(rows) - gap)]
+            at = at[cluster[at] == cluster[at + gap]]
+            if not len(at):
+                break
+            new = at[label[text[at]] != label[text[at + gap]]]
+            new = new[np.count_nonzero(short[new] == short[new + gap], axis=1) >= needed]
+            if len(new):
+                a, b = text[new], text[new + gap]
+                found.append(np.stack([ids[a], ids[b]], axis=1))
+                np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+                while (label[label] != label).any():
+                    label = label[label]
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    return cells.groupBy("cell").applyInPandas(compare, "a long, b long")
+
+
 def _suspects(classes: DataFrame, needed: int) -> DataFrame:
-    """Texts that meet in a posting list, with their ``cluster`` and how ``typical`` they are."""
+    """Texts that may have near copies, with their ``cluster`` and how ``typical`` they are."""
     posts = classes.select("doc_id", F.explode("signature").alias("value"))
     lengths = save(posts.groupBy("value").agg(F.count("*").alias("length")).where("length > 1"), "lengths")
     shared = F.sort_array(F.collect_list(F.struct("length", "value")))
-    prefixes = save(
+    rarest = F.expr(f"transform(slice(shared, 1, size(shared) - {needed - 1}), s -> s.value)")
+    prefixes = (
         posts.join(lengths, "value")
         .groupBy("doc_id")
         .agg(shared.alias("shared"), F.sum("length").alias("typical"))
         .where(F.size("shared") >= needed)
-        .select(
-            "doc_id",
-            "typical",
-            F.expr(f"transform(slice(shared, 1, size(shared) - {needed - 1}), s -> s.value)").alias("rarest"),
-        ),
-        "prefixes",
+        .select("doc_id", "typical", rarest.alias("rarest"))
     )
-    posted = prefixes.select("doc_id", F.explode("rarest").alias("value"))
-    first = save(posted.groupBy("value").agg(F.min("doc_id").alias("first")), "lists")
-    met = components(posted.join(first, "value").select("doc_id", "first"))
+    prefixes = save(prefixes.join(classes.select("doc_id", "short"), "doc_id"), "prefixes")
+    posted = prefixes.select("doc_id", "typical", "short", F.explode("rarest").alias("cluster"), F.lit(1).alias("weight"))
+    met = components(_within(posted, lambda cells: _alike(cells, needed), LIST_TEXTS, LIST_TEXTS))
     return prefixes.select("doc_id", "typical").join(
         met.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster")), "doc_id"
     )
@@ -167,48 +240,10 @@ def _confirmed(cells: DataFrame, width: int, percent: int, needed: int) -> DataF
 
 def _links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     needed = needed_matches(percent)
-    suspects = save(_suspects(classes, needed).join(classes, "doc_id"), "suspects")
-    clusters = suspects.groupBy("cluster").agg(
-        F.max_by("doc_id", F.struct("typical", "doc_id")).alias("centre"),
-        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"),
-    )
-    clusters = save(clusters, "clusters")
-    texts = docs.join(suspects.select("doc_id", "signature", "cluster", "n_shingles"), "doc_id")
-    texts = save(texts, "suspect-texts").join(clusters, "cluster")
-
-    large = F.col("blocks") > 1
-    bins = 1 + (suspects.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES
-    bins = max(bins, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    own = F.pmod(F.xxhash64("doc_id"), "blocks")
-    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    cell = F.when(large, F.xxhash64("cluster", "block")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins)))
-    blocks = texts.withColumn("block", F.explode(F.when(F.col("doc_id") == F.col("centre"), every).otherwise(F.array(own))))
-    links = save(_confirmed(blocks.withColumn("cell", cell), width, percent, needed), "links")
-    if clusters.where(large).isEmpty():
-        return links
-
-    # Texts of large clusters that are still apart from the centre meet every other block.
-    found = components(links)
-    centre = found.select(F.col("node").alias("centre"), F.col("component").alias("middle"))
-    own_part = found.select(F.col("node").alias("doc_id"), "component")
-    apart = (
-        texts.where(large)
-        .join(own_part, "doc_id", "left")
-        .join(centre, "centre", "left")
-        .where(~F.coalesce(F.col("component") == F.col("middle"), F.col("doc_id") == F.col("centre")))
-    )
-    apart = save(apart.select("cluster", "doc_id", "text", "signature", "blocks", "n_shingles"), "apart")
-    teams = apart.groupBy("cluster").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("teams")
-    )
-    team = F.pmod(F.xxhash64("doc_id"), "teams")
-    all_teams = F.sequence(F.lit(0).cast("long"), F.col("teams") - 1)
-    columns = ["cluster", "doc_id", "text", "signature", "block", "team"]
-    searching = apart.join(teams, "cluster").withColumn("team", team).withColumn("block", F.explode(every))
-    searched = texts.join(teams, "cluster").withColumn("block", own).withColumn("team", F.explode(all_teams))
-    cells = searching.select(columns).union(searched.select(columns))
-    cells = cells.withColumn("cell", F.xxhash64("cluster", "block", "team"))
-    return links.union(save(_confirmed(cells, width, percent, needed), "links"))
+    about = classes.select("doc_id", "signature", F.col("n_shingles").alias("weight"))
+    suspects = save(_suspects(classes, needed).join(about, "doc_id"), "suspects")
+    texts = save(docs.join(suspects, "doc_id"), "suspect-texts")
+    return _within(texts, lambda cells: _confirmed(cells, width, percent, needed), BLOCK_TEXTS, BLOCK_SHINGLES)
 
 
 def near_copies(
@@ -231,7 +266,7 @@ def near_copies(
     members = usable.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "first")
     members = save(members, "members")
     classes = usable.join(firsts.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"])
-    classes = save(classes.select("doc_id", "n_shingles", "signature").dropDuplicates(["doc_id"]), "uniques")
+    classes = save(classes.select("doc_id", "n_shingles", "signature", "short").dropDuplicates(["doc_id"]), "uniques")
     links = _links(docs, classes, width, percent)
     repeated = members.groupBy("doc_id").agg(F.min("first").alias("low"), F.max("first").alias("high"))
     groups = components(links.union(repeated.where("low < high").select("low", "high")))

@@ -81,3 +81,20 @@ def test_components_reach_along_chains_and_stars(spark):
     nodes = {node for a, b in links if a != b for node in (a, b)}
     assert {row.node: row.component for row in found} == smallest_reachable(nodes, links[:] and [x for x in links if x[0] != x[1]])
     assert len(found) == len(nodes)
+
+
+def test_texts_that_share_only_common_passages_form_no_cluster(spark):
+    # Made up for the test: texts of eight words, in which every shingle is common, and two near copies.
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(60)) for _ in range(300)]
+    rows = [*enumerate(texts), (300, texts[7] + " z")]
+    sketches = module._sketches(spark.createDataFrame(rows, "doc_id long, text string"), 3)
+    found = module._suspects(sketches, module.needed_matches(85)).collect()
+    assert {row.doc_id for row in found} == {7, 300} and len({row.cluster for row in found}) == 1
+
+
+def test_long_lists_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(module, "LIST_TEXTS", 4)
+    rows = documents(6) + chain(60, random.Random(5))
+    found = near_copies(spark.createDataFrame(rows, SCHEMA), width=3, percent=85).collect()
+    assert {tuple(row) for row in found} == expected(rows, 3, 85)
