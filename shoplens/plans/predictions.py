@@ -79,6 +79,9 @@ CART_WEIGHT = 5.0
 OWN_WEIGHT = 0.1
 POPULARITY_WEIGHT = 50.0
 
+# Scored products, of all users together, that are compared in one task.
+SCORES_PER_TASK = 1 << 19
+
 
 def product_recommendations(ev: DataFrame, cutoff: dt.datetime, n: int = 10) -> DataFrame:
     """The ``n`` best products for every known user that they have not bought before ``cutoff``.
@@ -91,7 +94,9 @@ def product_recommendations(ev: DataFrame, cutoff: dt.datetime, n: int = 10) ->
     shares add up; such products are scored for every user of one of the categories.
 
     Products are ranked once per category and once overall, and each user asks for the first
-    places of these rankings. How long the overall ranking must be is looked up by a job first.
+    places of these rankings. A place in a category gives the whole score of a product that the
+    user has not seen; only products from elsewhere have their shares looked up. How long the
+    overall ranking must be, and how many tasks the scores need, is looked up by a job first.
     """
     history = known_history(ev, cutoff)
     bought = F.col("event_type") == F.lit(PURCHASE)
@@ -106,39 +111,52 @@ def product_recommendations(ev: DataFrame, cutoff: dt.datetime, n: int = 10) ->
     sold = of_type(history, PURCHASE).groupBy("category_id", "product_id").agg(F.count(F.lit(1)).alias("sold"))
     several = F.count(F.lit(1)).over(Window.partitionBy("product_id")) > F.lit(1)
     sold = sold.withColumn("several", several).withColumn("category_sold", F.sum("sold").over(Window.partitionBy("category_id")))
+    catalogue = history.groupBy("product_id").agg(*type_counts(sold=PURCHASE))
+    all_sold = catalogue.agg(F.sum("sold")).scalar()
+    popularity = F.coalesce(F.try_divide("sold", all_sold), F.lit(0.0)) * F.lit(POPULARITY_WEIGHT)
+    share = (F.col("sold") / F.col("category_sold")).alias("share")
+
     in_category = F.row_number().over(Window.partitionBy("category_id").orderBy(*most_sold))
-    best = sold.where(~F.col("several")).select("category_id", "product_id", in_category.alias("place"))
+    best = sold.where(~F.col("several")).select(
+        "category_id", "product_id", in_category.alias("place"), share, popularity.alias("popularity")
+    )
     categories = tastes.groupBy("user_id", "category_id").agg(
         F.sum("interest").alias("interest"), F.count_if("bought").alias("owned")
     )
-    alike = categories.select("user_id", "category_id", places).join(best, ["category_id", "place"])
+    # Hashing the few products leaves the many users' rows unsorted.
+    alike = categories.select("user_id", "category_id", "interest", places).join(best.hint("shuffle_hash"), ["category_id", "place"])
+    alike = alike.select(
+        "user_id", "product_id", (F.col("interest") * F.col("share") + F.col("popularity")).alias("score"), F.lit(False).alias("bought")
+    )
     shared = categories.join(sold.where("several"), "category_id")
 
-    catalogue = history.groupBy("product_id").agg(*type_counts(sold=PURCHASE))
-    users = tastes.groupBy("user_id").agg(F.count_if("bought").alias("owned"))
-    longest = (users.agg(F.max("owned")).first()[0] or 0) + n
-    popular = catalogue.orderBy(*most_sold).limit(longest)
+    users = categories.groupBy("user_id").agg(F.sum("owned").alias("owned"), F.count(F.lit(1)).alias("categories"))
+    longest, asked = users.agg(F.max("owned"), F.sum(F.lit(2) * F.col("owned") + F.lit(n) * (F.col("categories") + F.lit(1)))).first()
+    popular = catalogue.orderBy(*most_sold).limit((longest or 0) + n)
     popular = popular.select("product_id", F.row_number().over(Window.orderBy(*most_sold)).alias("place"))
     liked = users.select("user_id", places).join(popular, "place")
 
-    offered = alike.select("user_id", "product_id").union(shared.select("user_id", "product_id"))
-    offered = offered.union(liked.select("user_id", "product_id")).withColumns({"own": F.lit(0.0), "bought": F.lit(False)})
+    offered = shared.select("user_id", "product_id").union(liked.select("user_id", "product_id"))
+    offered = offered.withColumns({"own": F.lit(0.0), "bought": F.lit(False)})
     candidates = own.unionByName(offered).groupBy("user_id", "product_id").agg(
         F.sum("own").alias("own"), F.max("bought").alias("bought")
     )
-    shares = sold.select("product_id", "category_id", (F.col("sold") / F.col("category_sold")).alias("share"))
-    all_sold = catalogue.agg(F.sum("sold")).scalar()
-    popularity = F.coalesce(F.try_divide("sold", all_sold), F.lit(0.0)) * F.lit(POPULARITY_WEIGHT)
+    shares = sold.select("product_id", "category_id", share)
     products = catalogue.select("product_id", popularity.alias("popularity")).join(shares, "product_id", "left")
-    scores = (
-        candidates.where(~F.col("bought"))
-        .join(products, "product_id")
+    looked_up = (
+        candidates.join(products.hint("shuffle_hash"), "product_id")
         .join(categories.drop("owned"), ["user_id", "category_id"], "left")
-        .groupBy("user_id", "product_id", "own", "popularity")
+        .groupBy("user_id", "product_id", "own", "popularity", "bought")
         .agg(F.coalesce(F.sum(F.col("interest") * F.col("share")), F.lit(0.0)).alias("alike"))
-        .withColumn("score", F.col("own") + F.col("alike") + F.col("popularity"))
+        .select("user_id", "product_id", (F.col("own") + F.col("alike") + F.col("popularity")).alias("score"), "bought")
+    )
+    # A product that the user has seen has its higher score from there, and is left out if bought.
+    tasks = 1 + (asked or 0) // SCORES_PER_TASK
+    scores = alike.union(looked_up).repartition(tasks, "user_id").groupBy("user_id", "product_id").agg(
+        F.max("score").alias("score"), F.max("bought").alias("bought")
     )
-    return top_k_per_group(scores, "user_id", "score", "product_id", n).select("user_id", "rank", "product_id")
+    best_of_user = top_k_per_group(scores.where(~F.col("bought")), "user_id", "score", "product_id", n)
+    return best_of_user.select("user_id", "rank", "product_id")
 
 
 def category_demand_forecast(ev: DataFrame, cutoff: dt.datetime, weeks: int = 3) -> DataFrame:

@@ -1,8 +1,11 @@
 """Physical plans: pushed filters, pruned columns, partial aggregation, no Python."""
 
+import re
+
 import pytest
 
 from shoplens import jobs
+from shoplens.plans import predictions
 
 
 def plan_of(df):
@@ -54,3 +57,10 @@ def test_session_paths_leave_other_sessions_out_first(spark, data_dir):
 def test_shopper_conversion_rates_read_the_log_once(spark, data_dir):
     plan = plan_of(jobs.shopper_conversion_rates(spark, data_dir)).split("== Initial Plan ==")[-1]
     assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
+def test_recommendation_tasks_grow_with_the_scores(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(predictions, "SCORES_PER_TASK", 10_000)
+    plan = plan_of(jobs.product_recommendations(spark, data_dir))
+    dealt = re.search(r"hashpartitioning\(user_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(dealt[1]) > 10
