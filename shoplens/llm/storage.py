@@ -1,18 +1,5 @@
 """Intermediate tables, kept where every executor can read them again."""
 
-from __future__ import annotations
+from shoplens.sources.workspace import save
 
-from pyspark.sql import DataFrame
-
-from shoplens.sources.workspace import new_work_dir
-
-
-def save(frame: DataFrame, name: str) -> DataFrame:
-    """Write ``frame`` to the session's shared folder and return it as read from there.
-
-    Later steps then start from files, so a lost executor never costs more than one step.
-    The folder stays after the run, since the returned frame reads it lazily.
-    """
-    path = new_work_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+__all__ = ["save"]

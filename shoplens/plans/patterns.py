@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.filters import of_type
 from shoplens.schema import PURCHASE, VIEW
+from shoplens.sources.workspace import save
 
 
 def product_sets_viewed_together(ev: DataFrame, per_thousand: int = 2, least_sessions: int = 10) -> DataFrame:
@@ -17,19 +18,36 @@ def product_sets_viewed_together(ev: DataFrame, per_thousand: int = 2, least_ses
     A set counts if at least ``per_thousand`` thousandths of all viewing sessions, and at least
     ``least_sessions``, view all of it. ``confidence`` is how often sessions that view the ``given``
     products also view ``product_id``, and ``lift`` compares that with all sessions. Sets are
-    grown by Spark's frequent-pattern mining; counting the sessions first runs a job.
+    grown by Spark's frequent-pattern mining, once frequent products and pairs are counted: a view
+    can belong to a set only if its session holds two frequent partners of the product, so others
+    are left out first. This runs at once and is stored, since mining would start anew on every use.
     """
     seen = of_type(ev, VIEW).where(F.col("user_session").isNotNull())
-    baskets = seen.groupBy("user_session").agg(F.collect_set("product_id").alias("items"))
     sessions = seen.agg(F.count_distinct("user_session")).first()[0]
     needed = max(least_sessions, -(-sessions * per_thousand // 1000), 1)
+    once = seen.select("user_session", "product_id").distinct()
+    single = save(once.groupBy("product_id").agg(F.count(F.lit(1)).alias("viewed")).where(F.col("viewed") >= needed), "viewed-products")
+    often = seen.join(F.broadcast(single), "product_id", "left_semi")
+    baskets = often.groupBy("user_session").agg(F.collect_set("product_id").alias("items")).where(F.size("items") > 1)
+    baskets = save(baskets.select("items"), "viewed-together")
+
+    pair = baskets.select("items", F.explode("items").alias("product_id")).select("product_id", F.explode("items").alias("other"))
+    pair = pair.where(F.col("product_id") != F.col("other")).groupBy("product_id", "other").agg(F.count(F.lit(1)).alias("freq"))
+    pairs = save(pair.where(F.col("freq") >= needed), "viewed-pairs")
+    partners = pairs.groupBy("product_id").agg(F.collect_list("other").alias("others"))
+    partners = partners.agg(F.map_from_entries(F.collect_list(F.struct("product_id", "others"))).alias("partners"))
+    in_a_set = F.filter("items", lambda item: F.size(F.array_intersect("items", F.try_element_at("partners", item))) > 1)
+    baskets = baskets.crossJoin(F.broadcast(partners)).select(in_a_set.alias("items")).where(F.size("items") > 2)
+    baskets = save(baskets, "viewed-in-sets")
+
     # Half a session less than needed, so that rounding can't shift the limit.
-    mined = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / max(sessions, 1))).fit(baskets)
-    found = mined.freqItemsets.where(F.col("freq") >= needed).select(F.array_sort("items").alias("items"), "freq")
-    product = found.where(F.size("items") >= 3).select("items", "freq", F.explode("items").alias("product_id"))
+    mined = FPGrowth(itemsCol="items", minSupport=min(1.0, (needed - 0.5) / max(baskets.count(), 1))).fit(baskets)
+    sets = mined.freqItemsets.where((F.col("freq") >= needed) & (F.size("items") > 2))
+    found = save(sets.select(F.array_sort("items").alias("items"), "freq"), "product-sets")
+    product = found.select("items", "freq", F.explode("items").alias("product_id"))
     rules = product.select(F.array_remove("items", F.col("product_id")).alias("given"), "product_id", F.col("freq").alias("sessions"))
-    givens = found.select(F.col("items").alias("given"), F.col("freq").alias("given_sessions"))
-    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("product_id"), F.col("freq").alias("viewed"))
+    two = pairs.where(F.col("product_id") < F.col("other")).select(F.array("product_id", "other"), "freq")
+    givens = found.union(two).toDF("given", "given_sessions")
     confidence = F.col("sessions") / F.col("given_sessions")
     return (
         rules.join(givens, "given")

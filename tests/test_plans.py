@@ -64,3 +64,7 @@ def test_recommendation_tasks_grow_with_the_scores(spark, data_dir, monkeypatch)
     plan = plan_of(jobs.product_recommendations(spark, data_dir))
     dealt = re.search(r"hashpartitioning\(user_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)
     assert int(dealt[1]) > 10
+
+
+def test_product_sets_are_mined_once(spark, data_dir):
+    assert "ExistingRDD" not in plan_of(jobs.product_sets_viewed_together(spark, data_dir))
