@@ -15,13 +15,19 @@ from shoplens.operators.aggregates import type_counts
 from shoplens.schema import CART, EVENT_COLUMNS, PURCHASE, VIEW
 
 
+# Different rows that one task groups.
+ROWS_PER_TASK = 1 << 18
+
+
 def repeated_event_rows(ev: DataFrame) -> DataFrame:
     """Every distinct event row that occurs more than once, with its number of copies.
 
-    Grouping on all nine columns treats NULL as equal to NULL. Partial aggregation
-    merges copies within a task before the shuffle.
+    Grouping on all nine columns treats NULL as equal to NULL. Hardly any row has a copy, so
+    rows are dealt out first, to as many tasks as their number needs (counted by a job): grouping
+    them where they are read would hold nearly all of a task's rows in memory and merge few.
     """
-    counts = ev.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = 1 + ev.count() // ROWS_PER_TASK
+    counts = ev.repartition(tasks, *EVENT_COLUMNS).groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     return counts.where(F.col("copies") > F.lit(1))
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shoplens import jobs
-from shoplens.plans import predictions
+from shoplens.plans import predictions, quality
 
 
 def plan_of(df):
@@ -68,3 +68,10 @@ def test_recommendation_tasks_grow_with_the_scores(spark, data_dir, monkeypatch)
 
 def test_product_sets_are_mined_once(spark, data_dir):
     assert "ExistingRDD" not in plan_of(jobs.product_sets_viewed_together(spark, data_dir))
+
+
+def test_repeated_rows_are_dealt_out_before_grouping(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 1000)
+    plan = plan_of(jobs.repeated_event_rows(spark, data_dir))
+    assert "HashAggregate" not in plan[plan.index("Exchange hashpartitioning") :]
+    assert ", 39), REPARTITION_BY_NUM" in plan  # 38,157 rows
